@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.operators.quality import GateReport, KeyGateError, gate_report
+from starweave.operators.quality import GateReport, KeyGateError, gate_report, key_gate
 
 log = logging.getLogger(__name__)
 
@@ -192,30 +192,33 @@ class Warehouse:
 
     # ---- load modes -------------------------------------------------
 
-    def full_refresh(self, spec: TableSpec, df: DataFrame) -> WriteStats:
+    def full_refresh(self, spec: TableSpec, df: DataFrame, gate_keys: Sequence[str] | None = None) -> WriteStats:
         """Replace every row. Columns only the old table has are kept, filled with NULL."""
         if self.exists(spec.name):
             old = self.read(spec.name)
             for f in old.schema.fields:
                 if f.name not in df.columns:
                     df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-        return self.write_version(spec.name, df, spec.keys, spec.comments)
+        return self.write_version(spec.name, df, spec.keys if gate_keys is None else gate_keys, spec.comments)
 
-    def upsert(self, spec: TableSpec, df: DataFrame, newer_than: str | None = None) -> WriteStats:
+    def upsert(
+        self, spec: TableSpec, df: DataFrame, newer_than: str | None = None, gate_keys: Sequence[str] | None = None
+    ) -> WriteStats:
         """Update rows whose key matches, insert the rest, never delete.
 
         A missing target is created from the source schema, so the first
         upsert inserts everything. See ``merge_upsert`` for column rules.
         """
+        keys = spec.keys if gate_keys is None else gate_keys
         if not self.exists(spec.name):
-            stats = self.write_version(spec.name, df, spec.keys, spec.comments)
+            stats = self.write_version(spec.name, df, keys, spec.comments)
             stats.inserted, stats.updated = stats.rows_written, 0
             return stats
         merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
         stats = self.write_version(
             spec.name,
             merged.drop("_in_target", "_in_source"),
-            spec.keys,
+            keys,
             spec.comments,
             extra_metrics={
                 "inserted": F.count_if(F.col("_in_source") & ~F.col("_in_target")),
@@ -304,21 +307,34 @@ def run_load(
     context: AuditContext = AuditContext(),
     newer_than: str | None = None,
     raise_errors: bool = True,
+    gate: str = "staged",
 ) -> LoadResult:
     """Build, gate and write one table, then append one audit row.
 
-    ``mode`` is ``"full_refresh"`` or ``"upsert"``. On failure the audit row
-    has status ``Failure``, 0 rows and the whole error message; the error is
-    re-raised unless ``raise_errors`` is false.
+    ``mode`` is ``"full_refresh"`` or ``"upsert"``. ``gate="staged"`` checks
+    the key on the written version before publishing it, so a computed
+    source runs once; ``gate="source"`` checks the source before anything
+    is written, which suits raw tables whose key columns are cheap to scan.
+    On failure the audit row has status ``Failure``, 0 rows and the whole
+    error message; the error is re-raised unless ``raise_errors`` is false.
     """
     if mode not in ("full_refresh", "upsert"):
         raise ValueError(f"unknown load mode {mode!r}")
+    if gate not in ("staged", "source"):
+        raise ValueError(f"unknown gate placement {gate!r}")
     trigger = datetime.now(timezone.utc).replace(tzinfo=None)
     t0 = time.monotonic()
     app_id = context.app_id or wh.spark.sparkContext.applicationId
     try:
         df = build() if callable(build) else build
-        stats = wh.full_refresh(spec, df) if mode == "full_refresh" else wh.upsert(spec, df, newer_than)
+        gate_keys = None
+        if gate == "source":
+            key_gate(df, spec.keys, spec.name)
+            gate_keys = ()
+        if mode == "full_refresh":
+            stats = wh.full_refresh(spec, df, gate_keys)
+        else:
+            stats = wh.upsert(spec, df, newer_than, gate_keys)
     except Exception as exc:
         elapsed = time.monotonic() - t0
         wh.append_audit(
