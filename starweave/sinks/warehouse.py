@@ -166,19 +166,23 @@ class Warehouse:
         keys: Sequence[str],
         comments: Mapping[str, str] | None = None,
         extra_metrics: Mapping[str, F.Column] | None = None,
+        helper_columns: Sequence[str] = (),
     ) -> WriteStats:
         """Write ``df`` as the next version of ``name``, gate it on ``keys`` and publish it.
 
-        Raises ``KeyGateError`` (after removing the staged folder) when the
-        key has duplicates or NULLs; the published table is then unchanged.
+        ``extra_metrics`` are observed on the same pass as the write;
+        ``helper_columns`` feed them and are dropped before writing. Raises
+        ``KeyGateError`` (after removing the staged folder) when the key has
+        duplicates or NULLs; the published table is then unchanged.
         """
         df = _with_comments(df, comments or {})
         obs = Observation(f"write_{name}_{uuid.uuid4().hex[:6]}")
         metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (extra_metrics or {}).items()]
         path = self._new_version(name)
         try:
-            df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
-            staged = self.spark.read.schema(df.schema).parquet(path)
+            observed = df.observe(obs, *metrics).drop(*helper_columns)
+            observed.write.mode("errorifexists").parquet(path)
+            staged = self.spark.read.schema(observed.schema).parquet(path)
             report = gate_report(staged, keys) if keys else None
         except BaseException:
             if path_exists(self.spark, path):
@@ -187,7 +191,7 @@ class Warehouse:
         if report is not None and not report.passed:
             remove_own_folder(self.spark, path)
             raise KeyGateError(name, report)
-        self._register(name, path, df.schema)
+        self._register(name, path, observed.schema)
         got = obs.get
         stats = WriteStats(rows_written=int(got.get("rows", 0)), gate=report)
         for k in extra_metrics or {}:
@@ -222,13 +226,14 @@ class Warehouse:
         merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
         stats = self.write_version(
             spec.name,
-            merged.drop("_in_target", "_in_source"),
+            merged,
             keys,
             spec.comments,
             extra_metrics={
                 "inserted": F.count_if(F.col("_in_source") & ~F.col("_in_target")),
                 "updated": F.count_if(F.col("_in_source") & F.col("_in_target")),
             },
+            helper_columns=("_in_target", "_in_source"),
         )
         return stats
 

@@ -34,10 +34,17 @@ def csv_scan(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", timestamp_format: str = TIMESTAMP_FORMAT) -> None:
-    """Write ``df`` as delimited files with a header line, one file per partition."""
+def write_csv(
+    df: DataFrame, path: str, sep: str = ",", timestamp_format: str = TIMESTAMP_FORMAT, keep_leading_spaces: bool = False
+) -> None:
+    """Write ``df`` as delimited files with a header line, one file per partition.
+
+    NULL is written as an empty field. With ``keep_leading_spaces`` the
+    values are written exactly, leading spaces included.
+    """
     (
         df.write.option("header", "true")
+        .option("ignoreLeadingWhiteSpace", str(not keep_leading_spaces).lower())
         .option("sep", sep)
         .option("timestampFormat", timestamp_format)
         .option("timestampNTZFormat", timestamp_format)
