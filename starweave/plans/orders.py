@@ -3,8 +3,9 @@
 Sales lines are re-sent with later load times, so every fact first
 collapses each line to its current version (latest ``loaded_at``) with a
 partially aggregated max, then applies the row filters, then checks the
-references. The "on contract when ordered" flag is a semi join against the
-contract paths valid at the order time, so it never multiplies lines.
+references. The "on contract when ordered" flag is an existence join against
+the contract paths valid at the order time, so it never multiplies lines
+and the lines are read only once.
 """
 
 from __future__ import annotations
@@ -135,6 +136,27 @@ def _path_match(lines: DataFrame, paths: DataFrame) -> F.Column:
     )
 
 
+def contracted_flag(lines: DataFrame, paths: DataFrame) -> F.Column:
+    """True when some valid path covers the line's contract and short number at its order time.
+
+    Planned as one existence join, so each line is read once and never
+    multiplied by its matching paths. Lines without a contract are routed
+    by their own id (they often are the majority and would otherwise all
+    meet in one task) and excluded from matching by an explicit test.
+    """
+    routed = F.coalesce(F.col("_contract"), F.concat(F.lit("\u0000"), F.col("line_id").cast("string")))
+    t = F.col("ordered_at").outer()
+    return paths.where(
+        (F.col("path_contract") == routed.outer())
+        & F.col("_contract").outer().isNotNull()
+        & (F.col("short_no") == F.col("_short").outer())
+        & (t >= F.col("contract_valid_from"))
+        & (t >= F.col("product_valid_from"))
+        & (t < F.col("contract_valid_to"))
+        & (t < F.col("product_valid_to"))
+    ).exists()
+
+
 def _with_short_no(lines: DataFrame, product_catalog: DataFrame) -> DataFrame:
     """Inner join to the catalog: keeps lines whose product exists and adds its short number."""
     products = product_catalog.select(F.col("product_key").alias("_pk"), suffix("catalog_no", SHORT_NO_LENGTH).alias("_short"))
@@ -158,13 +180,7 @@ def build_fact_sales_line(
     live = live.join(sites, norm_key(live["location"]) == sites["_loc"], "left_semi")
     live = live.join(contacts, norm_key(live["contact_key"]) == contacts["_ck"], "left_semi")
     live = live.withColumn("_contract", norm_key("contract"))
-
-    paths = contract_paths(contract_category, category_product)
-    candidates = live.select("line_id", "ordered_at", "_contract", "_short").filter(F.col("_contract").isNotNull())
-    contracted = candidates.join(paths, _path_match(candidates, paths), "left_semi").select(
-        "line_id", F.lit(True).alias("_contracted")
-    )
-    facts = live.join(contracted, "line_id", "left")
+    facts = live.withColumn("_contracted", contracted_flag(live, contract_paths(contract_category, category_product)))
     out = facts.select(
         "line_id",
         "order_date",

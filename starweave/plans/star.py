@@ -82,14 +82,15 @@ def build_star(spark: SparkSession, src: Sources, wh: Warehouse, context: AuditC
     ctx = context or AuditContext(sub_module="nightly", app_id=f"{spark.sparkContext.applicationId}:{uuid.uuid4().hex[:8]}")
     builders = _builders(spark, src, wh)
     results: dict[str, LoadResult] = {}
-    for name in BUILD_ORDER:
-        missing = [d for d in DEPENDS_ON.get(name, ()) if results[d].status != "Success"]
-        if missing:
-            err = RuntimeError(f"{name} not loaded: input(s) {', '.join(missing)} failed")
-            wh.append_audit([(ctx.app_id, ctx.module, ctx.sub_module, name, "Failure", 0, 0.0, None, type(err).__name__, str(err), None)])
-            results[name] = LoadResult(name, "Failure", 0, 0.0, None, err)
-            continue
-        results[name] = run_load(wh, spec(name), builders[name], context=ctx, raise_errors=False)
+    with wh.batched_audit():
+        for name in BUILD_ORDER:
+            missing = [d for d in DEPENDS_ON.get(name, ()) if results[d].status != "Success"]
+            if missing:
+                err = RuntimeError(f"{name} not loaded: input(s) {', '.join(missing)} failed")
+                wh.append_audit([(ctx.app_id, ctx.module, ctx.sub_module, name, "Failure", 0, 0.0, None, type(err).__name__, str(err), None)])
+                results[name] = LoadResult(name, "Failure", 0, 0.0, None, err)
+                continue
+            results[name] = run_load(wh, spec(name), builders[name], context=ctx, raise_errors=False)
     return [results[n] for n in BUILD_ORDER]
 
 

@@ -23,6 +23,7 @@ import time
 import traceback
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -125,6 +126,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._held_audit: list[tuple] | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}'")
 
     @classmethod
@@ -239,8 +241,30 @@ class Warehouse:
 
     # ---- audit ------------------------------------------------------
 
+    @contextmanager
+    def batched_audit(self):
+        """Hold the run-log rows of several loads and append them in one write on exit.
+
+        The rows are written when the block ends, also when it ends with an
+        error, so a multi-table run pays for one log write instead of one
+        per table.
+        """
+        outer = self._held_audit is not None
+        if not outer:
+            self._held_audit = []
+        try:
+            yield self
+        finally:
+            if not outer:
+                rows, self._held_audit = self._held_audit, None
+                if rows:
+                    self.append_audit(rows)
+
     def append_audit(self, rows: Sequence[tuple]) -> None:
         """Append run-log rows; never overwrites earlier rows and never raises."""
+        if self._held_audit is not None:
+            self._held_audit.extend(rows)
+            return
         try:
             path = f"{self.root}/{AUDIT_TABLE}"
             self.spark.createDataFrame(list(rows), AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
