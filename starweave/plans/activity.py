@@ -8,16 +8,20 @@ keeps a busy site from concentrating raw rows in one task.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions import date_literal, norm_key, retention_start, ts_literal
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import Warehouse, run_load
+from starweave.sinks.warehouse import LoadResult, Warehouse, run_load
 from starweave.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 AS_OF_YEAR = 2026
 RETENTION_YEARS = 7
 LOGIN_ACTIVITY = "Login"  # exact activity names counted by the usage fact; case matters
@@ -63,9 +67,13 @@ def activity_daily_from(events: DataFrame) -> DataFrame:
     return conform(out, "fact_activity_daily")
 
 
-def build_fact_activity_daily(usage_event: DataFrame) -> DataFrame:
-    events = usage_event.dropDuplicates(["usage_id"]).filter(F.col("location").isNotNull())
-    return activity_daily_from(events)
+def build_fact_activity_daily(usage_event: DataFrame, held_back: Observation | None = None) -> DataFrame:
+    """The usage fact; with ``held_back``, the distinct events dropped for a NULL site are counted
+    (as ``held_back``) on the same pass that computes the fact."""
+    events = usage_event.dropDuplicates(["usage_id"])
+    if held_back is not None:
+        events = events.observe(held_back, F.count_if(F.col("location").isNull()).alias("held_back"))
+    return activity_daily_from(events.filter(F.col("location").isNotNull()))
 
 
 def usage_held_back(usage_event: DataFrame) -> DataFrame:
@@ -143,10 +151,18 @@ def fact_login_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
     return wh.read("fact_login_daily")
 
 
+def publish_activity_daily(wh: Warehouse, usage_event: DataFrame) -> LoadResult:
+    """Load the usage fact and record how many events were held back for a NULL site."""
+    obs = Observation(f"usage_held_back_{uuid.uuid4().hex[:8]}")
+    result = run_load(wh, spec("fact_activity_daily"), lambda: build_fact_activity_daily(usage_event, obs))
+    result.stats.held_back = int(obs.get.get("held_back") or 0)
+    log.info("fact_activity_daily: %d usage events held back for a NULL site", result.stats.held_back)
+    return result
+
+
 def fact_activity_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
-    src = Sources(spark, source_root)
     wh = Warehouse.fresh(spark, "fact_activity_daily")
-    run_load(wh, spec("fact_activity_daily"), lambda: build_fact_activity_daily(src.usage_event))
+    publish_activity_daily(wh, Sources(spark, source_root).usage_event)
     return wh.read("fact_activity_daily")
 
 

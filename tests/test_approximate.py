@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck, source_dir
+from starweave_testing import duck, source_dir
 from starweave.plans import reports
 from starweave.plans.reference_sql import FACT_SALES_CTE, _with
 

@@ -132,3 +132,16 @@ def test_calendar_weeks_and_business_days(spark):
 
 def test_shared_dir_comes_from_the_session(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_activity_fact_counts_null_sites_held_back(spark):
+    from starweave.plans.activity import publish_activity_daily
+
+    # Made-up usage events: a repeated delivery, a NULL site twice and a lower-case activity.
+    t = dt.datetime(2024, 1, 1, 8)
+    rows = [(1, "l1 ", t, "Login"), (1, "l1 ", t, "Login"), (2, None, t, "Login"), (2, None, t, "Login"), (3, None, t, "Export"), (4, "L1", t, "login")]
+    usage = spark.createDataFrame(rows, "usage_id bigint, location string, used_at timestamp_ntz, activity string")
+    wh = _wh(spark)
+    result = publish_activity_daily(wh, usage)
+    assert result.stats.held_back == 2
+    assert [tuple(r) for r in wh.read("fact_activity_daily").collect()] == [("L1", t.date(), 1, 0)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import source_dir
+from starweave_testing import source_dir
 from starweave.plans import contacts, feeds, orders, reports
 from starweave.sources.tables import Sources
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, source_dir
+from starweave_testing import assert_same_rows, duck, source_dir
 from starweave.plans import activity, contacts, feeds, locations, orders, reports
 from starweave.plans.reference_sql import REFERENCE_SQL
 from starweave.streaming import feeds as streams
