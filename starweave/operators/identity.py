@@ -158,9 +158,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         large = _large_star(e)
         small = _small_star(large)
         small = _checkpoint(small)
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
+        # Both edge sets are distinct, so equal sizes plus inclusion means no change.
+        same = small.count() == e.count() and not small.join(e, ["u", "v"], "left_anti").limit(1).count()
         e = small
-        if not changed:
+        if same:
             break
     # After convergence every component is a star around its minimum.
     labels = e.select(F.col("v").alias("node"), F.col("u").alias("label")).unionByName(

@@ -41,13 +41,19 @@ def login_daily_from(sign_ins: DataFrame, person_contact: DataFrame, site_master
     so sign-ins later on the cutoff day stay.
     """
     cutoff = ts_literal(f"{retention_start(as_of_year, RETENTION_YEARS)} 00:00:00")
-    s = sign_ins.filter(F.col("at") > cutoff).select("person_id", "unit_id", F.to_date("at").alias("day"))
+    # Count per (person, unit, day) first: the joins then see one row per group instead of one per
+    # sign-in, and the counts are multiplied out by the contact/site fan-out afterwards.
+    s = (
+        sign_ins.filter((F.col("at") > cutoff) & F.col("person_id").isNotNull())
+        .groupBy("person_id", "unit_id", F.to_date("at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     contacts = person_contact.filter(F.col("status").isNotNull()).select(
         F.col("person_id").alias("_pid"), norm_key("contact_key").alias("contact_key")
     )
     sites = site_master.filter("is_current").select(F.col("unit_id").alias("_uid"), norm_key("location").alias("location"))
     j = s.join(contacts, s["person_id"] == contacts["_pid"]).join(sites, F.col("unit_id") == sites["_uid"])
-    out = j.groupBy("location", "contact_key", "day").agg(F.count(F.lit(1)).alias("logins"))
+    out = j.groupBy("location", "contact_key", "day").agg(F.sum("_n").cast("bigint").alias("logins"))
     return conform(out, "fact_login_daily")
 
 
