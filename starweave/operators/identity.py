@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.sinks.warehouse import ensure_checkpoint_dir
+
 
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, spread: Column) -> DataFrame:
     """Left join ``right`` on ``left_key == right[right_key]``, spreading NULL keys.
@@ -52,6 +54,7 @@ def follow_pointers(frame: DataFrame, lookup: DataFrame, key: str, pointer: str,
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

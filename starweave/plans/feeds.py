@@ -25,7 +25,7 @@ from starweave.operators.quality import (
     table_diff,
 )
 from starweave.operators.versions import latest_rows_with_ties, latest_version, snapshot_as_of, version_changes
-from starweave.sinks.warehouse import AuditContext, TableSpec, Warehouse, run_load
+from starweave.sinks.warehouse import AuditContext, TableSpec, Warehouse, ensure_checkpoint_dir, run_load
 from starweave.sources.tables import Sources
 
 SALES_KEY = ("line_id",)
@@ -152,6 +152,7 @@ def upsert_batches(
 
     existed = wh.exists(spec.name)
     base_total = wh.read(spec.name).count() if existed else 0
+    ensure_checkpoint_dir(spark)
     metrics = batch_metrics(applicable, keys, wh.read(spec.name) if existed else None, base_total).checkpoint()
     rows = metrics.orderBy("load_date").collect()
     if rows:
@@ -221,6 +222,7 @@ def sales_line_key_gate_job(spark: SparkSession, source_root: str) -> DataFrame:
     the report is returned either way.
     """
     sl = Sources(spark, source_root).sales_line
+    ensure_checkpoint_dir(spark)
     report = gate_checks(sl, list(SALES_KEY)).checkpoint()
     wh = Warehouse.fresh(spark, "sales_line_gate")
     run_load(wh, TableSpec("sales_line_raw", SALES_KEY), sl, gate="source", raise_errors=False)
