@@ -92,3 +92,15 @@ def calendar_years_of(df: DataFrame, date_col: str) -> tuple[int, int]:
     """First and last calendar year of a date column (one aggregated row to the driver)."""
     row = df.agg(F.min(F.year(date_col)), F.max(F.year(date_col))).first()
     return int(row[0]), int(row[1])
+
+
+def dim_calendar_job(spark, source_root: str):
+    """Publish the calendar for the whole years that the sales lines' order dates span."""
+    from starweave.plans.catalog import spec
+    from starweave.sinks.warehouse import Warehouse, run_load
+    from starweave.sources.tables import Sources
+
+    first, last = calendar_years_of(Sources(spark, source_root).sales_line, "order_date")
+    wh = Warehouse.fresh(spark, "dim_calendar")
+    run_load(wh, spec("dim_calendar"), lambda: build_dim_calendar(spark, first, last))
+    return wh.read("dim_calendar")

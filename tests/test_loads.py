@@ -145,3 +145,22 @@ def test_activity_fact_counts_null_sites_held_back(spark):
     result = publish_activity_daily(wh, usage)
     assert result.stats.held_back == 2
     assert [tuple(r) for r in wh.read("fact_activity_daily").collect()] == [("L1", t.date(), 1, 0)]
+
+
+def test_source_gate_writes_nothing(spark):
+    wh = _wh(spark)
+    dup = spark.createDataFrame([(1, "a"), (1, "b")], "id int, v string")
+    with pytest.raises(KeyGateError):
+        run_load(wh, SPEC, dup, gate="source")
+    assert not wh.exists("t")
+    assert not os.path.exists(wh.root.replace("file:", "") + "/t")
+
+
+def test_calendar_job_spans_whole_years_of_orders(spark):
+    from starweave.plans.calendar import dim_calendar_job
+    from starweave_testing import duck, source_dir
+
+    lo, hi = duck("sf0.01").sql("SELECT min(year(order_date)), max(year(order_date)) FROM sales_line").fetchall()[0]
+    cal = dim_calendar_job(spark, source_dir("sf0.01"))
+    assert cal.count() == (dt.date(hi, 12, 31) - dt.date(lo, 1, 1)).days + 1
+    assert cal.filter("is_business_day = 'Y' AND day_of_week IN (1, 7)").count() == 0

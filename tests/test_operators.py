@@ -136,3 +136,21 @@ def test_table_diff_multiplicity_and_schema_check(spark):
     assert got == [("left_only", 1, None, 1), ("left_only", 2, "x", 1), ("right_only", 3, "y", 1)]
     with pytest.raises(SchemaMismatchError):
         table_diff(left, right.withColumn("a", F.col("a").cast("long")))
+
+
+def test_code_lookup_keeps_rows_and_defaults(spark):
+    from starweave.operators.lookups import chained_lookup, code_lookup
+
+    sites = spark.createDataFrame([("s1", "a "), ("s2", "z"), ("s3", None)], "site string, status string")
+    codes = spark.createDataFrame([(1, "A", "Active"), (2, "A", "Other slice")], "kind int, code string, label string")
+    got = {r.site: r.status_label for r in code_lookup(sites, codes, "status", "kind", 1, "code", "label", "status_label", "Unknown").collect()}
+    assert got == {"s1": "Active", "s2": "Unknown", "s3": "Unknown"}
+
+    contracts = spark.createDataFrame([("c1", "p1")], "contract string, price_class string")
+    classes = spark.createDataFrame([("P1", "base")], "price_class string, base_class string")
+    locs = spark.createDataFrame([("l1", "C1 "), ("l2", None)], "loc string, contract string")
+    out = chained_lookup(
+        locs,
+        [(contracts, "contract", "contract", ["price_class"]), (classes, "price_class", "price_class", ["base_class"])],
+    )
+    assert {r.loc: r.base_class for r in out.collect()} == {"l1": "base", "l2": None}

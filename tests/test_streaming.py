@@ -67,3 +67,22 @@ def test_usage_stream_counts_null_sites_aside(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("L1", t.date(), 1, 0), ("L2", t.date(), 0, 0)]
     assert usage_held_back_total(wh) == 1
     assert out.filter(F.col("location").isNull()).count() == 0
+
+
+def test_windowed_counts_wait_for_the_watermark_and_drop_late_rows(spark):
+    from starweave.streaming.feeds import signin_stream_windowed_watermark
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime
+    sites = spark.createDataFrame([(1, "l1 ")], "unit_id bigint, location string")
+    # Made-up sign-ins: two in the 09:00 hour (one repeated), two days later on, then a row for 09:00
+    # that arrives after the watermark has passed it. With chained stateful steps Spark drops rows by the
+    # previous batch's watermark, so the late row comes two batches after the one that moved it.
+    _drop(spark, folder, [(1, 7, 1, t(2024, 1, 1, 9, 5), t(2024, 1, 1, 9, 6)), (1, 7, 1, t(2024, 1, 1, 9, 5), t(2024, 1, 1, 9, 7)), (2, 8, 1, t(2024, 1, 1, 9, 30), t(2024, 1, 1, 9, 31))], SIGN_IN, 1)
+    _drop(spark, folder, [(3, 7, 1, t(2024, 1, 4, 12, 0), t(2024, 1, 4, 12, 1))], SIGN_IN, 2)
+    _drop(spark, folder, [(5, 7, 1, t(2024, 1, 5, 12, 0), t(2024, 1, 5, 12, 1))], SIGN_IN, 3)
+    _drop(spark, folder, [(4, 9, 1, t(2024, 1, 1, 9, 45), t(2024, 1, 5, 13, 0))], SIGN_IN, 4)
+    wh = Warehouse.fresh(spark, "watermark_test")
+    stream = table_stream(spark, folder, "sign_in", max_files_per_trigger=1).drop("part")
+    got = [(r.location, r.window_start, r.sign_ins) for r in signin_stream_windowed_watermark(wh, stream, sites).collect()]
+    assert got == [("L1", t(2024, 1, 1, 9, 0), 2)]
