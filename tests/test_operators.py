@@ -154,3 +154,22 @@ def test_code_lookup_keeps_rows_and_defaults(spark):
         [(contracts, "contract", "contract", ["price_class"]), (classes, "price_class", "price_class", ["base_class"])],
     )
     assert {r.loc: r.base_class for r in out.collect()} == {"l1": "base", "l2": None}
+
+
+def test_with_previous_splits_a_hot_key_across_partitions(spark):
+    from starweave.operators.versions import with_previous
+
+    rnd = random.Random(11)
+    rows = [("hot", t, rnd.randint(0, 3)) for t in range(600)] + [(f"k{i}", t, rnd.randint(0, 3)) for i in range(40) for t in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    out = with_previous(df, ["k"], "t", ["v"])
+    assert out.rdd.getNumPartitions() >= 1
+    got = {(r.k, r.t): (r.prev_t, r.prev_v) for r in out.collect()}
+    by_key = {}
+    for k, t, v in sorted(rows):
+        by_key.setdefault(k, []).append((t, v))
+    want = {}
+    for k, vs in by_key.items():
+        for i, (t, v) in enumerate(vs):
+            want[(k, t)] = (vs[i - 1][0], vs[i - 1][1]) if i else (None, None)
+    assert got == want
