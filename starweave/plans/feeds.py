@@ -70,6 +70,16 @@ def purchase_version_changes(purchase_line: DataFrame) -> DataFrame:
     )
 
 
+def sales_line_resend_changes(sales_line: DataFrame) -> DataFrame:
+    """Re-sent sales-line versions whose status, quantity or amount differ from the version before."""
+    return version_changes(
+        sales_line,
+        SALES_KEY,
+        "loaded_at",
+        {"status_changed": ["status"], "qty_changed": ["qty"], "amount_changed": ["amount"]},
+    )
+
+
 def purchase_current_before(purchase_line: DataFrame, at: str = PURCHASE_SPLIT_AT) -> DataFrame:
     """Current version of each purchase line among versions changed before ``at``."""
     return latest_version(purchase_line.filter(F.col("changed_at") < ts_literal(at)), PURCHASE_KEY, "changed_at")
@@ -202,6 +212,10 @@ def purchase_version_changes_job(spark: SparkSession, source_root: str) -> DataF
     return purchase_version_changes(Sources(spark, source_root).purchase_line)
 
 
+def sales_line_resend_changes_job(spark: SparkSession, source_root: str) -> DataFrame:
+    return sales_line_resend_changes(Sources(spark, source_root).sales_line)
+
+
 def duplicate_keys_job(spark: SparkSession, source_root: str) -> DataFrame:
     return duplicate_keys(Sources(spark, source_root).purchase_line, list(PURCHASE_KEY))
 

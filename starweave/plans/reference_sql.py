@@ -363,6 +363,15 @@ SELECT original_order_no, line_no, changed_at, prev_changed_at,
        (amount IS DISTINCT FROM pam) AS amount_changed
 FROM w WHERE prev_changed_at IS NOT NULL
   AND (line_status IS DISTINCT FROM pls OR order_status IS DISTINCT FROM pos OR amount IS DISTINCT FROM pam)""",
+    "sales_line_resend_changes": """
+WITH v AS (SELECT DISTINCT ON (line_id, loaded_at) line_id, loaded_at, status, qty, amount FROM sales_line),
+w AS (SELECT *, lag(loaded_at) OVER k AS prev_loaded_at, lag(status) OVER k AS ps, lag(qty) OVER k AS pq,
+             lag(amount) OVER k AS pa
+      FROM v WINDOW k AS (PARTITION BY line_id ORDER BY loaded_at))
+SELECT line_id, loaded_at, prev_loaded_at, status IS DISTINCT FROM ps AS status_changed,
+       qty IS DISTINCT FROM pq AS qty_changed, amount IS DISTINCT FROM pa AS amount_changed
+FROM w WHERE prev_loaded_at IS NOT NULL
+  AND (status IS DISTINCT FROM ps OR qty IS DISTINCT FROM pq OR amount IS DISTINCT FROM pa)""",
     "duplicate_keys": """
 SELECT original_order_no, line_no, count(*) AS row_count FROM purchase_line
 GROUP BY original_order_no, line_no HAVING count(*) > 1""",

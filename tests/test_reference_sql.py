@@ -52,6 +52,7 @@ JOBS = {
     "purchase_line_upsert_bootstrap": feeds.purchase_line_upsert_bootstrap_job,
     "table_diff": feeds.table_diff_job,
     "purchase_version_changes": feeds.purchase_version_changes_job,
+    "sales_line_resend_changes": feeds.sales_line_resend_changes_job,
     "duplicate_keys": feeds.duplicate_keys_job,
     "null_keys": feeds.null_keys_job,
     "offending_rows_preview": feeds.offending_rows_preview_job,
