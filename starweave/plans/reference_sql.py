@@ -404,3 +404,79 @@ SELECT 'ZZRETIRED', 'ZZRETIRED', 'Retired site', NULL, NULL, NULL, NULL, NULL, N
 SELECT product_key, catalog_no, segment, program, {_n('subgroup_code')} AS subgroup_code,
        {_n('supplier_code')} AS supplier_code, description, CAST(NULL AS VARCHAR) AS retired_note FROM product_catalog""",
 }
+
+
+CALENDAR_CTE = """
+days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(
+    (SELECT make_date(CAST(min(year(order_date)) AS BIGINT), 1, 1) FROM sales_line),
+    (SELECT make_date(CAST(max(year(order_date)) AS BIGINT), 12, 31) FROM sales_line), INTERVAL 1 DAY) t(d)),
+cal0 AS (
+  SELECT day, CAST(year(day) AS INTEGER) AS year, CAST(quarter(day) AS INTEGER) AS quarter, CAST(month(day) AS INTEGER) AS month,
+         strftime(day, '%B') AS month_name, CAST(day(day) AS INTEGER) AS day_of_month, CAST(dayofyear(day) AS INTEGER) AS day_of_year,
+         CAST(dayofweek(day) + 1 AS INTEGER) AS day_of_week, strftime(day, '%A') AS day_name,
+         CAST(floor((dayofyear(day) + dayofweek(date_trunc('year', day)) + 1 - 2) / 7) + 1 AS INTEGER) AS week_of_year,
+         CAST(date_trunc('month', day) AS DATE) AS month_start, CAST(date_trunc('quarter', day) AS DATE) AS quarter_start,
+         CAST(date_trunc('year', day) AS DATE) AS year_start,
+         CASE WHEN dayofweek(day) IN (0, 6) THEN 'Y' ELSE 'N' END AS is_weekend,
+         CASE WHEN (month(day), day(day)) IN ((1, 1), (7, 4), (12, 25)) THEN 'Y' ELSE 'N' END AS is_holiday,
+         'N' AS is_budget_exception
+  FROM days),
+cal1 AS (SELECT *, CASE WHEN is_holiday = 'N' AND dayofweek(day) BETWEEN 1 AND 5 THEN 'Y' ELSE 'N' END AS is_business_day FROM cal0),
+calendar AS (
+  SELECT *,
+    CAST(sum(CASE WHEN is_business_day = 'Y' THEN 1 ELSE 0 END) OVER (PARTITION BY year, month ORDER BY day) AS INTEGER) AS business_day_of_month,
+    CAST(sum(CASE WHEN is_business_day = 'Y' THEN 1 ELSE 0 END) OVER (PARTITION BY year, quarter ORDER BY day) AS INTEGER) AS business_day_of_quarter,
+    CAST(sum(CASE WHEN is_business_day = 'Y' THEN 1 ELSE 0 END) OVER (PARTITION BY year ORDER BY day) AS INTEGER) AS business_day_of_year,
+    CASE WHEN day = min(CASE WHEN is_business_day = 'Y' THEN day END) OVER (PARTITION BY year, month) THEN 'Y' ELSE 'N' END
+      AS is_first_business_day_of_month,
+    CASE WHEN day = max(CASE WHEN is_business_day = 'Y' THEN day END) OVER (PARTITION BY year, month) THEN 'Y' ELSE 'N' END
+      AS is_last_business_day_of_month
+  FROM cal1)"""
+
+REFERENCE_SQL["dim_calendar"] = _with(CALENDAR_CTE) + "SELECT * FROM calendar"
+
+REFERENCE_SQL["business_day_sales_monthly"] = (
+    _with(
+        CALENDAR_CTE.replace(
+            "(SELECT make_date(CAST(min(year(order_date)) AS BIGINT), 1, 1) FROM sales_line)", "DATE '2018-01-01'"
+        ).replace("(SELECT make_date(CAST(max(year(order_date)) AS BIGINT), 12, 31) FROM sales_line)", "DATE '2026-12-31'"),
+        FACT_SALES_CTE,
+    )
+    + """SELECT c.month_start AS month, CAST(count(*) FILTER (WHERE c.is_business_day = 'Y') AS INTEGER) AS business_days,
+       CAST(coalesce(sum(d.amt), 0) AS DECIMAL(38,4)) AS amount_sum,
+       CAST(coalesce(sum(d.amt) FILTER (WHERE c.is_business_day = 'Y'), 0) AS DECIMAL(38,4)) AS business_day_amount,
+       CAST(coalesce(sum(d.amt) FILTER (WHERE c.is_business_day = 'Y'), 0) AS DOUBLE)
+         / count(*) FILTER (WHERE c.is_business_day = 'Y') AS per_business_day
+FROM calendar c LEFT JOIN (SELECT order_date, sum(amount) AS amt FROM fact WHERE amount IS NOT NULL GROUP BY 1) d
+  ON d.order_date = c.day
+GROUP BY c.month_start"""
+)
+
+REFERENCE_SQL["schema_evolution_upsert"] = f"""
+WITH t AS (SELECT * EXCLUDE (uom, parent_supplier_name), 'Y' AS legacy_flag FROM purchase_line
+           WHERE changed_at < TIMESTAMP '2022-01-01 00:00:00'
+           QUALIFY row_number() OVER (PARTITION BY original_order_no, line_no ORDER BY changed_at DESC) = 1),
+s AS (SELECT * FROM purchase_line WHERE changed_at >= TIMESTAMP '2022-01-01 00:00:00'
+      QUALIFY row_number() OVER (PARTITION BY original_order_no, line_no ORDER BY changed_at DESC) = 1)
+SELECT s.*, t.legacy_flag FROM s LEFT JOIN t USING (original_order_no, line_no)
+UNION ALL BY NAME
+SELECT t.*, CAST(NULL AS VARCHAR) AS uom, CAST(NULL AS VARCHAR) AS parent_supplier_name FROM t
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.original_order_no = t.original_order_no AND s.line_no = t.line_no)"""
+
+REFERENCE_SQL["redirect_chain_full_resolution"] = f"""
+WITH RECURSIVE pc AS (
+  SELECT {_n('contact_key')} AS k, CASE WHEN {_n('duplicate_of')} <> '' THEN {_n('duplicate_of')} END AS p FROM person_contact),
+g AS (SELECT k, min(CASE WHEN p IN (SELECT k FROM pc) THEN p END) AS p FROM pc GROUP BY k),
+walk(start, cur, depth, path) AS (
+  SELECT k, k, 0, [k] FROM g
+  UNION ALL
+  SELECT w.start, g.p, w.depth + 1, list_append(w.path, g.p) FROM walk w JOIN g ON g.k = w.cur
+  WHERE g.p IS NOT NULL AND NOT list_contains(w.path, g.p)),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY depth DESC) = 1),
+res AS (SELECT l.start, l.depth, l.cur, l.path, g.p AS nxt FROM last l JOIN g ON g.k = l.cur)
+SELECT pc.k AS contact_key,
+       CASE WHEN r.nxt IS NULL THEN r.cur
+            ELSE list_min(list_slice(r.path, list_position(r.path, r.nxt), len(r.path))) END AS terminal_key,
+       CAST(r.depth AS INTEGER) AS depth, r.nxt IS NOT NULL AS in_cycle
+FROM pc JOIN res r ON r.start = pc.k"""

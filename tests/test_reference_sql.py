@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starweave_testing import assert_same_rows, duck, source_dir
-from starweave.plans import activity, contacts, feeds, locations, orders, reports
+from starweave.plans import activity, calendar, contacts, feeds, locations, orders, reports
 from starweave.plans.reference_sql import REFERENCE_SQL
 from starweave.streaming import feeds as streams
 
@@ -19,6 +19,7 @@ JOBS = {
     "contact_stitch_coverage": contacts.contact_stitch_coverage_job,
     "contact_redirect_resolution": contacts.contact_redirect_resolution_job,
     "contact_email_directory": contacts.contact_email_directory_job,
+    "redirect_chain_full_resolution": contacts.redirect_chain_full_resolution_job,
     "dim_location_a": locations.dim_location_a_job,
     "dim_location_b": locations.dim_location_b_job,
     "dim_location": locations.dim_location_job,
@@ -35,6 +36,8 @@ JOBS = {
     "fact_activity_daily": activity.fact_activity_daily_job,
     "signin_running_totals": activity.signin_running_totals_job,
     "location_sales_monthly": reports.location_sales_monthly_job,
+    "business_day_sales_monthly": reports.business_day_sales_monthly_job,
+    "dim_calendar": calendar.dim_calendar_job,
     "contracted_share_monthly": reports.contracted_share_monthly_job,
     "contract_coverage_by_contract": reports.contract_coverage_by_contract_job,
     "channel_gap_report": reports.channel_gap_report_job,
