@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions import business_day_flag
-from starweave.plans.catalog import conform
+from starweave.plans.catalog import conform, spec
+from starweave.sinks.warehouse import Warehouse, run_load
+from starweave.sources.tables import Sources
 
 # Company holidays that fall on the same date every year, as (month, day):
 # New Year's Day, Independence Day and Christmas Day.
@@ -94,12 +96,8 @@ def calendar_years_of(df: DataFrame, date_col: str) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
-def dim_calendar_job(spark, source_root: str):
+def dim_calendar_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Publish the calendar for the whole years that the sales lines' order dates span."""
-    from starweave.plans.catalog import spec
-    from starweave.sinks.warehouse import Warehouse, run_load
-    from starweave.sources.tables import Sources
-
     first, last = calendar_years_of(Sources(spark, source_root).sales_line, "order_date")
     wh = Warehouse.fresh(spark, "dim_calendar")
     run_load(wh, spec("dim_calendar"), lambda: build_dim_calendar(spark, first, last))

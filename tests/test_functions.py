@@ -71,3 +71,12 @@ def test_retention_start_and_not_in_drops_null(spark):
 def test_business_day_flag(spark):
     df = spark.createDataFrame([("N", 2), ("N", 1), ("Y", 3), ("N", 7)], "h string, d int")
     assert [r[0] for r in df.select(business_day_flag("h", "d")).collect()] == ["Y", "N", "N", "N"]
+
+
+def test_cluster_conf_sizes_shuffles():
+    from starweave.session import cluster_conf, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+    conf = cluster_conf(1024**3, "/shared/ck")
+    assert conf["spark.checkpoint.dir"] == "/shared/ck" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
