@@ -39,8 +39,11 @@ PREVIEW_ROWS = 100
 PREVIEW_COLUMNS = ["line_id", "loaded_at", "ordered_at", "status", "location", "amount"]
 MEMBER_REFERENCE_COLUMNS = ["xref", "email", "master_id"]
 
-SALES_FEED = TableSpec("sales_line_current", SALES_KEY)
-PURCHASE_FEED = TableSpec("purchase_line_current", PURCHASE_KEY)
+# Line-keyed copies of the feeds are upserted again and again, so they are stored bucketed on their key:
+# each upsert then shuffles only the incoming rows. Keep the count at or above spark.sql.shuffle.partitions.
+FEED_BUCKETS = 32
+SALES_FEED = TableSpec("sales_line_current", SALES_KEY, buckets=FEED_BUCKETS)
+PURCHASE_FEED = TableSpec("purchase_line_current", PURCHASE_KEY, buckets=FEED_BUCKETS)
 
 
 # ---- versions and snapshots --------------------------------------------------------

@@ -98,11 +98,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A published table: its name, its key and the descriptions of its columns."""
+    """A published table: its name, its key, the descriptions of its columns, and optional buckets.
+
+    With ``buckets`` the table is stored bucketed (hash-partitioned and
+    sorted) on its key. An upsert then reads the target without a shuffle,
+    shuffles only the incoming rows into the same buckets, and writes each
+    merged bucket back from the task that holds it; the key gate also runs
+    without a shuffle. Choose at least ``spark.sql.shuffle.partitions``
+    buckets, or Spark re-shuffles the target to match the larger count.
+    """
 
     name: str
     keys: tuple[str, ...]
     comments: Mapping[str, str] = field(default_factory=dict)
+    buckets: int | None = None
 
 
 @dataclass
@@ -162,6 +171,20 @@ class Warehouse:
     def _new_version(self, name: str) -> str:
         return f"{self.root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
+    def _discard(self, path: str, staging: str | None) -> None:
+        """Remove a rejected version this run staged: its catalog entry and its folder."""
+        if staging and self.exists(staging):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
+        if path_exists(self.spark, path):
+            remove_own_folder(self.spark, path)
+
+    def bucket_count(self, name: str) -> int | None:
+        """Number of buckets of a published table, or None when it is not bucketed."""
+        for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect():
+            if r["col_name"] == "Num Buckets":
+                return int(r["data_type"])
+        return None
+
     def _register(self, name: str, path: str, schema: T.StructType) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source="parquet", schema=schema)
@@ -174,11 +197,19 @@ class Warehouse:
         comments: Mapping[str, str] | None = None,
         extra_metrics: Mapping[str, F.Column] | None = None,
         helper_columns: Sequence[str] = (),
+        buckets: int | None = None,
+        aligned: bool = False,
+        bucket_keys: Sequence[str] = (),
     ) -> WriteStats:
         """Write ``df`` as the next version of ``name``, gate it on ``keys`` and publish it.
 
         ``extra_metrics`` are observed on the same pass as the write;
-        ``helper_columns`` feed them and are dropped before writing. Raises
+        ``helper_columns`` feed them and are dropped before writing. With
+        ``buckets`` the version is stored bucketed on ``bucket_keys`` (default
+        ``keys``); ``aligned``
+        says the rows are already hash-partitioned into those buckets (as
+        the output of a merge with a bucketed target is), so no shuffle is
+        added before the write. Raises
         ``KeyGateError`` (after removing the staged folder) when the key has
         duplicates or NULLs; the published table is then unchanged.
         """
@@ -186,19 +217,36 @@ class Warehouse:
         obs = Observation(f"write_{name}_{uuid.uuid4().hex[:6]}")
         metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (extra_metrics or {}).items()]
         path = self._new_version(name)
+        staging = f"{name}__staged_{uuid.uuid4().hex[:8]}" if buckets else None
         try:
             observed = df.observe(obs, *metrics).drop(*helper_columns)
-            observed.write.mode("errorifexists").parquet(path)
-            staged = self.spark.read.schema(observed.schema).parquet(path)
+            if buckets:
+                by = list(bucket_keys or keys)
+                rows = observed if aligned else observed.repartition(buckets, *by)
+                (
+                    rows.write.bucketBy(buckets, *by)
+                    .sortBy(*by)
+                    .mode("errorifexists")
+                    .format("parquet")
+                    .option("path", path)
+                    .saveAsTable(f"{self.namespace}.{staging}")
+                )
+                staged = self.read(staging)
+            else:
+                observed.write.mode("errorifexists").parquet(path)
+                staged = self.spark.read.schema(observed.schema).parquet(path)
             report = gate_report(staged, keys) if keys else None
         except BaseException:
-            if path_exists(self.spark, path):
-                remove_own_folder(self.spark, path)
+            self._discard(path, staging)
             raise
         if report is not None and not report.passed:
-            remove_own_folder(self.spark, path)
+            self._discard(path, staging)
             raise KeyGateError(name, report)
-        self._register(name, path, observed.schema)
+        if staging:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+        else:
+            self._register(name, path, observed.schema)
         got = obs.get
         stats = WriteStats(rows_written=int(got.get("rows", 0)), gate=report)
         for k in extra_metrics or {}:
@@ -215,7 +263,10 @@ class Warehouse:
             for f in old.schema.fields:
                 if f.name not in df.columns:
                     df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-        return self.write_version(spec.name, df, spec.keys if gate_keys is None else gate_keys, spec.comments)
+        return self.write_version(
+            spec.name, df, spec.keys if gate_keys is None else gate_keys, spec.comments, buckets=spec.buckets,
+            bucket_keys=spec.keys,
+        )
 
     def upsert(
         self, spec: TableSpec, df: DataFrame, newer_than: str | None = None, gate_keys: Sequence[str] | None = None
@@ -227,9 +278,10 @@ class Warehouse:
         """
         keys = spec.keys if gate_keys is None else gate_keys
         if not self.exists(spec.name):
-            stats = self.write_version(spec.name, df, keys, spec.comments)
+            stats = self.write_version(spec.name, df, keys, spec.comments, buckets=spec.buckets, bucket_keys=spec.keys)
             stats.inserted, stats.updated = stats.rows_written, 0
             return stats
+        aligned = bool(spec.buckets) and self.bucket_count(spec.name) == spec.buckets
         merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
         stats = self.write_version(
             spec.name,
@@ -241,6 +293,9 @@ class Warehouse:
                 "updated": F.count_if(F.col("_in_source") & F.col("_in_target")),
             },
             helper_columns=("_in_target", "_in_source"),
+            buckets=spec.buckets,
+            aligned=aligned,
+            bucket_keys=spec.keys,
         )
         return stats
 

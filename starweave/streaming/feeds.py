@@ -27,10 +27,9 @@ from starweave.functions import norm_key, retention_start, ts_literal
 from starweave.operators.versions import latest_version
 from starweave.plans.activity import AS_OF_YEAR, LOGIN_ACTIVITY, RETENTION_YEARS, VITALS_ACTIVITY
 from starweave.plans.catalog import conform
+from starweave.plans.feeds import PURCHASE_FEED, SALES_FEED
 from starweave.sinks.warehouse import TableSpec, Warehouse, is_directory
 
-SALES_KEY = ("line_id",)
-PURCHASE_KEY = ("original_order_no", "line_no")
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,13 +93,11 @@ def merge_aggregate_stream(wh: Warehouse, agg: DataFrame, spec: TableSpec, query
 
 
 def sales_line_stream_upsert(wh: Warehouse, sales_stream: DataFrame) -> DataFrame:
-    return upsert_latest_stream(wh, sales_stream, TableSpec("sales_line_current", SALES_KEY), "loaded_at", "sales_line_stream_upsert")
+    return upsert_latest_stream(wh, sales_stream, SALES_FEED, "loaded_at", "sales_line_stream_upsert")
 
 
 def purchase_line_stream_latest(wh: Warehouse, purchase_stream: DataFrame) -> DataFrame:
-    return upsert_latest_stream(
-        wh, purchase_stream, TableSpec("purchase_line_current", PURCHASE_KEY), "changed_at", "purchase_line_stream_latest"
-    )
+    return upsert_latest_stream(wh, purchase_stream, PURCHASE_FEED, "changed_at", "purchase_line_stream_latest")
 
 
 def signin_stream_dedupe(wh: Warehouse, sign_in_stream: DataFrame) -> DataFrame:
