@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions import date_literal, norm_key, retention_start, ts_literal
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import LoadResult, Warehouse, run_load
+from starweave.sinks.warehouse import LoadResult, Warehouse, publish, run_load
 from starweave.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -153,8 +153,7 @@ def apply_signin_day(wh: Warehouse, sign_in: DataFrame, process_date: str) -> Da
 def fact_login_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
     src = Sources(spark, source_root)
     wh = Warehouse.fresh(spark, "fact_login_daily")
-    run_load(wh, spec("fact_login_daily"), lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master))
-    return wh.read("fact_login_daily")
+    return publish(wh, spec("fact_login_daily"), lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master))
 
 
 def publish_activity_daily(wh: Warehouse, usage_event: DataFrame) -> LoadResult:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions import business_day_flag
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import Warehouse, run_load
+from starweave.sinks.warehouse import Warehouse, publish
 from starweave.sources.tables import Sources
 
 # Company holidays that fall on the same date every year, as (month, day):
@@ -99,6 +99,4 @@ def calendar_years_of(df: DataFrame, date_col: str) -> tuple[int, int]:
 def dim_calendar_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Publish the calendar for the whole years that the sales lines' order dates span."""
     first, last = calendar_years_of(Sources(spark, source_root).sales_line, "order_date")
-    wh = Warehouse.fresh(spark, "dim_calendar")
-    run_load(wh, spec("dim_calendar"), lambda: build_dim_calendar(spark, first, last))
-    return wh.read("dim_calendar")
+    return publish(Warehouse.fresh(spark, "dim_calendar"), spec("dim_calendar"), lambda: build_dim_calendar(spark, first, last))

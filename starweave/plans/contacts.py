@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starweave.functions import non_blank_key, norm_key, prefixed_id
 from starweave.operators.identity import connected_components, follow_pointers, left_lookup, walk_pointer_chains
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import Warehouse, run_load
+from starweave.sinks.warehouse import Warehouse, publish, run_load
 from starweave.sources.tables import Sources
 
 WORK_EMAIL_KIND = "CE"  # e-mail kind of the work address; it is the one with a blank location
@@ -234,16 +234,15 @@ def publish_contacts(wh: Warehouse, src: Sources, raise_errors: bool = True) ->
 def dim_contact_a_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Publish dim_contact_a by full refresh into a fresh warehouse and read it back by name."""
     wh = Warehouse.fresh(spark, "dim_contact_a")
-    run_load(wh, spec("dim_contact_a"), lambda: build_dim_contact_a(Sources(spark, source_root).person_contact))
-    return wh.read("dim_contact_a")
+    return publish(wh, spec("dim_contact_a"), lambda: build_dim_contact_a(Sources(spark, source_root).person_contact))
 
 
 def dim_contact_b_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish dim_contact_a, then dim_contact_b against the published A table."""
     src = Sources(spark, source_root)
     wh = Warehouse.fresh(spark, "dim_contact_b")
     run_load(wh, spec("dim_contact_a"), lambda: build_dim_contact_a(src.person_contact))
-    run_load(wh, spec("dim_contact_b"), lambda: build_dim_contact_b(src.member_contact, src.master_person, wh.read("dim_contact_a")))
-    return wh.read("dim_contact_b")
+    return publish(wh, spec("dim_contact_b"), lambda: build_dim_contact_b(src.member_contact, src.master_person, wh.read("dim_contact_a")))
 
 
 def dim_contact_job(spark: SparkSession, source_root: str) -> DataFrame:

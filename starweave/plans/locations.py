@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starweave.functions import blank_to_null, compose_key, decode, is_blank, norm_key, parse_int, plausible, ts_literal
 from starweave.operators.identity import left_lookup
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import Warehouse, run_load
+from starweave.sinks.warehouse import Warehouse, publish, run_load
 from starweave.sources.tables import Sources
 
 AS_OF = "2026-12-31 23:59:59"
@@ -137,16 +137,15 @@ def publish_locations(wh: Warehouse, src: Sources, as_of: str = AS_OF, raise_err
 
 def dim_location_a_job(spark: SparkSession, source_root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "dim_location_a")
-    run_load(wh, spec("dim_location_a"), lambda: build_dim_location_a(Sources(spark, source_root).site_master))
-    return wh.read("dim_location_a")
+    return publish(wh, spec("dim_location_a"), lambda: build_dim_location_a(Sources(spark, source_root).site_master))
 
 
 def dim_location_b_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish dim_location_a, then dim_location_b validated against the published A table."""
     src = Sources(spark, source_root)
     wh = Warehouse.fresh(spark, "dim_location_b")
     run_load(wh, spec("dim_location_a"), lambda: build_dim_location_a(src.site_master))
-    run_load(wh, spec("dim_location_b"), lambda: build_dim_location_b(src.facility, wh.read("dim_location_a")))
-    return wh.read("dim_location_b")
+    return publish(wh, spec("dim_location_b"), lambda: build_dim_location_b(src.facility, wh.read("dim_location_a")))
 
 
 def dim_location_job(spark: SparkSession, source_root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from starweave.functions import date_literal, norm_key, retention_start, suffix
 from starweave.operators.identity import left_lookup
 from starweave.operators.versions import latest_version
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import Warehouse, run_load
+from starweave.sinks.warehouse import Warehouse, publish
 from starweave.sources.tables import Sources
 
 AS_OF_YEAR = 2026
@@ -305,9 +305,7 @@ def fact_purchase_line_from(src: Sources, as_of_year: int = AS_OF_YEAR) -> DataF
 
 
 def _publish_one(spark: SparkSession, name: str, build) -> DataFrame:
-    wh = Warehouse.fresh(spark, name)
-    run_load(wh, spec(name), build)
-    return wh.read(name)
+    return publish(Warehouse.fresh(spark, name), spec(name), build)
 
 
 def dim_channel_job(spark: SparkSession, source_root: str) -> DataFrame:

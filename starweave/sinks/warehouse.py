@@ -444,3 +444,19 @@ def run_load(
           None, None, None)]
     )
     return LoadResult(spec.name, "Success", stats.rows_written, elapsed, stats)
+
+
+def publish(wh: Warehouse, spec: TableSpec, build: Callable[[], DataFrame], **options) -> DataFrame:
+    """Load ``spec`` with ``run_load`` and return the published table, read back by name.
+
+    When the key gate rejects the load, nothing is written, the audit row
+    records the failure, and the rows that were rejected are returned
+    unpublished so the caller can inspect them. Any other error is raised.
+    """
+    result = run_load(wh, spec, build, raise_errors=False, **options)
+    if result.status == "Success":
+        return wh.read(spec.name)
+    if isinstance(result.error, KeyGateError):
+        log.warning("%s", result.error)
+        return build()
+    raise result.error

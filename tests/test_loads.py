@@ -164,3 +164,14 @@ def test_calendar_job_spans_whole_years_of_orders(spark):
     cal = dim_calendar_job(spark, source_dir("sf0.01"))
     assert cal.count() == (dt.date(hi, 12, 31) - dt.date(lo, 1, 1)).days + 1
     assert cal.filter("is_business_day = 'Y' AND day_of_week IN (1, 7)").count() == 0
+
+
+def test_publish_returns_rejected_rows_and_writes_nothing(spark):
+    from starweave.sinks.warehouse import publish
+
+    wh = _wh(spark)
+    dup = spark.createDataFrame([(1, "a"), (1, "b")], "id int, v string")
+    out = publish(wh, SPEC, lambda: dup)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (1, "b")]
+    assert not wh.exists("t")
+    assert [r.status for r in wh.read(AUDIT_TABLE).collect()] == ["Failure"]
