@@ -33,6 +33,11 @@ def unique_sign_ins(sign_in: DataFrame) -> DataFrame:
     return sign_in.dropDuplicates(["sign_in_id"])
 
 
+def signin_cutoff(as_of_year: int = AS_OF_YEAR) -> F.Column:
+    """Sign-ins count only strictly after 1 January of the retention start year (a timestamp test)."""
+    return F.col("at") > ts_literal(f"{retention_start(as_of_year, RETENTION_YEARS)} 00:00:00")
+
+
 def login_daily_from(sign_ins: DataFrame, person_contact: DataFrame, site_master: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Daily sign-in counts per current site and current contact for already de-duplicated sign-ins.
 
@@ -40,11 +45,10 @@ def login_daily_from(sign_ins: DataFrame, person_contact: DataFrame, site_master
     every current site with its unit id. The cutoff compares the timestamp,
     so sign-ins later on the cutoff day stay.
     """
-    cutoff = ts_literal(f"{retention_start(as_of_year, RETENTION_YEARS)} 00:00:00")
     # Count per (person, unit, day) first: the joins then see one row per group instead of one per
     # sign-in, and the counts are multiplied out by the contact/site fan-out afterwards.
     s = (
-        sign_ins.filter((F.col("at") > cutoff) & F.col("person_id").isNotNull())
+        sign_ins.filter(signin_cutoff(as_of_year) & F.col("person_id").isNotNull())
         .groupBy("person_id", "unit_id", F.to_date("at").alias("day"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -58,7 +62,14 @@ def login_daily_from(sign_ins: DataFrame, person_contact: DataFrame, site_master
 
 
 def build_fact_login_daily(sign_in: DataFrame, person_contact: DataFrame, site_master: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    return login_daily_from(unique_sign_ins(sign_in), person_contact, site_master, as_of_year)
+    """Daily sign-ins per current site and contact.
+
+    Copies of a sign-in id are identical, so the cutoff can run before the
+    repeats are removed; that way it reaches the parquet scan as a pushed
+    filter and the de-duplication only sees the retention window.
+    """
+    recent = sign_in.filter(signin_cutoff(as_of_year))
+    return login_daily_from(unique_sign_ins(recent), person_contact, site_master, as_of_year)
 
 
 def activity_daily_from(events: DataFrame) -> DataFrame:

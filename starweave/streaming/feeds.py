@@ -25,9 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions import norm_key, retention_start, ts_literal
+from starweave.functions import norm_key
 from starweave.operators.versions import latest_version
-from starweave.plans.activity import AS_OF_YEAR, LOGIN_ACTIVITY, RETENTION_YEARS, VITALS_ACTIVITY
+from starweave.plans.activity import AS_OF_YEAR, LOGIN_ACTIVITY, VITALS_ACTIVITY, signin_cutoff
 from starweave.plans.catalog import conform
 from starweave.plans.feeds import FEED_BUCKETS, PURCHASE_FEED, SALES_FEED
 from starweave.sinks.warehouse import TableSpec, Warehouse, is_directory
@@ -113,8 +113,8 @@ def signin_stream_daily_counts(
     wh: Warehouse, sign_in_stream: DataFrame, person_contact: DataFrame, site_master: DataFrame, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """Daily sign-ins per current site and contact, updated as sign-ins arrive; late ones still count."""
-    cutoff = ts_literal(f"{retention_start(as_of_year, RETENTION_YEARS)} 00:00:00")
-    s = sign_in_stream.dropDuplicates(["sign_in_id"]).filter(F.col("at") > cutoff)
+    # Copies of an id are identical, so the cutoff runs first and the dedupe state holds only recent ids.
+    s = sign_in_stream.filter(signin_cutoff(as_of_year)).dropDuplicates(["sign_in_id"])
     contacts = person_contact.filter(F.col("status").isNotNull()).select(
         F.col("person_id").alias("_pid"), norm_key("contact_key").alias("contact_key")
     )

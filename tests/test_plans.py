@@ -60,3 +60,11 @@ def test_upsert_into_bucketed_target_shuffles_only_the_batch(spark):
         assert wh.bucket_count("t") == 16
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_signin_cutoff_reaches_the_scan(spark):
+    from starweave.plans.activity import build_fact_login_daily
+
+    s = Sources(spark, source_dir("sf0.01"))
+    plan = _plan(build_fact_login_daily(s.sign_in, s.person_contact, s.site_master))
+    assert "PushedFilters: [IsNotNull(at), GreaterThan(at," in plan
