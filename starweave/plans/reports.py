@@ -225,7 +225,8 @@ def approx_heavy_sites(usage_event: DataFrame, share: float = HEAVY_SITE_SHARE)
     per site and partition, so the counts here are exact at the cost of a
     sketch; the total is a scalar subquery over the per-site counts.
     """
-    events = usage_event.dropDuplicates(["usage_id"]).filter(F.col("location").isNotNull())
+    # Copies of a usage id are identical, so the NULL-site test can run first and reach the scan.
+    events = usage_event.filter(F.col("location").isNotNull()).dropDuplicates(["usage_id"])
     per_site = events.groupBy(norm_key("location").alias("location")).agg(F.count(F.lit(1)).alias("_n"))
     total = per_site.select(F.sum("_n")).scalar()
     return per_site.filter(F.col("_n") >= F.lit(share) * total).select(
