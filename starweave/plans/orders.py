@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions import date_literal, norm_key, retention_start, suffix
+from starweave.functions import date_literal, norm_key, retention_start, suffix, ts_literal
 from starweave.operators.identity import left_lookup
 from starweave.operators.versions import latest_version
 from starweave.plans.catalog import conform, spec
@@ -202,6 +202,34 @@ def build_fact_sales_line(
     return conform(out, "fact_sales_line")
 
 
+PRICE_LIST_AT = "2025-01-01 00:00:00"
+
+
+def contract_prices_as_of(contract_category: DataFrame, category_product: DataFrame, at: str = PRICE_LIST_AT) -> DataFrame:
+    """The contract price list in force at ``at``: every valid path whose two intervals both contain it.
+
+    One row per (contract, category, short number) path with its net price
+    and the window in which both histories agree, the same paths the sales
+    fact's contract flag tests.
+    """
+    t = ts_literal(at)
+    paths = contract_paths(contract_category, category_product)
+    live = paths.filter(
+        (t >= F.col("contract_valid_from"))
+        & (t >= F.col("product_valid_from"))
+        & (t < F.col("contract_valid_to"))
+        & (t < F.col("product_valid_to"))
+    )
+    return live.select(
+        F.col("path_contract").alias("contract"),
+        "category_id",
+        "short_no",
+        "net_price",
+        F.greatest("contract_valid_from", "product_valid_from").alias("valid_from"),
+        F.least("contract_valid_to", "product_valid_to").alias("valid_to"),
+    )
+
+
 def fact_sales_line_from(src: Sources, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     return build_fact_sales_line(
         src.sales_line, src.product_catalog, src.contract_category, src.category_product, src.site_master, src.person_contact, as_of_year
@@ -333,6 +361,11 @@ def sales_line_contract_matches_job(spark: SparkSession, source_root: str) -> Da
     return sales_line_contract_matches(src.sales_line, src.product_catalog, src.contract_category, src.category_product)
 
 
+def contract_prices_as_of_job(spark: SparkSession, source_root: str) -> DataFrame:
+    src = Sources(spark, source_root)
+    return contract_prices_as_of(src.contract_category, src.category_product)
+
+
 def orphan_sales_lines_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Write the quarantined lines to their own table and read them back."""
     src = Sources(spark, source_root)

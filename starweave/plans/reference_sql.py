@@ -480,3 +480,11 @@ SELECT pc.k AS contact_key,
             ELSE list_min(list_slice(r.path, list_position(r.path, r.nxt), len(r.path))) END AS terminal_key,
        CAST(r.depth AS INTEGER) AS depth, r.nxt IS NOT NULL AS in_cycle
 FROM pc JOIN res r ON r.start = pc.k"""
+
+REFERENCE_SQL["contract_prices_as_of"] = f"""
+SELECT {_n('c.contract')} AS contract, c.category_id, p.short_no, p.net_price,
+       greatest(c.valid_from, p.valid_from) AS valid_from, least(c.valid_to, p.valid_to) AS valid_to
+FROM contract_category c JOIN category_product p ON p.category_id = c.category_id
+WHERE {_n('c.rep')} IS NOT NULL AND {_n('c.rep')} NOT IN ('', 'TRA') AND c.purpose IS NOT NULL AND p.net_price IS NOT NULL
+  AND TIMESTAMP '2025-01-01 00:00:00' >= c.valid_from AND TIMESTAMP '2025-01-01 00:00:00' >= p.valid_from
+  AND TIMESTAMP '2025-01-01 00:00:00' < c.valid_to AND TIMESTAMP '2025-01-01 00:00:00' < p.valid_to"""

@@ -31,6 +31,7 @@ JOBS = {
     "fact_sales_line": orders.fact_sales_line_job,
     "sales_line_contract_matches": orders.sales_line_contract_matches_job,
     "orphan_sales_lines": orders.orphan_sales_lines_job,
+    "contract_prices_as_of": orders.contract_prices_as_of_job,
     "fact_purchase_line": orders.fact_purchase_line_job,
     "fact_login_daily": activity.fact_login_daily_job,
     "fact_activity_daily": activity.fact_activity_daily_job,
