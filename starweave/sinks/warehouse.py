@@ -12,8 +12,10 @@ catalog entry is pointed at the new folder. So:
 * an upsert reads the current version while writing the next one, which
   plain parquet could not do in place.
 
-The catalog switch is a drop-and-create of an external table entry, so it
-assumes one writer per table and is not atomic for concurrent readers.
+The catalog switch is one ``SET LOCATION`` when the schema is unchanged;
+a changed schema (or a bucketed table) recreates the external entry, which
+is not atomic for concurrent readers. Either way one writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -186,6 +188,15 @@ class Warehouse:
         return None
 
     def _register(self, name: str, path: str, schema: T.StructType) -> None:
+        """Point the catalog entry at a new version folder.
+
+        With an unchanged schema this is one ``SET LOCATION``, so readers
+        always find the table; a changed schema needs the entry recreated.
+        """
+        if self.exists(name) and self.bucket_count(name) is None and self.read(name).schema == schema:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source="parquet", schema=schema)
 

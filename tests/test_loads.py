@@ -175,3 +175,12 @@ def test_publish_returns_rejected_rows_and_writes_nothing(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (1, "b")]
     assert not wh.exists("t")
     assert [r.status for r in wh.read(AUDIT_TABLE).collect()] == ["Failure"]
+
+
+def test_refresh_with_same_schema_repoints_in_place(spark):
+    wh = _wh(spark)
+    run_load(wh, SPEC, spark.createDataFrame([(1, "a")], "id int, v string"))
+    first = wh.location("t")
+    run_load(wh, SPEC, spark.createDataFrame([(2, "b"), (3, "c")], "id int, v string"))
+    assert wh.location("t") != first
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(2, "b"), (3, "c")]
