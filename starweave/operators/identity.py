@@ -157,13 +157,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = _checkpoint(e)
+    size = e.count()
     while True:
-        large = _large_star(e)
-        small = _small_star(large)
-        small = _checkpoint(small)
+        small = _checkpoint(_small_star(_large_star(e)))
+        new_size = small.count()
         # Both edge sets are distinct, so equal sizes plus inclusion means no change.
-        same = small.count() == e.count() and not small.join(e, ["u", "v"], "left_anti").limit(1).count()
-        e = small
+        same = new_size == size and not small.join(e, ["u", "v"], "left_anti").limit(1).count()
+        e, size = small, new_size
         if same:
             break
     # After convergence every component is a star around its minimum.

@@ -184,3 +184,19 @@ def test_refresh_with_same_schema_repoints_in_place(spark):
     run_load(wh, SPEC, spark.createDataFrame([(2, "b"), (3, "c")], "id int, v string"))
     assert wh.location("t") != first
     assert sorted(tuple(r) for r in wh.read("t").collect()) == [(2, "b"), (3, "c")]
+
+
+def test_declare_tables_if_absent_or_by_replacement(spark):
+    from starweave.plans.catalog import PUBLISHED, declare_tables, declared_schema, spec
+
+    wh = _wh(spark)
+    first = {r.table_name: r.created for r in declare_tables(wh).collect()}
+    assert set(first) == set(PUBLISHED) and all(first.values())
+    assert wh.read("dim_product").schema == declared_schema("dim_product")
+    descriptions = {c.name: c.description for c in spark.catalog.listColumns(f"{wh.namespace}.dim_product")}
+    assert descriptions["catalog_no"].startswith("Long catalog number")
+    run_load(wh, spec("dim_channel"), spark.createDataFrame([("X", "n", "g", "s")], declared_schema("dim_channel")))
+    again = {r.table_name: r.created for r in declare_tables(wh).collect()}
+    assert not any(again.values()) and wh.read("dim_channel").count() == 1
+    declare_tables(wh, replace=True)
+    assert wh.read("dim_channel").count() == 0
