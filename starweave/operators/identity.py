@@ -72,7 +72,8 @@ def walk_pointer_chains(nodes: DataFrame, key: str = "key", pointer: str = "poin
 
     Method: pointer doubling. Round k stores, per record, the record reached
     after 2^k steps (records without a pointer absorb), the number of real
-    steps taken and the smallest key passed. After ceil(log2(n)) rounds every
+    steps taken and the smallest key passed. After ceil(log2(p + 1)) rounds,
+    p being the number of records with a pointer, every
     walk sits on its end record or on its cycle; the cycle records are the
     non-absorbing landing points. A second doubling pass, with cycle records
     absorbing too, measures each tail. Each round is one self-join on the
@@ -80,7 +81,8 @@ def walk_pointer_chains(nodes: DataFrame, key: str = "key", pointer: str = "poin
     """
     base = nodes.select(F.col(key).alias("v"), F.col(pointer).alias("p"))
     base = _checkpoint(base)
-    n = base.count()
+    # Every hop leaves a record that has a pointer, so no walk needs more hops than there are pointers.
+    n = base.filter(F.col("p").isNotNull()).count()
     state = base.select(
         "v",
         F.coalesce("p", "v").alias("j"),
