@@ -292,7 +292,12 @@ class Warehouse:
             stats = self.write_version(spec.name, df, keys, spec.comments, buckets=spec.buckets, bucket_keys=spec.keys)
             stats.inserted, stats.updated = stats.rows_written, 0
             return stats
-        aligned = bool(spec.buckets) and self.bucket_count(spec.name) == spec.buckets
+        # The merge keeps the target's buckets only when Spark does not re-shuffle it to a larger count.
+        aligned = (
+            bool(spec.buckets)
+            and self.bucket_count(spec.name) == spec.buckets
+            and int(self.spark.conf.get("spark.sql.shuffle.partitions")) <= spec.buckets
+        )
         merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
         stats = self.write_version(
             spec.name,
