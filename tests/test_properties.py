@@ -62,3 +62,32 @@ def test_redirects_land_on_existing_records(spark, pointers):
     for r in out:
         assert r.resolved_key in pointers
         assert (r.hops == 0) == (r.resolved_key == r.k and (pointers[r.k] is None or pointers[r.k] not in pointers))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(min_value=0, max_value=4), vals), max_size=20))
+def test_latest_version_matches_brute_force(spark, rows):
+    from starweave.operators.versions import latest_rows_with_ties, latest_version
+
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    top = {}
+    for k, t, _ in rows:
+        top[k] = max(top.get(k, t), t)
+    ties = Counter(r for r in rows if r[1] == top[r[0]])
+    assert Counter(tuple(r) for r in latest_rows_with_ties(df, ["k"], "t").collect()) == ties
+    got = {r.k: (r.t, r.v) for r in latest_version(df, ["k"], "t").collect()}
+    assert set(got) == set(top)
+    for k, (t, v) in got.items():
+        assert t == top[k] and (k, t, v) in ties
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), keys), max_size=20))
+def test_gate_counts_match_brute_force(spark, values):
+    from starweave.operators.quality import gate_report
+
+    df = spark.createDataFrame([(v,) for v in values], "k int")
+    report = gate_report(df, ["k"])
+    counts = Counter(values)
+    assert report.duplicate_keys == sum(1 for n in counts.values() if n > 1)
+    assert report.null_rows == counts.get(None, 0)
