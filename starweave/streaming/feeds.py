@@ -102,10 +102,27 @@ def purchase_line_stream_latest(wh: Warehouse, purchase_stream: DataFrame) -> Da
     return upsert_latest_stream(wh, purchase_stream, PURCHASE_FEED, "changed_at", "purchase_line_stream_latest")
 
 
-def signin_stream_dedupe(wh: Warehouse, sign_in_stream: DataFrame) -> DataFrame:
-    """Pass each sign-in id on once, however late a copy arrives; append to a file sink."""
+def signin_stream_dedupe(wh: Warehouse, sign_in_stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Pass each sign-in id on once and append it to a file sink.
+
+    By default a copy is dropped however late it arrives, so the state
+    keeps every id seen. With ``max_lateness`` (for example ``"7 days"``)
+    the state of an id expires once the sign-in-time watermark passes it;
+    copies within that bound are still dropped, later ones pass again. Use
+    it when copies are known to arrive within the bound.
+    """
     out = f"{wh.root}/sign_in_unique"
-    _run(sign_in_stream.dropDuplicates(["sign_in_id"]).writeStream.format("parquet").option("path", out), wh, "signin_stream_dedupe")
+    if max_lateness is None:
+        unique = sign_in_stream.dropDuplicates(["sign_in_id"])
+    else:
+        event = "_event_time"
+        unique = (
+            sign_in_stream.withColumn(event, F.col("at").cast("timestamp"))
+            .withWatermark(event, max_lateness)
+            .dropDuplicatesWithinWatermark(["sign_in_id"])
+            .drop(event)
+        )
+    _run(unique.writeStream.format("parquet").option("path", out), wh, "signin_stream_dedupe")
     return wh.spark.read.parquet(out)
 
 

@@ -86,3 +86,16 @@ def test_windowed_counts_wait_for_the_watermark_and_drop_late_rows(spark):
     stream = table_stream(spark, folder, "sign_in", max_files_per_trigger=1).drop("part")
     got = [(r.location, r.window_start, r.sign_ins) for r in signin_stream_windowed_watermark(wh, stream, sites).collect()]
     assert got == [("L1", t(2024, 1, 1, 9, 0), 2)]
+
+
+def test_bounded_dedupe_drops_copies_within_the_bound(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime
+    # Made-up sign-ins: id 1 repeats within a day; id 2 only once.
+    _drop(spark, folder, [(1, 7, 1, t(2024, 1, 1, 9), t(2024, 1, 1, 9)), (2, 8, 1, t(2024, 1, 1, 10), t(2024, 1, 1, 10))], SIGN_IN, 1)
+    _drop(spark, folder, [(1, 7, 1, t(2024, 1, 1, 9), t(2024, 1, 1, 20))], SIGN_IN, 2)
+    wh = Warehouse.fresh(spark, "bounded_dedupe")
+    stream = table_stream(spark, folder, "sign_in", max_files_per_trigger=1).drop("part")
+    out = signin_stream_dedupe(wh, stream, max_lateness="7 days")
+    assert sorted(r.sign_in_id for r in out.collect()) == [1, 2]
+    assert out.columns == ["sign_in_id", "person_id", "unit_id", "at", "loaded_at"]
