@@ -7,7 +7,9 @@ from starweave.sinks.warehouse import (
     TableSpec,
     Warehouse,
     WriteStats,
+    ensure_checkpoint_dir,
     merge_upsert,
+    publish,
     run_load,
     shared_dir,
 )
@@ -19,7 +21,9 @@ __all__ = [
     "TableSpec",
     "Warehouse",
     "WriteStats",
+    "ensure_checkpoint_dir",
     "merge_upsert",
+    "publish",
     "run_load",
     "shared_dir",
 ]
