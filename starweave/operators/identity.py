@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.sinks.warehouse import ensure_checkpoint_dir
+from starweave.session import ensure_checkpoint_dir
 
 
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, spread: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.sinks.warehouse import ensure_checkpoint_dir
+from starweave.session import ensure_checkpoint_dir
 
 _PACK = "_latest"
 

@@ -1,9 +1,11 @@
-"""Session settings for running the jobs on a cluster."""
+"""Session settings for running the jobs on a cluster, and the shared folder they write under."""
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
+
 TARGET_SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
 
 
@@ -33,3 +35,23 @@ def cluster_conf(input_bytes: int, checkpoint_dir: str) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
     }
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    Published tables, staging folders and stream checkpoints of the jobs
+    live under it, so every executor can reach them and they survive the
+    loss of any one machine. A session without that setting falls back to
+    a folder inside the catalog's warehouse location.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d:
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starweave"
+    return d.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a reliable checkpoint folder under ``shared_dir`` if it has none yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.quality import GateReport, KeyGateError, gate_report, key_gate
+from starweave.session import ensure_checkpoint_dir, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -56,26 +57,6 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Published tables, staging folders and stream checkpoints of the jobs
-    live under it, so every executor can reach them and they survive the
-    loss of any one machine. A session without that setting falls back to
-    a folder inside the catalog's warehouse location.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starweave"
-    return d.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the context a reliable checkpoint folder under ``shared_dir`` if it has none yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
