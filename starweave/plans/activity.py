@@ -162,6 +162,7 @@ def apply_signin_day(wh: Warehouse, sign_in: DataFrame, process_date: str) -> Da
 
 
 def fact_login_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish daily sign-in counts per current site and contact."""
     src = Sources(spark, source_root)
     wh = Warehouse.fresh(spark, "fact_login_daily")
     return publish(wh, spec("fact_login_daily"), lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master))
@@ -177,11 +178,13 @@ def publish_activity_daily(wh: Warehouse, usage_event: DataFrame) -> LoadResult:
 
 
 def fact_activity_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish daily app-login and vitals counts per site, counting NULL-site events aside."""
     wh = Warehouse.fresh(spark, "fact_activity_daily")
     publish_activity_daily(wh, Sources(spark, source_root).usage_event)
     return wh.read("fact_activity_daily")
 
 
 def signin_running_totals_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Fold the configured process day into per-person sign-in totals, at most once."""
     wh = Warehouse.fresh(spark, "signin_profile")
     return apply_signin_day(wh, Sources(spark, source_root).sign_in, PROFILE_PROCESS_DATE)

@@ -263,33 +263,40 @@ def _contact_dims(spark: SparkSession, source_root: str) -> tuple[DataFrame, Dat
 
 
 def contact_redirect_resolution_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every system A contact with the key its duplicate pointer reaches in at most two hops."""
     return resolve_contact_redirects(Sources(spark, source_root).person_contact)
 
 
 def golden_contact_conflicts_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stitched contact ids with more than one distinct golden row, which reject the golden load."""
     a, b = _contact_dims(spark, source_root)
     return golden_contact_conflicts(golden_contact_rows(a, b))
 
 
 def contacts_without_golden_row_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Current system A contacts whose stitched id has no golden row."""
     a, b = _contact_dims(spark, source_root)
     return contacts_without_golden_row(a, golden_contact_rows(a, b))
 
 
 def contact_stitch_coverage_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """System B contacts counted by how their stitched id was decided."""
     _, b = _contact_dims(spark, source_root)
     return contact_stitch_coverage(b)
 
 
 def contact_email_directory_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """One row per system A contact and distinct cleaned e-mail address."""
     return contact_email_directory(Sources(spark, source_root).person_contact)
 
 
 def redirect_chain_full_resolution_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every contact's pointer chain followed to its end, with cycles detected."""
     return redirect_chain_resolution(Sources(spark, source_root).person_contact)
 
 
 def identity_components_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Connected identity clusters over both systems' contacts and the master records."""
     src = Sources(spark, source_root)
     return identity_components(src.person_contact, src.member_contact, src.master_person)
 

@@ -200,34 +200,42 @@ def upsert_batches(
 
 
 def sales_line_latest_version_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every sales row at its line's latest load time; ties all stay."""
     return sales_line_latest_version(Sources(spark, source_root).sales_line)
 
 
 def sales_line_snapshot_as_of_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """The sales feed as it stood at the configured past load time."""
     return sales_line_snapshot_as_of(Sources(spark, source_root).sales_line)
 
 
 def table_diff_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rows that differ between two past snapshots of the sales feed."""
     return sales_feed_diff(Sources(spark, source_root).sales_line)
 
 
 def purchase_version_changes_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Re-sent purchase lines whose status or amount changed from the version before."""
     return purchase_version_changes(Sources(spark, source_root).purchase_line)
 
 
 def sales_line_resend_changes_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Re-sent sales lines whose status, quantity or amount changed from the version before."""
     return sales_line_resend_changes(Sources(spark, source_root).sales_line)
 
 
 def duplicate_keys_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Purchase-line keys that occur on more than one raw row, with their row counts."""
     return duplicate_keys(Sources(spark, source_root).purchase_line, list(PURCHASE_KEY))
 
 
 def null_keys_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Member contacts with a NULL in any of the reference columns."""
     return null_keys(Sources(spark, source_root).member_contact, MEMBER_REFERENCE_COLUMNS)
 
 
 def offending_rows_preview_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """At most 100 raw sales rows whose line id repeats, in key order."""
     sl = Sources(spark, source_root).sales_line.select(*PREVIEW_COLUMNS)
     return bounded_preview(rows_with_repeated_key(sl, list(SALES_KEY)), PREVIEW_ROWS, ["line_id", "loaded_at"])
 

@@ -136,6 +136,7 @@ def publish_locations(wh: Warehouse, src: Sources, as_of: str = AS_OF, raise_err
 
 
 def dim_location_a_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish system A's current sites with decoded status, placeholders and plausible dates."""
     wh = Warehouse.fresh(spark, "dim_location_a")
     return publish(wh, spec("dim_location_a"), lambda: build_dim_location_a(Sources(spark, source_root).site_master))
 
@@ -164,9 +165,11 @@ def upsert_dim_location_a(wh: Warehouse, site_master: DataFrame, as_of: str = AS
 
 
 def location_stitch_coverage_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """System B facilities counted by the state of their cross-reference to system A."""
     src = Sources(spark, source_root)
     return location_stitch_coverage(src.facility, build_dim_location_a(src.site_master))
 
 
 def site_quality_report_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Counts of the site-master problems that the site dimension repairs or drops."""
     return site_quality_report(Sources(spark, source_root).site_master)

@@ -337,31 +337,38 @@ def _publish_one(spark: SparkSession, name: str, build) -> DataFrame:
 
 
 def dim_channel_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the order-channel dimension taken from the sales lines."""
     return _publish_one(spark, "dim_channel", lambda: build_dim_channel(Sources(spark, source_root).sales_line))
 
 
 def dim_business_line_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the business-line dimension taken from the sales lines."""
     return _publish_one(spark, "dim_business_line", lambda: build_dim_business_line(Sources(spark, source_root).sales_line))
 
 
 def dim_product_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the product dimension with normalized codes."""
     return _publish_one(spark, "dim_product", lambda: build_dim_product(Sources(spark, source_root).product_catalog))
 
 
 def fact_sales_line_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the live sales lines with fallback measures and the contract flag."""
     return _publish_one(spark, "fact_sales_line", lambda: fact_sales_line_from(Sources(spark, source_root)))
 
 
 def fact_purchase_line_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the purchase-order lines of the retention window with a cancelled flag."""
     return _publish_one(spark, "fact_purchase_line", lambda: fact_purchase_line_from(Sources(spark, source_root)))
 
 
 def sales_line_contract_matches_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every contract path valid at each current sales line's order time."""
     src = Sources(spark, source_root)
     return sales_line_contract_matches(src.sales_line, src.product_catalog, src.contract_category, src.category_product)
 
 
 def contract_prices_as_of_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """The contract price paths in force at the configured point in time."""
     src = Sources(spark, source_root)
     return contract_prices_as_of(src.contract_category, src.category_product)
 

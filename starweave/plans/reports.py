@@ -242,62 +242,75 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def location_sales_monthly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Sales lines, amounts and contracted lines per site and month."""
     return location_sales_monthly(_facts(spark, source_root))
 
 
 def contracted_share_monthly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Share of the sales amount on contract per business line and month."""
     return contracted_share_monthly(_facts(spark, source_root))
 
 
 def contract_coverage_by_contract_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Lines, contracted lines and contracted amounts per customer contract."""
     return contract_coverage_by_contract(_facts(spark, source_root))
 
 
 def channel_gap_report_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Fact channels that have no channel-dimension row."""
     src = Sources(spark, source_root)
     return channel_gap_report(fact_sales_line_from(src), build_dim_channel(src.sales_line))
 
 
 def top_products_by_location_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """The five products with the highest amount at each site."""
     return top_products_by_location(_facts(spark, source_root))
 
 
 def business_day_sales_monthly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Monthly sales against business days, for planning."""
     calendar = build_dim_calendar(spark, PLAN_FIRST_YEAR, PLAN_LAST_YEAR)
     return business_day_sales_monthly(_facts(spark, source_root), calendar)
 
 
 def late_arrival_report_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rows loaded per day and how many arrived more than two days after the order."""
     return late_arrival_report(Sources(spark, source_root).sales_line)
 
 
 def approx_amount_quantiles_by_business_line_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile line amounts per business line."""
     return approx_amount_quantiles_by_business_line(_facts(spark, source_root))
 
 
 def supplier_purchase_monthly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Purchase lines and live spend per supplier group and month."""
     return supplier_purchase_monthly(fact_purchase_line_from(Sources(spark, source_root)))
 
 
 def stitched_location_purchases_yearly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Live purchase spend per stitched location and year."""
     src = Sources(spark, source_root)
     dim_b = build_dim_location_b(src.facility, build_dim_location_a(src.site_master))
     return stitched_location_purchases_yearly(fact_purchase_line_from(src), dim_b)
 
 
 def stitched_contact_purchases_yearly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Live purchase spend per stitched contact and year."""
     src = Sources(spark, source_root)
     dim_b = build_dim_contact_b(src.member_contact, src.master_person, build_dim_contact_a(src.person_contact))
     return stitched_contact_purchases_yearly(fact_purchase_line_from(src), dim_b)
 
 
 def contact_login_monthly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Sign-ins rolled up to stitched contacts per month."""
     src = Sources(spark, source_root)
     facts = build_fact_login_daily(src.sign_in, src.person_contact, src.site_master)
     return contact_login_monthly(facts, build_dim_contact_a(src.person_contact))
 
 
 def location_engagement_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Sign-ins and app activity per site and day in one table."""
     src = Sources(spark, source_root)
     return location_engagement_daily(
         build_fact_login_daily(src.sign_in, src.person_contact, src.site_master), build_fact_activity_daily(src.usage_event)
@@ -305,9 +318,11 @@ def location_engagement_daily_job(spark: SparkSession, source_root: str) -> Data
 
 
 def approx_distinct_signin_persons_monthly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Estimated distinct people signing in per site and month."""
     src = Sources(spark, source_root)
     return approx_distinct_signin_persons_monthly(src.sign_in, src.site_master)
 
 
 def approx_heavy_sites_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Sites that carry at least one percent of all usage events."""
     return approx_heavy_sites(Sources(spark, source_root).usage_event)

@@ -102,6 +102,7 @@ def outcome_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
 
 
 def nightly_star_build_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the whole star schema in dependency order and report each table's outcome."""
     wh = Warehouse.fresh(spark, "star")
     return outcome_frame(spark, build_star(spark, Sources(spark, source_root), wh))
 

@@ -212,18 +212,22 @@ def _wh(spark: SparkSession, label: str) -> Warehouse:
 
 
 def sales_line_stream_upsert_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep a line-keyed copy of the sales feed current from a file stream."""
     return sales_line_stream_upsert(_wh(spark, "sales_stream"), table_stream(spark, source_root, "sales_line"))
 
 
 def purchase_line_stream_latest_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep the latest version of each purchase line from a file stream."""
     return purchase_line_stream_latest(_wh(spark, "purchase_stream"), table_stream(spark, source_root, "purchase_line"))
 
 
 def signin_stream_dedupe_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Pass each sign-in once from a file stream into an append-only table."""
     return signin_stream_dedupe(_wh(spark, "signin_dedupe"), table_stream(spark, source_root, "sign_in"))
 
 
 def signin_stream_daily_counts_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep daily sign-in counts per current site and contact current from a stream."""
     root = source_root.rstrip("/")
     return signin_stream_daily_counts(
         _wh(spark, "signin_daily"),
@@ -234,14 +238,17 @@ def signin_stream_daily_counts_job(spark: SparkSession, source_root: str) -> Dat
 
 
 def usage_stream_activity_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep daily login and vitals counts per site current from the usage stream."""
     return usage_stream_activity_daily(_wh(spark, "usage_daily"), table_stream(spark, source_root, "usage_event"))
 
 
 def signin_stream_running_totals_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep per-person sign-in totals as keyed streaming state."""
     return signin_stream_running_totals(_wh(spark, "signin_totals"), table_stream(spark, source_root, "sign_in"))
 
 
 def signin_stream_windowed_watermark_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Final hourly sign-in counts per site, emitted once the watermark passes."""
     root = source_root.rstrip("/")
     return signin_stream_windowed_watermark(
         _wh(spark, "signin_hourly"), table_stream(spark, source_root, "sign_in"), spark.read.parquet(f"{root}/site_master.parquet")
