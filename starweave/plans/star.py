@@ -11,6 +11,7 @@ from scratch by full refresh, so a rerun after a stop gives the same tables.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,20 +78,45 @@ def _builders(spark: SparkSession, src: Sources, wh: Warehouse) -> dict:
     }
 
 
-def build_star(spark: SparkSession, src: Sources, wh: Warehouse, context: AuditContext | None = None) -> list[LoadResult]:
-    """Run the fourteen full-refresh loads into ``wh`` and return their outcomes in load order."""
+def build_waves(order: tuple[str, ...] = BUILD_ORDER) -> list[list[str]]:
+    """Group the loads into waves: each load comes after every load it reads."""
+    waves: list[list[str]] = []
+    placed: dict[str, int] = {}
+    for name in order:
+        level = 1 + max((placed[d] for d in DEPENDS_ON.get(name, ())), default=-1)
+        placed[name] = level
+        while len(waves) <= level:
+            waves.append([])
+        waves[level].append(name)
+    return waves
+
+
+def build_star(
+    spark: SparkSession, src: Sources, wh: Warehouse, context: AuditContext | None = None, parallel_loads: int = 4
+) -> list[LoadResult]:
+    """Run the fourteen full-refresh loads into ``wh`` and return their outcomes in load order.
+
+    Loads of one wave do not read each other, so up to ``parallel_loads`` of
+    them run as concurrent Spark jobs; on a cluster the small dimensions
+    then load while a large fact is still running. A load whose input
+    failed is reported as failed without running.
+    """
     ctx = context or AuditContext(sub_module="nightly", app_id=f"{spark.sparkContext.applicationId}:{uuid.uuid4().hex[:8]}")
     builders = _builders(spark, src, wh)
     results: dict[str, LoadResult] = {}
-    with wh.batched_audit():
-        for name in BUILD_ORDER:
-            missing = [d for d in DEPENDS_ON.get(name, ()) if results[d].status != "Success"]
-            if missing:
-                err = RuntimeError(f"{name} not loaded: input(s) {', '.join(missing)} failed")
-                wh.append_audit([(ctx.app_id, ctx.module, ctx.sub_module, name, "Failure", 0, 0.0, None, type(err).__name__, str(err), None)])
-                results[name] = LoadResult(name, "Failure", 0, 0.0, None, err)
-                continue
-            results[name] = run_load(wh, spec(name), builders[name], context=ctx, raise_errors=False)
+
+    def load(name: str) -> LoadResult:
+        missing = [d for d in DEPENDS_ON.get(name, ()) if results[d].status != "Success"]
+        if missing:
+            err = RuntimeError(f"{name} not loaded: input(s) {', '.join(missing)} failed")
+            wh.append_audit([(ctx.app_id, ctx.module, ctx.sub_module, name, "Failure", 0, 0.0, None, type(err).__name__, str(err), None)])
+            return LoadResult(name, "Failure", 0, 0.0, None, err)
+        return run_load(wh, spec(name), builders[name], context=ctx, raise_errors=False)
+
+    with wh.batched_audit(), ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        for wave in build_waves():
+            for name, result in zip(wave, pool.map(load, wave)):
+                results[name] = result
     return [results[n] for n in BUILD_ORDER]
 
 

@@ -21,6 +21,7 @@ assumed.
 from __future__ import annotations
 
 import logging
+import threading
 import time
 import traceback
 import uuid
@@ -124,6 +125,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._held_audit: list[tuple] | None = None
+        self._audit_lock = threading.Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}'")
 
     @classmethod
@@ -320,7 +322,8 @@ class Warehouse:
     def append_audit(self, rows: Sequence[tuple]) -> None:
         """Append run-log rows; never overwrites earlier rows and never raises."""
         if self._held_audit is not None:
-            self._held_audit.extend(rows)
+            with self._audit_lock:
+                self._held_audit.extend(rows)
             return
         try:
             path = f"{self.root}/{AUDIT_TABLE}"
