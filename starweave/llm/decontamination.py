@@ -152,6 +152,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     )
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """Drop the documents that hold a question of ``benchmark``."""
+    leaks = benchmark_leaks(docs, benchmark, least_share).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+
+
 def benchmark_leaks_job(spark: SparkSession, source_root: str) -> DataFrame:
     """List the documents that would leak benchmark questions into training, with the question and how much of it."""
     benchmark = spark.read.parquet(f"{source_root.rstrip('/')}/benchmark.parquet")

@@ -134,3 +134,27 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
         filled += s
     if at < batch.num_rows:
         yield batch.slice(at)
+
+
+def _sliding(values: np.ndarray, width: int, best) -> np.ndarray:
+    """``best`` (a ufunc such as ``np.minimum``) of every ``width`` consecutive values, in log2(width) steps."""
+    out, covered = values, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        out = best(out[:-step], out[step:])
+        covered += step
+    return out
+
+
+def minimisers(grams: np.ndarray, width: int) -> np.ndarray:
+    """Places of the values that are the smallest of some ``width`` consecutive ones (or of all, if there are fewer).
+
+    Equal stretches of text choose equal places, and two chosen places in a
+    row are at most ``width`` apart.
+    """
+    if not len(grams):
+        return np.zeros(0, np.int64)
+    width = min(width, len(grams))
+    lowest = _sliding(grams, width, np.minimum)
+    pad = np.zeros(width - 1, np.uint64)
+    return np.flatnonzero(_sliding(np.concatenate([pad, lowest, pad]), width, np.maximum) == grams)
