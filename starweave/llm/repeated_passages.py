@@ -130,7 +130,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
     sampled = saved(_sampled(texts.select("doc", "text"), min_words), "sampled-suffixes")
-    shared = sampled.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high").select("gram")
+    # Written first, so that the join below can split a run of words that many documents share.
+    shared = saved(sampled.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high").select("gram"), "shared-grams")
     places = sampled.join(shared, "gram").groupBy("doc").agg(F.collect_set("at").alias("places"))
     suffixes = saved(_with_context(texts.select("doc", "text").join(places, "doc"), min_words), "suffixes")
     order = ["after", "doc", "at"]
