@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +93,6 @@ def build_fact_activity_daily(usage_event: DataFrame, held_back: Observation | N
     return activity_daily_from(events.filter(F.col("location").isNotNull()))
 
 
-def usage_held_back(usage_event: DataFrame) -> DataFrame:
-    """Number of distinct usage events held back because their site is NULL."""
-    return usage_event.filter(F.col("location").isNull()).agg(F.countDistinct("usage_id").alias("held_back"))
-
-
 # ---- running totals -------------------------------------------------------------
 
 
@@ -112,22 +107,25 @@ def signin_profile_history(sign_ins: DataFrame, before: str) -> DataFrame:
 
 
 def fold_signin_batch(state: DataFrame, batch: DataFrame, process_date: str) -> DataFrame:
-    """Fold one day's sign-ins into per-person running totals.
+    """Fold the sign-ins of one or more days into per-person running totals.
 
     ``state`` has (person_id, total, created_date, last_active); ``batch`` has
-    one row per sign-in with ``person_id``. New total = old total + batch
-    sign-ins; a new person is created on the process date; last_active moves
-    to the process date only for persons in the batch. One full outer join
-    on person id after counting the batch per person.
+    one row per sign-in with ``person_id`` and, where it holds several days,
+    ``day`` (else all are of ``process_date``). New total = old total + batch
+    sign-ins; a new person is created on their first day in the batch;
+    last_active moves to the last day, only for persons in the batch. One full
+    outer join on person id after counting the batch per person.
     """
-    d = date_literal(process_date)
-    counts = batch.filter(F.col("person_id").isNotNull()).groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
+    day = F.col("day") if "day" in batch.columns else date_literal(process_date)
+    counts = batch.filter(F.col("person_id").isNotNull()).groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(day).alias("_first"), F.max(day).alias("_last")
+    )
     j = state.join(counts, "person_id", "full")
     return j.select(
         "person_id",
         (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("total"),
-        F.coalesce("created_date", d).alias("created_date"),
-        F.when(F.col("_n").isNotNull(), d).otherwise(F.col("last_active")).alias("last_active"),
+        F.coalesce("created_date", "_first").alias("created_date"),
+        F.coalesce("_last", "last_active").alias("last_active"),
     )
 
 
@@ -135,24 +133,29 @@ PROFILE_TABLE = "signin_profile"
 
 
 def apply_signin_day(wh: Warehouse, sign_in: DataFrame, process_date: str) -> DataFrame:
-    """Apply one process date to the published profile state, at most once.
+    """Bring the published profile state up to the end of a process date, each day at most once.
 
     The state table carries the last processed date in ``processed_through``;
-    a rerun for a date already applied returns the state unchanged. The new
+    a rerun for a date already applied returns the state unchanged, and days
+    that were skipped since are folded in along with the date. The new
     state is written as a new version and published in one step, so a stop
     mid-way leaves the previous state and date in place. A missing state
     starts from the sign-in history before the date.
     """
-    unique = unique_sign_ins(sign_in)
+    # Copies of a sign-in are equal, so days are picked before repeats are removed.
+    before_end = F.col("at") < F.date_add(date_literal(process_date), 1).cast("timestamp_ntz")
     if wh.exists(PROFILE_TABLE):
         current = wh.read(PROFILE_TABLE)
         done = current.agg(F.max("processed_through")).first()[0]
         if done is not None and done >= date.fromisoformat(process_date):
             return current.drop("processed_through")
         state = current.drop("processed_through")
+        since = done + timedelta(days=1) if done is not None else date.fromisoformat(process_date)
     else:
-        state = signin_profile_history(unique, process_date)
-    batch = unique.filter(F.to_date("at") == date_literal(process_date))
+        state = signin_profile_history(unique_sign_ins(sign_in.filter(before_end)), process_date)
+        since = date.fromisoformat(process_date)
+    days = sign_in.filter(before_end & (F.col("at") >= F.lit(since).cast("timestamp_ntz")))
+    batch = unique_sign_ins(days).withColumn("day", F.to_date("at"))
     new_state = fold_signin_batch(state, batch, process_date).withColumn("processed_through", date_literal(process_date))
     wh.write_version(PROFILE_TABLE, new_state, keys=("person_id",))
     return wh.read(PROFILE_TABLE).drop("processed_through")
@@ -168,10 +171,12 @@ def fact_login_daily_job(spark: SparkSession, source_root: str) -> DataFrame:
     return publish(wh, spec("fact_login_daily"), lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master))
 
 
-def publish_activity_daily(wh: Warehouse, usage_event: DataFrame) -> LoadResult:
+def publish_activity_daily(wh: Warehouse, usage_event: DataFrame, **options) -> LoadResult:
     """Load the usage fact and record how many events were held back for a NULL site."""
     obs = Observation(f"usage_held_back_{uuid.uuid4().hex[:8]}")
-    result = run_load(wh, spec("fact_activity_daily"), lambda: build_fact_activity_daily(usage_event, obs))
+    result = run_load(wh, spec("fact_activity_daily"), lambda: build_fact_activity_daily(usage_event, obs), **options)
+    if result.stats is None:
+        return result
     result.stats.held_back = int(obs.get.get("held_back") or 0)
     log.info("fact_activity_daily: %d usage events held back for a NULL site", result.stats.held_back)
     return result

@@ -66,7 +66,7 @@ def build_dim_calendar(
     )
     if budget_exceptions is not None:
         ex = budget_exceptions.select(F.col("day").alias("_ex")).distinct()
-        cal = cal.join(F.broadcast(ex), cal["day"] == ex["_ex"], "left").withColumn(
+        cal = cal.join(ex, cal["day"] == ex["_ex"], "left").withColumn(
             "is_budget_exception", F.when(F.col("_ex").isNotNull(), F.lit("Y")).otherwise(F.lit("N"))
         ).drop("_ex")
     else:

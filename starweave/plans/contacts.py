@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions import non_blank_key, norm_key, prefixed_id
+from starweave.functions import blank_to_null, non_blank_key, norm_key, prefixed_id
 from starweave.operators.identity import connected_components, follow_pointers, left_lookup, walk_pointer_chains
 from starweave.plans.catalog import conform, spec
 from starweave.sinks.warehouse import Warehouse, publish, run_load
@@ -98,7 +98,7 @@ def build_dim_contact_b(member_contact: DataFrame, master_person: DataFrame, dim
         F.coalesce(prefixed_id("M", "master_id"), prefixed_id("C", "contact_no")).alias("group_id"),
     )
     adopted = dim_contact_a.select(F.col("contact_key").alias("_akey"), F.col("stitched_id").alias("_aid"))
-    out = left_lookup(m, adopted, F.col("xref"), "_akey", F.concat(F.lit("\u0000"), F.col("contact_no").cast("string")))
+    out = left_lookup(m, adopted, blank_to_null("xref"), "_akey", F.concat(F.lit("\u0000"), F.col("contact_no").cast("string")))
     out = out.withColumn("stitched_id", F.coalesce("_aid", "group_id"))
     return conform(out, "dim_contact_b")
 
@@ -201,7 +201,7 @@ def identity_components(person_contact: DataFrame, member_contact: DataFrame, ma
     m_edges = member_contact.filter(F.col("master_id").isNotNull()).select(
         prefixed_id("C", "contact_no").alias("src"), prefixed_id("M", "master_id").alias("dst")
     )
-    x = member_contact.select("contact_no", norm_key("xref").alias("x"))
+    x = member_contact.select("contact_no", non_blank_key("xref").alias("x"))
     x_edges = x.join(a_keys, x["x"] == a_keys["_t"], "left_semi").select(
         prefixed_id("C", "contact_no").alias("src"), prefixed_id("D", "x").alias("dst")
     )

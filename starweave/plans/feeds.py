@@ -40,7 +40,7 @@ PREVIEW_COLUMNS = ["line_id", "loaded_at", "ordered_at", "status", "location", "
 MEMBER_REFERENCE_COLUMNS = ["xref", "email", "master_id"]
 
 # Line-keyed copies of the feeds are upserted again and again, so they are stored bucketed on their key:
-# each upsert then shuffles only the incoming rows. Keep the count at or above spark.sql.shuffle.partitions.
+# each upsert then shuffles only the incoming rows. This is the least number of buckets; see TableSpec.
 FEED_BUCKETS = 32
 SALES_FEED = TableSpec("sales_line_current", SALES_KEY, buckets=FEED_BUCKETS)
 PURCHASE_FEED = TableSpec("purchase_line_current", PURCHASE_KEY, buckets=FEED_BUCKETS)
@@ -59,8 +59,9 @@ def sales_line_snapshot_as_of(sales_line: DataFrame, at: str = SNAPSHOT_AT) -> D
 
 def sales_feed_diff(sales_line: DataFrame, left_at: str = DIFF_LEFT_AT, right_at: str = DIFF_RIGHT_AT) -> DataFrame:
     """Rows that differ between two snapshots of the feed, compared on ``DIFF_COLUMNS`` only."""
-    left = sales_line_snapshot_as_of(sales_line, left_at).select(*DIFF_COLUMNS)
-    right = sales_line_snapshot_as_of(sales_line, right_at).select(*DIFF_COLUMNS)
+    compared = sales_line.select(*DIFF_COLUMNS, "loaded_at")
+    left = sales_line_snapshot_as_of(compared, left_at).select(*DIFF_COLUMNS)
+    right = sales_line_snapshot_as_of(compared, right_at).select(*DIFF_COLUMNS)
     return table_diff(left, right)
 
 
@@ -95,9 +96,6 @@ def purchase_current_from(purchase_line: DataFrame, at: str = PURCHASE_SPLIT_AT)
 
 # ---- batched upserts --------------------------------------------------------------
 
-_PROGRESS_SUFFIX = "__applied"
-
-
 def batch_metrics(pending: DataFrame, keys: list[str], existing_keys: DataFrame | None, base_total: int) -> DataFrame:
     """Per batch: collapsed rows, keys inserted, keys updated and table size afterwards.
 
@@ -140,21 +138,25 @@ def upsert_batches(
     table is rewritten once instead of once per day. Each batch is still
     checked on its own: within a batch repeats collapse to one row per key,
     and a batch with a NULL key stops the run there, after the batches
-    before it. One audit row is appended per batch, and the applied dates
-    are recorded so that a rerun resumes at the first batch not yet applied.
+    before it. One audit row is appended per batch, with the time of the
+    merge that applied it.
+
+    The table itself tells what is still to be applied: the rows whose key it
+    lacks or holds with an earlier ``order_col``. So a rerun resumes where a
+    stopped one ended, and a row that arrives late for a day already applied
+    is applied too.
 
     Returns the per-batch metrics of the batches applied in this call.
     """
     keys = list(spec.keys)
     spark = wh.spark
-    progress = spec.name + _PROGRESS_SUFFIX
-    trigger = datetime.now(timezone.utc).replace(tzinfo=None)
-    t0 = time.monotonic()
-    done = wh.read(progress).agg(F.max("load_date")).first()[0] if wh.exists(progress) else None
-
+    trigger = datetime.now(timezone.utc)
+    existed = wh.exists(spec.name)
     batched = feed.withColumn("_batch", F.to_date(order_col))
-    if done is not None:
-        batched = batched.filter(F.col("_batch") > F.lit(done))
+    if existed:
+        stored = wh.read(spec.name).select(*keys, F.col(order_col).alias("_stored"))
+        newer = F.col("_stored").isNull() | (F.col(order_col) > F.col("_stored"))
+        batched = batched.join(stored, keys, "left").filter(newer).select(*batched.columns)
     # Gate every pending batch in one pass; duplicates cannot survive collapsing, NULL keys can.
     null_cond = F.col(keys[0]).isNull()
     for k in keys[1:]:
@@ -163,28 +165,27 @@ def upsert_batches(
     stop_at, stop_rows = failing[0], failing[1]
     applicable = batched.filter(F.col("_batch") < F.lit(stop_at)) if stop_at is not None else batched
 
-    existed = wh.exists(spec.name)
     base_total = wh.read(spec.name).count() if existed else 0
     ensure_checkpoint_dir(spark)
     metrics = batch_metrics(applicable, keys, wh.read(spec.name) if existed else None, base_total).checkpoint()
     rows = metrics.orderBy("load_date").collect()
+    app_id = context.app_id or spark.sparkContext.applicationId
+    t0 = time.monotonic()
+
+    def logged(row, status: str, error: Exception | None = None) -> tuple:
+        written, name = (int(row["batch_rows"]), None) if error is None else (0, type(error).__name__)
+        return (app_id, context.module, f"{context.sub_module}:{row['load_date']}", spec.name, status, written,
+                float(time.monotonic() - t0), trigger, name, error and str(error), None)
+
+    audit = []
     if rows:
         collapsed = latest_version(applicable.drop("_batch"), keys, order_col)
-        wh.upsert(spec, collapsed, newer_than=order_col)
-        wh.spark.createDataFrame([(r["load_date"],) for r in rows], "load_date DATE").coalesce(1).write.mode("append").parquet(
-            f"{wh.root}/{progress}"
-        )
-        if not wh.exists(progress):
-            spark.catalog.createTable(f"{wh.namespace}.{progress}", path=f"{wh.root}/{progress}", source="parquet")
-        else:
-            spark.catalog.refreshTable(f"{wh.namespace}.{progress}")
-    elapsed = time.monotonic() - t0
-    app_id = context.app_id or spark.sparkContext.applicationId
-    audit = [
-        (app_id, context.module, f"{context.sub_module}:{r['load_date']}", spec.name, "Success", int(r["batch_rows"]),
-         float(elapsed / max(len(rows), 1)), trigger, None, None, None)
-        for r in rows
-    ]
+        try:
+            wh.upsert(spec, collapsed, newer_than=order_col)
+        except Exception as exc:
+            wh.append_audit([logged(r, "Failure", exc) for r in rows])
+            raise
+        audit = [logged(r, "Success") for r in rows]
     if stop_at is not None:
         err = KeyGateError(f"{spec.name} batch {stop_at}", GateReport(tuple(keys), 0, int(stop_rows)))
         audit.append((app_id, context.module, f"{context.sub_module}:{stop_at}", spec.name, "Failure", 0, 0.0, trigger,

@@ -26,7 +26,7 @@ LATE_AFTER_SECONDS = 2 * 24 * 3600
 HEAVY_SITE_SHARE = 0.01
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000  # rank error at most 1/accuracy of the group size
-DISTINCT_SKETCH_LG_ENTRIES = 12  # theta sketch: exact up to 4096 distinct values, about 1.6% error beyond
+DISTINCT_SKETCH_LG_ENTRIES = 14  # theta sketch: exact up to 16,384 distinct values, about 0.8% error beyond
 
 
 def _money_sum(c: F.Column) -> F.Column:
@@ -97,12 +97,11 @@ def top_products_by_location(facts: DataFrame, n: int = TOP_PRODUCTS) -> DataFra
 def business_day_sales_monthly(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Monthly sales against the number of business days in the month.
 
-    Facts are summed per order date first; the calendar (bounded by its
-    years) is broadcast into that join.
+    Facts are summed per order date first, so the join has a row per day on either side.
     """
     daily = facts.filter(F.col("amount").isNotNull()).groupBy(F.col("order_date").alias("day")).agg(F.sum("amount").alias("_amt"))
     cal = calendar.select("day", "month_start", "is_business_day")
-    j = F.broadcast(cal).join(daily, "day", "left")
+    j = cal.join(daily, "day", "left")
     biz = F.col("is_business_day") == F.lit("Y")
     g = j.groupBy(F.col("month_start").alias("month")).agg(
         F.count_if(biz).cast("int").alias("business_days"),

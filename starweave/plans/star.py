@@ -16,8 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.plans.activity import build_fact_activity_daily, build_fact_login_daily
-from starweave.plans.calendar import build_dim_calendar
+from starweave.plans.activity import build_fact_login_daily, publish_activity_daily
+from starweave.plans.calendar import build_dim_calendar, calendar_years_of
 from starweave.plans.catalog import PUBLISHED, column_comments, declare_tables, spec
 from starweave.plans.contacts import build_dim_contact_a, build_dim_contact_b, golden_contact_rows
 from starweave.plans.locations import build_dim_location, build_dim_location_a, build_dim_location_b
@@ -31,9 +31,6 @@ from starweave.plans.orders import (
 from starweave.sinks.warehouse import AUDIT_TABLE, AuditContext, LoadResult, Warehouse, run_load
 from starweave.sources.tables import Sources
 
-CALENDAR_FIRST_YEAR = 2018
-CALENDAR_LAST_YEAR = 2026
-
 # Load order: independent tables first, each dependent table after its inputs.
 BUILD_ORDER = (
     "dim_channel",
@@ -68,11 +65,10 @@ def _builders(spark: SparkSession, src: Sources, wh: Warehouse) -> dict:
         "fact_login_daily": lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master),
         "dim_location_a": lambda: build_dim_location_a(src.site_master),
         "dim_contact_a": lambda: build_dim_contact_a(src.person_contact),
-        "dim_calendar": lambda: build_dim_calendar(spark, CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR),
+        "dim_calendar": lambda: build_dim_calendar(spark, *calendar_years_of(src.sales_line, "order_date")),
         "dim_contact_b": lambda: build_dim_contact_b(src.member_contact, src.master_person, wh.read("dim_contact_a")),
         "dim_location_b": lambda: build_dim_location_b(src.facility, wh.read("dim_location_a")),
         "fact_purchase_line": lambda: fact_purchase_line_from(src),
-        "fact_activity_daily": lambda: build_fact_activity_daily(src.usage_event),
         "dim_location": lambda: build_dim_location(wh.read("dim_location_a"), wh.read("dim_location_b")),
         "dim_contact": lambda: golden_contact_rows(wh.read("dim_contact_a"), wh.read("dim_contact_b")),
     }
@@ -111,12 +107,14 @@ def build_star(
             err = RuntimeError(f"{name} not loaded: input(s) {', '.join(missing)} failed")
             wh.append_audit([(ctx.app_id, ctx.module, ctx.sub_module, name, "Failure", 0, 0.0, None, type(err).__name__, str(err), None)])
             return LoadResult(name, "Failure", 0, 0.0, None, err)
+        if name == "fact_activity_daily":
+            return publish_activity_daily(wh, src.usage_event, context=ctx, raise_errors=False)
         return run_load(wh, spec(name), builders[name], context=ctx, raise_errors=False)
 
-    with wh.batched_audit(), ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
         for wave in build_waves():
-            for name, result in zip(wave, pool.map(load, wave)):
-                results[name] = result
+            with wh.batched_audit():  # one log write after each wave
+                results.update(zip(wave, pool.map(load, wave)))
     return [results[n] for n in BUILD_ORDER]
 
 
@@ -162,15 +160,15 @@ def declared_tables_job(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def column_documentation_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """Publish the star twice by full refresh and read every column's description from the catalog.
+    """Declare all tables, publish the star by full refresh and read every column's description from the catalog.
 
-    The second refresh shows that descriptions survive an overwrite.
+    Declared tables keep their descriptions through the refresh, also where the key gate rejects a load.
     """
     wh = Warehouse.fresh(spark, "docs")
     src = Sources(spark, source_root)
+    declare_tables(wh)
     build_star(spark, src, wh)
-    build_star(spark, src, wh)
-    frames = [column_comments(wh, n) for n in PUBLISHED if wh.exists(n)]
+    frames = [column_comments(wh, n) for n in PUBLISHED]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -88,8 +88,8 @@ class TableSpec:
     sorted) on its key. An upsert then reads the target without a shuffle,
     shuffles only the incoming rows into the same buckets, and writes each
     merged bucket back from the task that holds it; the key gate also runs
-    without a shuffle. Choose at least ``spark.sql.shuffle.partitions``
-    buckets, or Spark re-shuffles the target to match the larger count.
+    without a shuffle. ``buckets`` is the least number: a table gets as many
+    as the session has shuffle partitions, and more when that number grows.
     """
 
     name: str
@@ -170,15 +170,43 @@ class Warehouse:
                 return int(r["data_type"])
         return None
 
-    def _register(self, name: str, path: str, schema: T.StructType) -> None:
-        """Point the catalog entry at a new version folder.
+    def _buckets_for(self, spec: TableSpec) -> int | None:
+        """Buckets of the next version of a bucketed table: never fewer than shuffle partitions or than it has."""
+        if not spec.buckets:
+            return None
+        have = (self.bucket_count(spec.name) or 0) if self.exists(spec.name) else 0
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(most, max(spec.buckets, have, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
 
-        With an unchanged schema this is one ``SET LOCATION``, so readers
-        always find the table; a changed schema needs the entry recreated.
+    def _repoint(self, name: str, path: str, schema: T.StructType, buckets: int | None) -> bool:
+        """Move an existing catalog entry to a new version folder without ever dropping it.
+
+        New columns and changed descriptions are entered first; old files read
+        as NULL there. False if the entry can't describe the new version.
         """
-        if self.exists(name) and self.bucket_count(name) is None and self.read(name).schema == schema:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+        if not self.exists(name) or self.bucket_count(name) != buckets:
+            return False
+        old, new = {f.name: f for f in self.read(name).schema}, {f.name: f for f in schema}
+        if any(n not in new or new[n].dataType != f.dataType for n, f in old.items()):
+            return False
+
+        def described(f: T.StructField) -> str:
+            text = f.metadata.get("comment")
+            return "" if text is None else " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        table = self.qualified(name)
+        if added := [f"`{f.name}` {f.dataType.simpleString()}{described(f)}" for n, f in new.items() if n not in old]:
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+        for n, f in old.items():
+            if described(new[n]) and described(new[n]) != described(f):
+                self.spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{n}`{described(new[n])}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+        return True
+
+    def _register(self, name: str, path: str, schema: T.StructType) -> None:
+        """Publish a version folder; the entry is recreated only where a column changed its type or is gone."""
+        if self._repoint(name, path, schema, None):
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source="parquet", schema=schema)
@@ -237,8 +265,11 @@ class Warehouse:
             self._discard(path, staging)
             raise KeyGateError(name, report)
         if staging:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+            if self._repoint(name, path, staged.schema, buckets):
+                self.spark.sql(f"DROP TABLE {self.qualified(staging)}")  # only the second entry; the files stay
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+                self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
         else:
             self._register(name, path, observed.schema)
         got = obs.get
@@ -258,7 +289,7 @@ class Warehouse:
                 if f.name not in df.columns:
                     df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
         return self.write_version(
-            spec.name, df, spec.keys if gate_keys is None else gate_keys, spec.comments, buckets=spec.buckets,
+            spec.name, df, spec.keys if gate_keys is None else gate_keys, spec.comments, buckets=self._buckets_for(spec),
             bucket_keys=spec.keys,
         )
 
@@ -271,16 +302,13 @@ class Warehouse:
         upsert inserts everything. See ``merge_upsert`` for column rules.
         """
         keys = spec.keys if gate_keys is None else gate_keys
+        buckets = self._buckets_for(spec)
         if not self.exists(spec.name):
-            stats = self.write_version(spec.name, df, keys, spec.comments, buckets=spec.buckets, bucket_keys=spec.keys)
+            stats = self.write_version(spec.name, df, keys, spec.comments, buckets=buckets, bucket_keys=spec.keys)
             stats.inserted, stats.updated = stats.rows_written, 0
             return stats
         # The merge keeps the target's buckets only when Spark does not re-shuffle it to a larger count.
-        aligned = (
-            bool(spec.buckets)
-            and self.bucket_count(spec.name) == spec.buckets
-            and int(self.spark.conf.get("spark.sql.shuffle.partitions")) <= spec.buckets
-        )
+        aligned = bool(buckets) and self.bucket_count(spec.name) == buckets >= int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
         stats = self.write_version(
             spec.name,
@@ -292,7 +320,7 @@ class Warehouse:
                 "updated": F.count_if(F.col("_in_source") & F.col("_in_target")),
             },
             helper_columns=("_in_target", "_in_source"),
-            buckets=spec.buckets,
+            buckets=buckets,
             aligned=aligned,
             bucket_keys=spec.keys,
         )
@@ -416,7 +444,7 @@ def run_load(
         raise ValueError(f"unknown load mode {mode!r}")
     if gate not in ("staged", "source"):
         raise ValueError(f"unknown gate placement {gate!r}")
-    trigger = datetime.now(timezone.utc).replace(tzinfo=None)
+    trigger = datetime.now(timezone.utc)
     t0 = time.monotonic()
     app_id = context.app_id or wh.spark.sparkContext.applicationId
     try:

@@ -13,6 +13,7 @@ from starweave.plans.activity import apply_signin_day, fold_signin_batch
 from starweave.plans.calendar import build_dim_calendar
 from starweave.plans.feeds import upsert_batches
 from starweave.sinks.warehouse import AUDIT_TABLE, TableSpec, Warehouse, merge_upsert, run_load, shared_dir
+from starweave_testing import source_dir
 
 SPEC = TableSpec("t", ("id",))
 
@@ -97,17 +98,72 @@ def test_upsert_batches_stop_at_null_key_batch(spark):
 
 
 def test_running_totals_fixture_cases(spark):
-    # Made-up persons for the test: returning, two idle and one new user.
+    # Made up for the test: person 31 stays away, 57 signs in three times, 88 is new, one sign-in has no person.
     d = dt.date
     state = spark.createDataFrame(
-        [(1, 10, d(2020, 1, 1), d(2020, 7, 1)), (2, 100, d(2019, 1, 1), d(2020, 6, 1)), (3, 1, d(2020, 2, 2), d(2020, 2, 2))],
+        [(31, 4, d(2023, 11, 5), d(2024, 2, 29)), (57, 26, d(2022, 3, 14), d(2024, 3, 8))],
         "person_id bigint, total bigint, created_date date, last_active date",
     )
-    batch = spark.createDataFrame([(1,), (1,), (4,)], "person_id bigint")
-    got = {r.person_id: tuple(r)[1:] for r in fold_signin_batch(state, batch, "2020-07-21").collect()}
-    assert got[1] == (12, d(2020, 1, 1), d(2020, 7, 21))
-    assert got[2] == (100, d(2019, 1, 1), d(2020, 6, 1))
-    assert got[4] == (1, d(2020, 7, 21), d(2020, 7, 21))
+    batch = spark.createDataFrame([(57,), (88,), (57,), (None,), (57,)], "person_id bigint")
+    got = {r.person_id: tuple(r)[1:] for r in fold_signin_batch(state, batch, "2024-03-11").collect()}
+    assert got == {
+        31: (4, d(2023, 11, 5), d(2024, 2, 29)),
+        57: (29, d(2022, 3, 14), d(2024, 3, 11)),
+        88: (1, d(2024, 3, 11), d(2024, 3, 11)),
+    }
+
+
+def test_running_totals_fold_skipped_days(spark):
+    wh = _wh(spark)
+    days = [(1, 5, dt.datetime(2024, 5, 1, 9)), (2, 5, dt.datetime(2024, 5, 2, 9)), (3, 6, dt.datetime(2024, 5, 3, 9)), (4, 5, dt.datetime(2024, 5, 4, 9))]
+    s = spark.createDataFrame(days, "sign_in_id bigint, person_id bigint, at timestamp_ntz")
+    apply_signin_day(wh, s, "2024-05-01")
+    got = {r.person_id: tuple(r)[1:] for r in apply_signin_day(wh, s, "2024-05-04").collect()}
+    assert got == {5: (3, dt.date(2024, 5, 1), dt.date(2024, 5, 4)), 6: (1, dt.date(2024, 5, 3), dt.date(2024, 5, 3))}
+
+
+def test_upsert_batches_apply_rows_that_arrive_later_on_an_applied_day(spark):
+    wh, table = _wh(spark), TableSpec("feed", ("id",), buckets=4)
+    rows = [(1, dt.datetime(2024, 1, 1, 8), "a"), (2, dt.datetime(2024, 1, 2, 8), "b")]
+    schema = "id int, loaded_at timestamp_ntz, v string"
+    upsert_batches(wh, table, spark.createDataFrame(rows, schema), "loaded_at")
+    rows += [(3, dt.datetime(2024, 1, 1, 9), "late"), (1, dt.datetime(2024, 1, 1, 10), "newer")]
+    metrics = upsert_batches(wh, table, spark.createDataFrame(rows, schema), "loaded_at").collect()
+    assert [(r.batch_rows, r.inserted, r.updated, r.total_after) for r in metrics] == [(2, 1, 1, 3)]
+    assert sorted((r.id, r.v) for r in wh.read("feed").collect()) == [(1, "newer"), (2, "b"), (3, "late")]
+    assert upsert_batches(wh, table, spark.createDataFrame(rows, schema), "loaded_at").count() == 0
+
+
+def test_a_bucketed_table_is_never_dropped_while_it_is_switched(spark, monkeypatch):
+    wh, table = _wh(spark), TableSpec("t", ("id",), buckets=4)
+    wh.upsert(table, spark.createDataFrame([(1, "a")], "id int, v string"))
+    said, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: (said.append(text), sql(self, text, *a, **k))[1])
+    wh.upsert(table, spark.createDataFrame([(2, "b", 5)], "id int, v string, extra int"))
+    assert not [x for x in said if x.startswith("DROP") and x.endswith(f"{wh.qualified('t')}")]
+    assert sorted(tuple(r) for r in wh.read("t").select("id", "v", "extra").collect()) == [(1, "a", None), (2, "b", 5)]
+    assert wh.bucket_count("t") >= 4
+
+
+def test_buckets_follow_the_shuffle_partitions(spark):
+    wh, table = _wh(spark), TableSpec("t", ("id",), buckets=4)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("5", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            wh.upsert(table, spark.range(100).selectExpr("int(id) id", "'v' v"))
+            assert wh.bucket_count("t") == int(partitions)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert wh.read("t").count() == 100
+
+
+def test_column_documentation_covers_every_table(spark):
+    from starweave.plans.catalog import PUBLISHED
+    from starweave.plans.star import column_documentation_job
+
+    rows = column_documentation_job(spark, source_dir("sf0.001")).collect()
+    assert {r[0] for r in rows} == set(PUBLISHED) and all(r[-1] for r in rows)
 
 
 def test_running_totals_apply_a_day_once(spark):
@@ -158,7 +214,7 @@ def test_source_gate_writes_nothing(spark):
 
 def test_calendar_job_spans_whole_years_of_orders(spark):
     from starweave.plans.calendar import dim_calendar_job
-    from starweave_testing import duck, source_dir
+    from starweave_testing import duck
 
     lo, hi = duck("sf0.01").sql("SELECT min(year(order_date)), max(year(order_date)) FROM sales_line").fetchall()[0]
     cal = dim_calendar_job(spark, source_dir("sf0.01"))
