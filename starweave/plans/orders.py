@@ -98,63 +98,44 @@ def live_sales_filter(as_of_year: int = AS_OF_YEAR, years: int = RETENTION_YEARS
     )
 
 
-def contract_paths(contract_category: DataFrame, category_product: DataFrame) -> DataFrame:
-    """Valid contract -> category -> product paths with both validity intervals.
-
-    A path needs a representative that is not NULL, blank or excluded, a
-    category purpose, and a net price. Both histories grow with the catalog,
-    not with order volume, so this join stays small relative to the facts.
-    """
-    c = contract_category.filter(
+def _valid_contracts(contract_category: DataFrame) -> DataFrame:
+    """Contract history with a representative that is not NULL, blank or excluded, and a category purpose."""
+    return contract_category.filter(
         norm_key("rep").isNotNull() & ~norm_key("rep").isin(list(EXCLUDED_REPS)) & F.col("purpose").isNotNull()
     ).select(
         norm_key("contract").alias("path_contract"),
-        F.col("category_id").alias("c_category_id"),
+        "category_id",
         F.col("valid_from").alias("contract_valid_from"),
         F.col("valid_to").alias("contract_valid_to"),
     )
-    p = category_product.filter(F.col("net_price").isNotNull()).select(
-        F.col("category_id").alias("p_category_id"),
+
+
+def _priced_products(category_product: DataFrame) -> DataFrame:
+    """Category-to-product history with a net price."""
+    return category_product.filter(F.col("net_price").isNotNull()).select(
+        "category_id",
         "short_no",
         "net_price",
         F.col("valid_from").alias("product_valid_from"),
         F.col("valid_to").alias("product_valid_to"),
     )
-    return c.join(p, c["c_category_id"] == p["p_category_id"]).withColumnRenamed("c_category_id", "category_id").drop("p_category_id")
 
 
-def _path_match(lines: DataFrame, paths: DataFrame) -> F.Column:
-    """Equality on (contract, short number) plus the order time inside both half-open intervals."""
-    t = lines["ordered_at"]
-    return (
-        (lines["_contract"] == paths["path_contract"])
-        & (lines["_short"] == paths["short_no"])
-        & (t >= paths["contract_valid_from"])
-        & (t >= paths["product_valid_from"])
-        & (t < paths["contract_valid_to"])
-        & (t < paths["product_valid_to"])
-    )
-
-
-def contracted_flag(lines: DataFrame, paths: DataFrame) -> F.Column:
-    """True when some valid path covers the line's contract and short number at its order time.
+def line_contract_paths(lines: DataFrame, contract_category: DataFrame, category_product: DataFrame) -> DataFrame:
+    """Lines with each contract-category-product path that covers them at their order time.
 
-    Planned as one existence join, so each line is read once and never
-    multiplied by its matching paths. Lines without a contract are routed
-    by their own id (they often are the majority and would otherwise all
-    meet in one task) and excluded from matching by an explicit test.
+    ``lines`` has ``line_id``, ``ordered_at``, ``_contract`` and ``_short``. A line
+    first meets the rows of its own contract that are valid then, and those
+    meet the product history on category and short number. So rows grow with
+    the lines; the histories are never joined with each other.
     """
-    routed = F.coalesce(F.col("_contract"), F.concat(F.lit("\u0000"), F.col("line_id").cast("string")))
-    t = F.col("ordered_at").outer()
-    return paths.where(
-        (F.col("path_contract") == routed.outer())
-        & F.col("_contract").outer().isNotNull()
-        & (F.col("short_no") == F.col("_short").outer())
-        & (t >= F.col("contract_valid_from"))
-        & (t >= F.col("product_valid_from"))
-        & (t < F.col("contract_valid_to"))
-        & (t < F.col("product_valid_to"))
-    ).exists()
+    t = F.col("ordered_at")
+    contracts = _valid_contracts(contract_category)
+    own = lines.filter(F.col("_contract").isNotNull()).join(contracts, F.col("_contract") == F.col("path_contract")).filter(
+        (t >= F.col("contract_valid_from")) & (t < F.col("contract_valid_to"))
+    )
+    products = _priced_products(category_product).withColumnRenamed("short_no", "_short")
+    return own.join(products, ["category_id", "_short"]).filter((t >= F.col("product_valid_from")) & (t < F.col("product_valid_to")))
 
 
 def _with_short_no(lines: DataFrame, product_catalog: DataFrame) -> DataFrame:
@@ -180,7 +161,8 @@ def build_fact_sales_line(
     live = live.join(sites, norm_key(live["location"]) == sites["_loc"], "left_semi")
     live = live.join(contacts, norm_key(live["contact_key"]) == contacts["_ck"], "left_semi")
     live = live.withColumn("_contract", norm_key("contract"))
-    facts = live.withColumn("_contracted", contracted_flag(live, contract_paths(contract_category, category_product)))
+    paths = line_contract_paths(live.select("line_id", "ordered_at", "_contract", "_short"), contract_category, category_product)
+    facts = live.join(paths.select("line_id", F.lit(True).alias("_contracted")).distinct(), "line_id", "left")
     out = facts.select(
         "line_id",
         "order_date",
@@ -213,14 +195,9 @@ def contract_prices_as_of(contract_category: DataFrame, category_product: DataFr
     fact's contract flag tests.
     """
     t = ts_literal(at)
-    paths = contract_paths(contract_category, category_product)
-    live = paths.filter(
-        (t >= F.col("contract_valid_from"))
-        & (t >= F.col("product_valid_from"))
-        & (t < F.col("contract_valid_to"))
-        & (t < F.col("product_valid_to"))
-    )
-    return live.select(
+    contracts = _valid_contracts(contract_category).filter((t >= F.col("contract_valid_from")) & (t < F.col("contract_valid_to")))
+    products = _priced_products(category_product).filter((t >= F.col("product_valid_from")) & (t < F.col("product_valid_to")))
+    return contracts.join(products, "category_id").select(
         F.col("path_contract").alias("contract"),
         "category_id",
         "short_no",
@@ -241,11 +218,9 @@ def sales_line_contract_matches(
 ) -> DataFrame:
     """Every valid contract-category-product path at each current line's order time, one row per path."""
     lines = current_sales_lines(sales_line, ["line_id", "ordered_at", "loaded_at", "contract", "product_key"])
-    lines = _with_short_no(lines, product_catalog).withColumn("_contract", norm_key("contract")).filter(F.col("_contract").isNotNull())
-    paths = contract_paths(contract_category, category_product)
-    m = lines.join(paths, _path_match(lines, paths))
-    return m.select(
-        "line_id", "ordered_at", "category_id", "short_no", "net_price", "contract_valid_from", "product_valid_from"
+    lines = _with_short_no(lines, product_catalog).withColumn("_contract", norm_key("contract"))
+    return line_contract_paths(lines, contract_category, category_product).select(
+        "line_id", "ordered_at", "category_id", F.col("_short").alias("short_no"), "net_price", "contract_valid_from", "product_valid_from"
     )
 
 
@@ -253,7 +228,8 @@ def orphan_sales_lines(
     sales_line: DataFrame, product_catalog: DataFrame, site_master: DataFrame, person_contact: DataFrame, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """Live lines the star join would drop, with the first missing reference: product, location, contact."""
-    live = current_sales_lines(sales_line).filter(live_sales_filter(as_of_year))
+    needed = ["line_id", "loaded_at", "order_date", "status", "credit_flag", "channel", "business_unit", "location", "contact_key", "product_key"]
+    live = current_sales_lines(sales_line, needed).filter(live_sales_filter(as_of_year))
     live = live.select("line_id", norm_key("location").alias("location"), norm_key("contact_key").alias("contact_key"), "product_key")
     spread = F.concat(F.lit("\u0000"), F.col("line_id").cast("string"))
     products = product_catalog.select(F.col("product_key").alias("_pk")).distinct()
