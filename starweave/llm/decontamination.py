@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.storage import documents, saved
+from starweave.llm.storage import document_keys, documents, same_document, saved
 from starweave.llm.words import mix, runs, slices, text_bytes, words_of
 
 WINDOW = 5
@@ -154,8 +154,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Drop the documents that hold a question of ``benchmark``."""
-    leaks = benchmark_leaks(docs, benchmark, least_share).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    leaks = document_keys(benchmark_leaks(docs, benchmark, least_share).select("doc_id", "text_hash").distinct())
+    return docs.join(leaks, same_document(docs, leaks), "left_anti")
 
 
 def benchmark_leaks_job(spark: SparkSession, source_root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.storage import documents
+from starweave.llm.storage import document_keys, documents, same_document
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -66,19 +66,16 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     of these names are replaced. A NULL or empty text is one empty line. Rows
     that repeat are treated alike, and every row stays.
     """
-    flags = line_flags(docs.select("doc_id", "text"), min_chars, min_docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped")
-    )
-    joined = docs.join(flags, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    text = F.coalesce("text", F.lit(""))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.get("_dropped", i)), "\n")
-    return joined.withColumns(
-        {
-            "n_lines": F.size(F.split(text, "\n")).cast("long"),
-            "n_dropped": F.coalesce(F.size(F.filter("_dropped", lambda d: d)), F.lit(0)).cast("long"),
-            "kept_text": F.when(F.col("_dropped").isNull(), text).otherwise(kept),
-        }
-    ).drop("_id", "_hash", "_dropped")
+    flags = document_keys(line_flags(docs.select("doc_id", "text"), min_chars, min_docs))
+    text, dropped = F.coalesce(docs["text"], F.lit("")), flags["dropped"]
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.get(dropped, i)), "\n")
+    new = {
+        "n_lines": F.size(F.split(text, "\n")).cast("long"),
+        "n_dropped": F.coalesce(F.size(F.filter(dropped, lambda d: d)), F.lit(0)).cast("long"),
+        "kept_text": F.when(dropped.isNull(), text).otherwise(kept),
+    }
+    others = [docs[f"`{c}`"] for c in docs.columns if c.lower() not in new]
+    return docs.join(flags, same_document(docs, flags), "left").select(*others, *(c.alias(n) for n, c in new.items()))
 
 
 def document_line_dedup_job(spark: SparkSession, source_root: str) -> DataFrame:
