@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starweave.functions import business_day_flag
+from starweave.functions import business_day_flag, norm_key
 from starweave.plans.catalog import conform, spec
 from starweave.sinks.warehouse import Warehouse, publish
 from starweave.sources.tables import Sources
@@ -27,7 +27,7 @@ def build_dim_calendar(
     first_year: int,
     last_year: int,
     holidays: Sequence[tuple[int, int]] = FIXED_HOLIDAYS,
-    budget_exceptions: DataFrame | None = None,
+    holiday_calendar: DataFrame | None = None,
 ) -> DataFrame:
     """One row per day from 1 January ``first_year`` to 31 December ``last_year``.
 
@@ -35,8 +35,9 @@ def build_dim_calendar(
     number is ``floor((day_of_year + weekday(1 Jan) - 2) / 7) + 1`` rather
     than the ISO week. Business days are non-holiday Mondays to Fridays;
     their ordinals count business days on or before the date within the
-    month, quarter and year, so they can be 0. ``budget_exceptions`` is an
-    optional frame of ``day`` values flagged as budget exceptions.
+    month, quarter and year, so they can be 0. ``holiday_calendar`` (``day``,
+    ``kind``) names the holidays (kind HOLIDAY) and the days left out of the
+    sales budget (BUDGET); without it, ``holidays`` fall on fixed dates.
     """
     days = spark.range(1).select(
         F.explode(
@@ -64,11 +65,14 @@ def build_dim_calendar(
         F.when(F.dayofweek(d).isin(1, 7), F.lit("Y")).otherwise(F.lit("N")).alias("is_weekend"),
         F.when(hol, F.lit("Y")).otherwise(F.lit("N")).alias("is_holiday"),
     )
-    if budget_exceptions is not None:
-        ex = budget_exceptions.select(F.col("day").alias("_ex")).distinct()
-        cal = cal.join(ex, cal["day"] == ex["_ex"], "left").withColumn(
-            "is_budget_exception", F.when(F.col("_ex").isNotNull(), F.lit("Y")).otherwise(F.lit("N"))
-        ).drop("_ex")
+    if holiday_calendar is not None:
+        kind = norm_key("kind")
+        marked = holiday_calendar.groupBy(F.col("day").alias("_marked")).agg(
+            F.max(kind == "HOLIDAY").alias("_holiday"), F.max(kind == "BUDGET").alias("_budget")
+        )
+        cal = cal.join(marked, cal["day"] == marked["_marked"], "left").withColumns(
+            {"is_holiday": F.when(F.col("_holiday"), "Y").otherwise("N"), "is_budget_exception": F.when(F.col("_budget"), "Y").otherwise("N")}
+        ).drop("_marked", "_holiday", "_budget")
     else:
         cal = cal.withColumn("is_budget_exception", F.lit("N"))
     cal = cal.withColumn("is_business_day", business_day_flag("is_holiday", "day_of_week"))
@@ -96,7 +100,11 @@ def calendar_years_of(df: DataFrame, date_col: str) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
+def dim_calendar_from(spark: SparkSession, src: Sources) -> DataFrame:
+    """The calendar of the years that the sales lines' order dates span, with the company's holidays."""
+    return build_dim_calendar(spark, *calendar_years_of(src.sales_line, "order_date"), holiday_calendar=src.holiday_calendar)
+
+
 def dim_calendar_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Publish the calendar for the whole years that the sales lines' order dates span."""
-    first, last = calendar_years_of(Sources(spark, source_root).sales_line, "order_date")
-    return publish(Warehouse.fresh(spark, "dim_calendar"), spec("dim_calendar"), lambda: build_dim_calendar(spark, first, last))
+    return publish(Warehouse.fresh(spark, "dim_calendar"), spec("dim_calendar"), lambda: dim_calendar_from(spark, Sources(spark, source_root)))

@@ -419,8 +419,8 @@ cal0 AS (
          CAST(date_trunc('month', day) AS DATE) AS month_start, CAST(date_trunc('quarter', day) AS DATE) AS quarter_start,
          CAST(date_trunc('year', day) AS DATE) AS year_start,
          CASE WHEN dayofweek(day) IN (0, 6) THEN 'Y' ELSE 'N' END AS is_weekend,
-         CASE WHEN (month(day), day(day)) IN ((1, 1), (7, 4), (12, 25)) THEN 'Y' ELSE 'N' END AS is_holiday,
-         'N' AS is_budget_exception
+         CASE WHEN day IN (SELECT h.day FROM holiday_calendar h WHERE upper(rtrim(h.kind)) = 'HOLIDAY') THEN 'Y' ELSE 'N' END AS is_holiday,
+         CASE WHEN day IN (SELECT h.day FROM holiday_calendar h WHERE upper(rtrim(h.kind)) = 'BUDGET') THEN 'Y' ELSE 'N' END AS is_budget_exception
   FROM days),
 cal1 AS (SELECT *, CASE WHEN is_holiday = 'N' AND dayofweek(day) BETWEEN 1 AND 5 THEN 'Y' ELSE 'N' END AS is_business_day FROM cal0),
 calendar AS (

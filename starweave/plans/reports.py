@@ -108,7 +108,7 @@ def business_day_sales_monthly(facts: DataFrame, calendar: DataFrame) -> DataFra
         _money_sum_or_zero(F.col("_amt")).alias("amount_sum"),
         _money_sum_or_zero(F.when(biz, F.col("_amt"))).alias("business_day_amount"),
     )
-    return g.withColumn("per_business_day", F.col("business_day_amount").cast("double") / F.col("business_days"))
+    return g.withColumn("per_business_day", F.col("business_day_amount").cast("double") / F.nullif("business_days", F.lit(0)))
 
 
 def late_arrival_report(sales_line: DataFrame, late_after_s: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -268,7 +268,7 @@ def top_products_by_location_job(spark: SparkSession, source_root: str) -> DataF
 
 def business_day_sales_monthly_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Monthly sales against business days, for planning."""
-    calendar = build_dim_calendar(spark, PLAN_FIRST_YEAR, PLAN_LAST_YEAR)
+    calendar = build_dim_calendar(spark, PLAN_FIRST_YEAR, PLAN_LAST_YEAR, holiday_calendar=Sources(spark, source_root).holiday_calendar)
     return business_day_sales_monthly(_facts(spark, source_root), calendar)
 
 

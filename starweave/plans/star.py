@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.plans.activity import build_fact_login_daily, publish_activity_daily
-from starweave.plans.calendar import build_dim_calendar, calendar_years_of
+from starweave.plans.calendar import dim_calendar_from
 from starweave.plans.catalog import PUBLISHED, column_comments, declare_tables, spec
 from starweave.plans.contacts import build_dim_contact_a, build_dim_contact_b, golden_contact_rows
 from starweave.plans.locations import build_dim_location, build_dim_location_a, build_dim_location_b
@@ -65,7 +65,7 @@ def _builders(spark: SparkSession, src: Sources, wh: Warehouse) -> dict:
         "fact_login_daily": lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master),
         "dim_location_a": lambda: build_dim_location_a(src.site_master),
         "dim_contact_a": lambda: build_dim_contact_a(src.person_contact),
-        "dim_calendar": lambda: build_dim_calendar(spark, *calendar_years_of(src.sales_line, "order_date")),
+        "dim_calendar": lambda: dim_calendar_from(spark, src),
         "dim_contact_b": lambda: build_dim_contact_b(src.member_contact, src.master_person, wh.read("dim_contact_a")),
         "dim_location_b": lambda: build_dim_location_b(src.facility, wh.read("dim_location_a")),
         "fact_purchase_line": lambda: fact_purchase_line_from(src),

@@ -19,7 +19,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 EXTRACTS = (
     "site_master", "facility", "person_contact", "member_contact", "master_person", "product_catalog",
-    "contract_category", "category_product", "sales_line", "sign_in", "purchase_line", "usage_event",
+    "contract_category", "category_product", "sales_line", "sign_in", "purchase_line", "usage_event", "holiday_calendar",
 )
 
 
