@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import struct
 import zlib
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from corpus import WORD, documents, groups, lowered, repeated_spans, texts
+from corpus import WORD, documents, groups, lowered, repeated_spans, sentence, texts
 from starweave.llm import (
     decontamination, encoding, fuzzy_passages, language_model, license_scan, line_dedup, near_duplicates, quality_rules, repeated_passages, token_counts,
 )
@@ -143,6 +144,37 @@ def test_fuzzy_passages_survive_changed_words(spark, docs, empty):
     assert fuzzy_passages.fuzzy_passages(empty).count() == 0
 
 
+def test_fuzzy_passages_find_long_repetitions_and_passages_held_twice(spark):
+    # One word over and over: only the two long runs share 50 words, whatever short ones lie between them.
+    rng = random.Random(8)
+    runs = [(i, f"{sentence(rng, 30)} {'la ' * (70 if i in (7, 31) else 9)}{sentence(rng, 30)}") for i in range(40)]
+    found = fuzzy_passages.fuzzy_passages(documents(spark, runs)).collect()
+    assert {frozenset((r.doc_id, r.other_doc_id)) for r in found} == {frozenset((7, 31))}
+    passage = sentence(rng, 60)
+    twice = [(1, f"{passage} {sentence(rng, 50)} {passage}"), (2, f"{sentence(rng, 20)} {passage}")]
+    found = fuzzy_passages.fuzzy_passages(documents(spark, twice)).collect()
+    assert [{r.doc_id, r.other_doc_id} for r in found] == [{1, 2}] and found[0].n_same == 60
+
+
+def test_seeds_are_paired_alike_however_they_are_cut_into_batches():
+    rng = np.random.default_rng(6)
+    rows = sorted({tuple(int(x) for x in r) for r in rng.integers(0, (6, 5, 40), (120, 3))})
+    docs = defaultdict(lambda: defaultdict(list))
+    for gram, doc, at in rows:
+        docs[gram][doc].append(at)
+    want = Counter()
+    for held in docs.values():
+        names = list(held)
+        for k, two in enumerate(names[1:], 1):
+            for one in {names[0], names[k - 1]}:
+                p, q = held[one], held[two]
+                want.update((one, p[min(i, len(p) - 1)], two, q[min(i, len(q) - 1)]) for i in range(max(len(p), len(q))))
+    for size in (1, 3, 50, 200):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + size])], ["gram", "doc", "at"]) for i in range(0, len(rows), size)]
+        assert Counter(tuple(r) for b in fuzzy_passages._shared(iter(batches)) for r in zip(*(c.to_pylist() for c in b.columns))) == want
+    assert not list(fuzzy_passages._shared(iter([])))
+
+
 def test_best_chain_and_common_words_by_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(60):
