@@ -17,7 +17,7 @@ from starweave.functions import date_literal, norm_key, retention_start, suffix,
 from starweave.operators.identity import left_lookup
 from starweave.operators.versions import latest_version
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import Warehouse, publish
+from starweave.sinks.warehouse import LoadResult, Warehouse, publish, run_load
 from starweave.sources.tables import Sources
 
 AS_OF_YEAR = 2026
@@ -121,6 +121,12 @@ def _priced_products(category_product: DataFrame) -> DataFrame:
     )
 
 
+def contract_prices(facts: DataFrame, src: Sources) -> DataFrame:
+    """Contracted ``facts`` with ``contract_price``, the lowest net price on the paths valid at their order time."""
+    lines = _with_short_no(facts.filter("contracted"), src.product_catalog).withColumn("_contract", F.col("contract"))
+    return line_contract_paths(lines, src.contract_category, src.category_product).groupBy(*facts.columns).agg(F.min("net_price").alias("contract_price"))
+
+
 def line_contract_paths(lines: DataFrame, contract_category: DataFrame, category_product: DataFrame) -> DataFrame:
     """Lines with each contract-category-product path that covers them at their order time.
 
@@ -144,27 +150,22 @@ def _with_short_no(lines: DataFrame, product_catalog: DataFrame) -> DataFrame:
     return lines.join(products, lines["product_key"] == products["_pk"]).drop("_pk")
 
 
-def build_fact_sales_line(
-    sales_line: DataFrame,
-    product_catalog: DataFrame,
-    contract_category: DataFrame,
-    category_product: DataFrame,
-    site_master: DataFrame,
-    person_contact: DataFrame,
-    as_of_year: int = AS_OF_YEAR,
-) -> DataFrame:
-    """Live sales lines of the retention window with fallback measures and the contract flag."""
-    live = current_sales_lines(sales_line).filter(live_sales_filter(as_of_year))
-    live = _with_short_no(live, product_catalog)
-    sites = site_master.filter("is_current").select(norm_key("location").alias("_loc")).distinct()
-    contacts = person_contact.filter(F.col("status").isNotNull()).select(norm_key("contact_key").alias("_ck")).distinct()
+def _sales_facts(lines: DataFrame, src: Sources, as_of_year: int, version: list[str]) -> DataFrame:
+    """Fact rows, with their ``loaded_at``, of those ``lines`` that pass the row filters and have all their references.
+
+    ``version`` names the columns that identify a row of ``lines``.
+    """
+    live = _with_short_no(lines.filter(live_sales_filter(as_of_year)), src.product_catalog)
+    sites = src.site_master.filter("is_current").select(norm_key("location").alias("_loc")).distinct()
+    contacts = src.person_contact.filter(F.col("status").isNotNull()).select(norm_key("contact_key").alias("_ck")).distinct()
     live = live.join(sites, norm_key(live["location"]) == sites["_loc"], "left_semi")
     live = live.join(contacts, norm_key(live["contact_key"]) == contacts["_ck"], "left_semi")
     live = live.withColumn("_contract", norm_key("contract"))
-    paths = line_contract_paths(live.select("line_id", "ordered_at", "_contract", "_short"), contract_category, category_product)
-    facts = live.join(paths.select("line_id", F.lit(True).alias("_contracted")).distinct(), "line_id", "left")
-    out = facts.select(
+    paths = line_contract_paths(live.select(*version, "ordered_at", "_contract", "_short"), src.contract_category, src.category_product)
+    facts = live.join(paths.select(*version, F.lit(True).alias("_contracted")).distinct(), version, "left")
+    return facts.select(
         "line_id",
+        "loaded_at",
         "order_date",
         "ordered_at",
         norm_key("location").alias("location"),
@@ -181,7 +182,33 @@ def build_fact_sales_line(
         F.coalesce("_contracted", F.lit(False)).alias("contracted"),
         F.lit(False).alias("cancelled"),
     )
-    return conform(out, "fact_sales_line")
+
+
+def fact_sales_line_from(src: Sources, as_of_year: int = AS_OF_YEAR, loaded_before: str | None = None) -> DataFrame:
+    """Live sales lines of the retention window with fallback measures and the contract flag.
+
+    ``loaded_before`` gives the fact as it was built from the rows loaded until then.
+    """
+    sales_line = src.sales_line if loaded_before is None else src.sales_line.filter(F.col("loaded_at") < ts_literal(loaded_before))
+    return conform(_sales_facts(current_sales_lines(sales_line), src, as_of_year, ["line_id"]), "fact_sales_line")
+
+
+def reloaded_sales_facts(src: Sources, since: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Fact rows of the lines loaded at ``since`` or later, as daily batches applied in order would leave them.
+
+    Each load date offers a line's last version of that date. Of those that
+    qualify for the fact, the latest one counts; so a line whose newest
+    version does not qualify keeps the one before.
+    """
+    loaded = src.sales_line.select(*_SALES_COLUMNS).filter(F.col("loaded_at") >= ts_literal(since))
+    daily = latest_version(loaded.withColumn("load_date", F.to_date("loaded_at")), ["line_id", "load_date"], "loaded_at")
+    facts = _sales_facts(daily.drop("load_date"), src, as_of_year, ["line_id", "loaded_at"])
+    return conform(latest_version(facts, ["line_id"], "loaded_at"), "fact_sales_line")
+
+
+def upsert_fact_sales_line(wh: Warehouse, src: Sources, since: str) -> LoadResult:
+    """Bring the published sales fact up to date with the lines loaded at ``since`` or later; other rows stay."""
+    return run_load(wh, spec("fact_sales_line"), lambda: reloaded_sales_facts(src, since), mode="upsert")
 
 
 PRICE_LIST_AT = "2025-01-01 00:00:00"
@@ -207,12 +234,6 @@ def contract_prices_as_of(contract_category: DataFrame, category_product: DataFr
     )
 
 
-def fact_sales_line_from(src: Sources, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    return build_fact_sales_line(
-        src.sales_line, src.product_catalog, src.contract_category, src.category_product, src.site_master, src.person_contact, as_of_year
-    )
-
-
 def sales_line_contract_matches(
     sales_line: DataFrame, product_catalog: DataFrame, contract_category: DataFrame, category_product: DataFrame
 ) -> DataFrame:

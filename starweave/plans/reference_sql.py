@@ -9,6 +9,8 @@ N(x) is written ``upper(rtrim(x))``; ``||`` is used because DuckDB's
 
 from __future__ import annotations
 
+from starweave.plans.star import REFERENCES
+
 _N = "upper(rtrim({}))"
 
 
@@ -488,3 +490,45 @@ FROM contract_category c JOIN category_product p ON p.category_id = c.category_i
 WHERE {_n('c.rep')} IS NOT NULL AND {_n('c.rep')} NOT IN ('', 'TRA') AND c.purpose IS NOT NULL AND p.net_price IS NOT NULL
   AND TIMESTAMP '2025-01-01 00:00:00' >= c.valid_from AND TIMESTAMP '2025-01-01 00:00:00' >= p.valid_from
   AND TIMESTAMP '2025-01-01 00:00:00' < c.valid_to AND TIMESTAMP '2025-01-01 00:00:00' < p.valid_to"""
+
+REFERENCE_SQL["contract_overcharge_yearly"] = (
+    _with(FACT_SALES_CTE)
+    + f""", matches AS ({REFERENCE_SQL["sales_line_contract_matches"]}),
+prices AS (SELECT line_id, min(net_price) AS price FROM matches GROUP BY line_id)
+SELECT f.contract, CAST(year(f.order_date) AS INTEGER) AS year, count(*) AS lines,
+       count(*) FILTER (WHERE f.unit_price > p.price) AS overcharged_lines,
+       coalesce(sum(CAST(f.qty * (f.unit_price - p.price) AS DECIMAL(38,8))) FILTER (WHERE f.unit_price > p.price), 0) AS overcharge
+FROM fact f LEFT JOIN prices p USING (line_id) WHERE f.contracted GROUP BY ALL"""
+)
+
+REFERENCE_SQL["home_site_sales_yearly"] = (
+    _with(DIM_CONTACT_A_CTE, DIM_LOCATION_A_CTE, FACT_SALES_CTE)
+    + """SELECT coalesce(h.location, '{N/A}') AS home_location, CASE WHEN h.location IS NULL THEN '{N/A}' ELSE h.name END AS home_name,
+       f.location, s.name, CAST(year(f.order_date) AS INTEGER) AS year, count(*) AS lines,
+       CAST(coalesce(sum(f.amount), 0) AS DECIMAL(38,4)) AS amount_sum
+FROM fact f LEFT JOIN dim_a c ON c.contact_key = f.contact_key
+LEFT JOIN dim_la h ON h.location = c.base_location LEFT JOIN dim_la s ON s.location = f.location GROUP BY ALL"""
+)
+
+REFERENCE_SQL["stitched_location_scorecard_yearly"] = (
+    _with(DIM_LOCATION_A_CTE, DIM_LOCATION_B_CTE, FACT_SALES_CTE, FACT_PURCHASE_CTE, LOGIN_CTE, ACTIVITY_CTE)
+    + """SELECT stitched_id, CAST(year(day) AS INTEGER) AS year, CAST(coalesce(sum(s), 0) AS DECIMAL(38,4)) AS sales_amount,
+       CAST(coalesce(sum(p), 0) AS DECIMAL(38,4)) AS purchase_amount, CAST(coalesce(sum(i), 0) AS BIGINT) AS sign_ins,
+       CAST(coalesce(sum(l), 0) AS BIGINT) AS app_logins, CAST(coalesce(sum(v), 0) AS BIGINT) AS vitals
+FROM (SELECT location AS stitched_id, order_date AS day, amount AS s, NULL AS p, NULL AS i, NULL AS l, NULL AS v FROM fact
+      UNION ALL SELECT b.stitched_id, f.order_date, NULL, CASE WHEN NOT f.cancelled THEN f.amount END, NULL, NULL, NULL
+                FROM pfact f LEFT JOIN dim_lb b USING (facility_key)
+      UNION ALL SELECT location, day, NULL, NULL, logins, NULL, NULL FROM login
+      UNION ALL SELECT location, day, NULL, NULL, NULL, logins, vitals FROM activity)
+GROUP BY ALL"""
+)
+
+REFERENCE_SQL["star_reference_check"] = "\nUNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE blank) AS empty_rows,
+       count(*) FILTER (WHERE NOT blank AND NOT known) AS dangling_rows,
+       count(DISTINCT v) FILTER (WHERE NOT blank AND NOT known) AS dangling_values
+FROM (SELECT {column} AS v, coalesce(trim(CAST({column} AS VARCHAR)), '') = '' AS blank,
+             {column} IN (SELECT {key} FROM ({REFERENCE_SQL[target]}) WHERE {key} IS NOT NULL) AS known
+      FROM ({REFERENCE_SQL[table]}))"""
+    for table, column, target, key in REFERENCES
+)

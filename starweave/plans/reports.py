@@ -7,19 +7,23 @@ side before the shuffle. Money is summed exactly as DECIMAL(38,4).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions import month_start, norm_key
+from starweave.operators.lookups import chained_lookup
 from starweave.plans.activity import build_fact_activity_daily, build_fact_login_daily
 from starweave.plans.calendar import build_dim_calendar
 from starweave.plans.contacts import build_dim_contact_a, build_dim_contact_b
 from starweave.plans.locations import build_dim_location_a, build_dim_location_b
-from starweave.plans.orders import build_dim_channel, fact_purchase_line_from, fact_sales_line_from
+from starweave.plans.orders import build_dim_channel, contract_prices, fact_purchase_line_from, fact_sales_line_from
 from starweave.sources.tables import Sources
 
 MONEY = "decimal(38,4)"
 TOP_PRODUCTS = 5
+UNKNOWN_SITE = "{N/A}"  # home site of buyers who have none in the site dimension
 PLAN_FIRST_YEAR = 2018
 PLAN_LAST_YEAR = 2026
 LATE_AFTER_SECONDS = 2 * 24 * 3600
@@ -71,6 +75,71 @@ def contract_coverage_by_contract(facts: DataFrame) -> DataFrame:
     )
 
 
+def contract_overcharge_yearly(priced: DataFrame) -> DataFrame:
+    """Contracted lines billed above their ``contract_price``, and by how much, per contract and year."""
+    over = F.col("unit_price") > F.col("contract_price")
+    excess = F.col("qty") * (F.col("unit_price") - F.col("contract_price"))
+    return priced.groupBy("contract", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(over).alias("overcharged_lines"),
+        F.coalesce(F.sum(F.when(over, excess)), F.lit(0)).cast("decimal(38,8)").alias("overcharge"),
+    )
+
+
+def home_site_sales_yearly(facts: DataFrame, dim_contact_a: DataFrame, dim_location_a: DataFrame) -> DataFrame:
+    """Sales per buyer's home site, ship-to site and year, both sites decoded from the site dimension.
+
+    Lines are summed per buyer, site and year first, so the look-ups see no
+    more rows than that, however many lines a busy site has.
+    """
+    sums = facts.groupBy("contact_key", "location", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount")
+    )
+    homes = dim_location_a.select("location", F.col("location").alias("home_location"), F.col("name").alias("home_name"))
+    decoded = chained_lookup(
+        sums,
+        [
+            (dim_contact_a, "contact_key", "contact_key", ["base_location"]),
+            (homes, "base_location", "location", ["home_location", "home_name"]),
+            (dim_location_a, "location", "location", ["name"]),
+        ],
+    )
+    known = F.col("home_location").isNotNull()
+    return decoded.groupBy(
+        F.coalesce("home_location", F.lit(UNKNOWN_SITE)).alias("home_location"),
+        F.when(known, F.col("home_name")).otherwise(F.lit(UNKNOWN_SITE)).alias("home_name"),
+        "location",
+        "name",
+        "year",
+    ).agg(F.sum("_lines").alias("lines"), _money_sum_or_zero(F.col("_amount")).alias("amount_sum"))
+
+
+def stitched_location_scorecard_yearly(
+    sales: DataFrame, purchases: DataFrame, login_daily: DataFrame, activity_daily: DataFrame, dim_location_b: DataFrame
+) -> DataFrame:
+    """Sales, member purchases, sign-ins and app use of each stitched location per year.
+
+    Each fact is summed per site and year before the four meet, so only these sums are shuffled together.
+    """
+
+    def yearly(fact: DataFrame, site: str, day: str, **sums: F.Column) -> DataFrame:
+        return fact.groupBy(F.col(site).alias("stitched_id"), F.year(day).alias("year")).agg(*(F.sum(c).alias(n) for n, c in sums.items()))
+
+    bought = yearly(purchases, "facility_key", "order_date", purchase_amount=F.when(~F.col("cancelled"), F.col("amount")))
+    bought = bought.withColumnRenamed("stitched_id", "facility_key").join(dim_location_b.select("facility_key", "stitched_id"), "facility_key", "left")
+    parts = [
+        yearly(sales, "location", "order_date", sales_amount=F.col("amount")),
+        bought.drop("facility_key"),
+        yearly(login_daily, "location", "day", sign_ins=F.col("logins")),
+        yearly(activity_daily, "location", "day", app_logins=F.col("logins"), vitals=F.col("vitals")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy("stitched_id", "year").agg(
+        *(_money_sum_or_zero(F.col(c)).alias(c) for c in ("sales_amount", "purchase_amount")),
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("sign_ins", "app_logins", "vitals")),
+    )
+
+
 def channel_gap_report(facts: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Fact channels with no channel-dimension row, with their line count and amount."""
     gaps = facts.join(dim_channel.select("channel").distinct(), "channel", "left_anti")
@@ -255,6 +324,30 @@ def contract_coverage_by_contract_job(spark: SparkSession, source_root: str) ->
     return contract_coverage_by_contract(_facts(spark, source_root))
 
 
+def contract_overcharge_yearly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Contracts billed above their agreed price, per year."""
+    src = Sources(spark, source_root)
+    return contract_overcharge_yearly(contract_prices(fact_sales_line_from(src), src))
+
+
+def home_site_sales_yearly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Which sites buy for other sites: yearly sales by the buyer's home site and the ship-to site."""
+    src = Sources(spark, source_root)
+    return home_site_sales_yearly(fact_sales_line_from(src), build_dim_contact_a(src.person_contact), build_dim_location_a(src.site_master))
+
+
+def stitched_location_scorecard_yearly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """All that happens at each stitched location side by side, per year and across the three systems."""
+    src = Sources(spark, source_root)
+    return stitched_location_scorecard_yearly(
+        fact_sales_line_from(src),
+        fact_purchase_line_from(src),
+        build_fact_login_daily(src.sign_in, src.person_contact, src.site_master),
+        build_fact_activity_daily(src.usage_event),
+        build_dim_location_b(src.facility, build_dim_location_a(src.site_master)),
+    )
+
+
 def channel_gap_report_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Fact channels that have no channel-dimension row."""
     src = Sources(spark, source_root)

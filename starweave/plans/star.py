@@ -11,12 +11,15 @@ from scratch by full refresh, so a rerun after a stop gives the same tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.plans.activity import build_fact_login_daily, publish_activity_daily
+from starweave.functions import is_blank
+from starweave.plans.activity import build_fact_activity_daily, build_fact_login_daily, publish_activity_daily
 from starweave.plans.calendar import dim_calendar_from
 from starweave.plans.catalog import PUBLISHED, column_comments, declare_tables, spec
 from starweave.plans.contacts import build_dim_contact_a, build_dim_contact_b, golden_contact_rows
@@ -139,6 +142,70 @@ def load_audit_job(spark: SparkSession, source_root: str) -> DataFrame:
     return wh.read(AUDIT_TABLE).filter(F.col("app_id") == F.lit(ctx.app_id))
 
 
+#: Declared references: (table, column, table referred to, its column).
+REFERENCES = (
+    ("dim_contact_a", "base_location", "dim_location_a", "location"),
+    ("dim_location_b", "xref", "dim_location_a", "location"),
+    ("fact_activity_daily", "location", "dim_location_a", "location"),
+    ("fact_login_daily", "location", "dim_location_a", "location"),
+    ("fact_sales_line", "location", "dim_location_a", "location"),
+    ("dim_contact_b", "xref", "dim_contact_a", "contact_key"),
+    ("fact_login_daily", "contact_key", "dim_contact_a", "contact_key"),
+    ("fact_sales_line", "contact_key", "dim_contact_a", "contact_key"),
+    ("dim_contact_a", "stitched_id", "dim_contact", "stitched_id"),
+    ("dim_contact_b", "stitched_id", "dim_contact", "stitched_id"),
+    ("dim_location_a", "stitched_id", "dim_location", "stitched_id"),
+    ("dim_location_b", "stitched_id", "dim_location", "stitched_id"),
+    ("fact_sales_line", "business_line_key", "dim_business_line", "business_line_key"),
+    ("fact_sales_line", "channel", "dim_channel", "channel"),
+    ("fact_sales_line", "product_key", "dim_product", "product_key"),
+    ("fact_purchase_line", "facility_key", "dim_location_b", "facility_key"),
+    ("fact_purchase_line", "contact_no", "dim_contact_b", "contact_no"),
+)
+
+
+def check_references(tables: Mapping[str, DataFrame], references: Sequence[tuple[str, str, str, str]] = REFERENCES) -> DataFrame:
+    """Count the empty and the dangling values of every reference between ``tables``.
+
+    Rows are counted per value before the look-up, so a value that most rows share is one row there.
+    """
+
+    def check(table: str, column: str, target: str, target_column: str) -> DataFrame:
+        values = tables[table].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[target].select(F.col(target_column).alias("known")).distinct()
+        empty = is_blank(F.col("value").cast("string"))
+        dangling = ~empty & F.col("known").isNull()
+
+        def rows(test: F.Column) -> F.Column:
+            return F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).cast("bigint")
+
+        return values.join(known, F.col("value") == F.col("known"), "left").agg(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            rows(F.lit(True)).alias("row_count"),
+            rows(empty).alias("empty_rows"),
+            rows(dangling).alias("dangling_rows"),
+            F.count_if(dangling).alias("dangling_values"),
+        )
+
+    return reduce(DataFrame.unionByName, (check(*r) for r in references))
+
+
+def star_reference_check_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Check all references between the star tables, which no load enforces.
+
+    The tables are written once without their key gates, so that the check also covers those a gate would reject.
+    """
+    src = Sources(spark, source_root)
+    wh = Warehouse.fresh(spark, "references")
+    builders = _builders(spark, src, wh) | {"fact_activity_daily": lambda: build_fact_activity_daily(src.usage_event)}
+    needed = {t for table, _, target, _ in REFERENCES for t in (table, target)}
+    for wave in build_waves():
+        for name in needed.intersection(wave):
+            wh.write_version(name, builders[name](), keys=())
+    return check_references({name: wh.read(name) for name in needed})
+
+
 def declared_tables_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Declare the fourteen typed, documented tables, then load them; report declared and loaded shape.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starweave_testing import assert_same_rows, duck, source_dir
-from starweave.plans import activity, calendar, contacts, feeds, locations, orders, reports
+from starweave.plans import activity, calendar, contacts, feeds, locations, orders, reports, star
 from starweave.plans.reference_sql import REFERENCE_SQL
 from starweave.streaming import feeds as streams
 
@@ -41,6 +41,9 @@ JOBS = {
     "dim_calendar": calendar.dim_calendar_job,
     "contracted_share_monthly": reports.contracted_share_monthly_job,
     "contract_coverage_by_contract": reports.contract_coverage_by_contract_job,
+    "contract_overcharge_yearly": reports.contract_overcharge_yearly_job,
+    "home_site_sales_yearly": reports.home_site_sales_yearly_job,
+    "stitched_location_scorecard_yearly": reports.stitched_location_scorecard_yearly_job,
     "channel_gap_report": reports.channel_gap_report_job,
     "top_products_by_location": reports.top_products_by_location_job,
     "late_arrival_report": reports.late_arrival_report_job,
@@ -61,6 +64,7 @@ JOBS = {
     "null_keys": feeds.null_keys_job,
     "offending_rows_preview": feeds.offending_rows_preview_job,
     "sales_line_key_gate": feeds.sales_line_key_gate_job,
+    "star_reference_check": star.star_reference_check_job,
     "sales_line_stream_upsert": streams.sales_line_stream_upsert_job,
     "purchase_line_stream_latest": streams.purchase_line_stream_latest_job,
     "signin_stream_dedupe": streams.signin_stream_dedupe_job,
