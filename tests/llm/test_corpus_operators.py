@@ -156,6 +156,22 @@ def test_fuzzy_passages_find_long_repetitions_and_passages_held_twice(spark):
     assert [{r.doc_id, r.other_doc_id} for r in found] == [{1, 2}] and found[0].n_same == 60
 
 
+@pytest.mark.parametrize("length", (50, 100))
+def test_fuzzy_passages_are_found_with_a_tenth_or_a_fifth_of_their_words_changed(spark, length):
+    rng = random.Random(length)
+    rows = []
+    for k in range(400):
+        passage = sentence(rng, length, 10**6).split()
+        rows.append((2 * k, f"{sentence(rng, 60, 10**6)} {' '.join(passage)} {sentence(rng, 60, 10**6)}"))
+        for i in rng.sample(range(length), length // (10 if k < 200 else 5)):
+            passage[i] = f"changed{rng.randrange(10**6)}"
+        rows.append((2 * k + 1, f"{sentence(rng, 30, 10**6)} {' '.join(passage)} {sentence(rng, 80, 10**6)}"))
+    found = {frozenset((r.doc_id, r.other_doc_id)) for r in fuzzy_passages.fuzzy_passages(documents(spark, rows)).collect()}
+    assert found <= {frozenset((2 * k, 2 * k + 1)) for k in range(400)}
+    tenth = sum(min(pair) < 400 for pair in found)
+    assert tenth >= 198 and len(found) - tenth >= 190
+
+
 def test_seeds_are_paired_alike_however_they_are_cut_into_batches():
     rng = np.random.default_rng(6)
     rows = sorted({tuple(int(x) for x in r) for r in rng.integers(0, (6, 5, 40), (120, 3))})
