@@ -222,6 +222,19 @@ def test_benchmark_questions_are_found_with_other_values(spark, docs, empty):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == len(ROWS)
 
 
+def test_a_value_that_changes_in_two_ways_costs_only_its_own_windows(spark):
+    question = "The farmer Anna has 5 apples in her basket and then buys 5 pears at the market. The baker gives away half of all the fruit."
+    twice = question.replace("5 apples", "4 apples").replace("5 pears", "7 pears")
+    opener = question.replace("The baker", "A baker")
+    # The number stands for four others, so too few windows agree.
+    mixed = "has 5 apples, buys 5 pears, sells 5 plums, eats 5 figs"
+    torn = "has 1 apples, buys 2 pears, sells 3 plums, eats 4 figs"
+    benchmark = spark.createDataFrame([(1, question), (2, mixed), (3, "Anna has 5 apples and buys 5 pears")], "item_id long, text string")
+    rows = [(1, twice), (2, opener), (3, question), (4, torn), (5, mixed), (6, "Anna has 4 apples and buys 7 pears")]
+    got = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.benchmark_leaks(documents(spark, rows), benchmark).collect()}
+    assert got == {(1, 1): False, (2, 1): False, (3, 1): True, (5, 2): True, (6, 3): False}
+
+
 def test_licence_expressions():
     free = lambda x: (v := license_scan.evaluate(x)) and (sorted(v.labels), v.freedom)
     assert free("MIT OR GPL-3.0 AND AGPL-3.0") == (["agpl", "gpl", "mit"], 1.0)
