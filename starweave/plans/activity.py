@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions import date_literal, norm_key, retention_start, ts_literal
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import LoadResult, Warehouse, publish, run_load
+from starweave.sinks.warehouse import LoadResult, TableSpec, Warehouse, publish, run_load
 from starweave.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ RETENTION_YEARS = 7
 LOGIN_ACTIVITY = "Login"  # exact activity names counted by the usage fact; case matters
 VITALS_ACTIVITY = "VitalsSubmission"
 PROFILE_PROCESS_DATE = "2026-06-30"
+BY_MONTH = "date_format(day, 'yyyy-MM')"
 
 
 def unique_sign_ins(sign_in: DataFrame) -> DataFrame:
@@ -96,14 +98,10 @@ def build_fact_activity_daily(usage_event: DataFrame, held_back: Observation | N
 # ---- running totals -------------------------------------------------------------
 
 
-def signin_profile_history(sign_ins: DataFrame, before: str) -> DataFrame:
-    """Per-person totals of (unique, person-known) sign-ins dated before ``before``."""
-    s = sign_ins.filter(F.col("person_id").isNotNull()).select("person_id", F.to_date("at").alias("d"))
-    return (
-        s.filter(F.col("d") < date_literal(before))
-        .groupBy("person_id")
-        .agg(F.count(F.lit(1)).alias("total"), F.min("d").alias("created_date"), F.max("d").alias("last_active"))
-    )
+PROFILE_TABLE = "signin_profile"
+PROFILE_COLUMNS = "person_id bigint, total bigint, created_date date, last_active date"
+#: Every sign-in that the totals hold, with the number of the run that counted it. A sign-in's day never changes.
+COUNTED = TableSpec("signin_counted", ("sign_in_id",), part_by=BY_MONTH)
 
 
 def fold_signin_batch(state: DataFrame, batch: DataFrame, process_date: str) -> DataFrame:
@@ -112,9 +110,9 @@ def fold_signin_batch(state: DataFrame, batch: DataFrame, process_date: str) ->
     ``state`` has (person_id, total, created_date, last_active); ``batch`` has
     one row per sign-in with ``person_id`` and, where it holds several days,
     ``day`` (else all are of ``process_date``). New total = old total + batch
-    sign-ins; a new person is created on their first day in the batch;
-    last_active moves to the last day, only for persons in the batch. One full
-    outer join on person id after counting the batch per person.
+    sign-ins; the dates are those of the first and the last sign-in, in
+    whatever order they are folded. One full outer join on person id after
+    counting the batch per person.
     """
     day = F.col("day") if "day" in batch.columns else date_literal(process_date)
     counts = batch.filter(F.col("person_id").isNotNull()).groupBy("person_id").agg(
@@ -124,41 +122,60 @@ def fold_signin_batch(state: DataFrame, batch: DataFrame, process_date: str) ->
     return j.select(
         "person_id",
         (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("total"),
-        F.coalesce("created_date", "_first").alias("created_date"),
-        F.coalesce("_last", "last_active").alias("last_active"),
+        F.least("created_date", "_first").alias("created_date"),
+        F.greatest("_last", "last_active").alias("last_active"),
     )
 
 
-PROFILE_TABLE = "signin_profile"
+def apply_signin_day(wh: Warehouse, sign_in: DataFrame, process_date: str, max_delay: str | None = None) -> DataFrame:
+    """Bring the published totals up to the end of a process date, counting every sign-in once.
 
+    Sign-ins count in whatever order they are delivered: each run looks for
+    those dated up to ``process_date`` that no run has counted, days that were
+    skipped and late deliveries of earlier days included. It first enters them
+    in the table of counted sign-ins under its own run number, then folds all
+    numbers that the totals lack. Each of the two steps is published at once,
+    so a run that stops in between is made up for by the next one.
 
-def apply_signin_day(wh: Warehouse, sign_in: DataFrame, process_date: str) -> DataFrame:
-    """Bring the published profile state up to the end of a process date, each day at most once.
+    ``max_delay`` (such as ``"30 days"``) promises that no sign-in joins the
+    feed later than that after others with a newer ``loaded_at``. Then only
+    new days and new deliveries are read, and only their months are compared.
 
-    The state table carries the last processed date in ``processed_through``;
-    a rerun for a date already applied returns the state unchanged, and days
-    that were skipped since are folded in along with the date. The new
-    state is written as a new version and published in one step, so a stop
-    mid-way leaves the previous state and date in place. A missing state
-    starts from the sign-in history before the date.
+    A date before the last one processed is answered from the feed and
+    publishes nothing.
     """
-    # Copies of a sign-in are equal, so days are picked before repeats are removed.
-    before_end = F.col("at") < F.date_add(date_literal(process_date), 1).cast("timestamp_ntz")
+    wh.recover(PROFILE_TABLE)
+    wh.recover(COUNTED.name)
+    dated = sign_in.filter(F.col("person_id").isNotNull() & (F.col("at") < F.date_add(date_literal(process_date), 1).cast("timestamp_ntz")))
+    delivered = ["loaded_at"] if "loaded_at" in sign_in.columns else []
+    state, folded, run = wh.spark.createDataFrame([], PROFILE_COLUMNS), 0, 1
     if wh.exists(PROFILE_TABLE):
-        current = wh.read(PROFILE_TABLE)
-        done = current.agg(F.max("processed_through")).first()[0]
-        if done is not None and done >= date.fromisoformat(process_date):
-            return current.drop("processed_through")
-        state = current.drop("processed_through")
-        since = done + timedelta(days=1) if done is not None else date.fromisoformat(process_date)
-    else:
-        state = signin_profile_history(unique_sign_ins(sign_in.filter(before_end)), process_date)
-        since = date.fromisoformat(process_date)
-    days = sign_in.filter(before_end & (F.col("at") >= F.lit(since).cast("timestamp_ntz")))
-    batch = unique_sign_ins(days).withColumn("day", F.to_date("at"))
-    new_state = fold_signin_batch(state, batch, process_date).withColumn("processed_through", date_literal(process_date))
-    wh.write_version(PROFILE_TABLE, new_state, keys=("person_id",))
-    return wh.read(PROFILE_TABLE).drop("processed_through")
+        published = wh.read(PROFILE_TABLE)
+        state, folded = published.drop("folded_run"), published.agg(F.max("folded_run")).first()[0] or 0
+    counted = None
+    if wh.exists(COUNTED.name):
+        counted = wh.read(COUNTED.name)
+        last_day, last_run, *newest = counted.agg(F.max("day"), F.max("run"), *map(F.max, delivered)).first()
+        run = max(last_run or 0, folded) + 1
+        if last_day is not None and last_day > date.fromisoformat(process_date):
+            return fold_signin_batch(wh.spark.createDataFrame([], PROFILE_COLUMNS), _sign_in_days(dated), process_date)
+        if max_delay is not None and last_day is not None:
+            late = F.col("loaded_at") >= F.lit(newest[0]).cast("timestamp_ntz") - F.expr(f"INTERVAL {max_delay}")
+            dated = dated.filter((F.col("at") >= F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")) | late)
+    fresh = _sign_in_days(dated, delivered)
+    if counted is not None:
+        known = counted if max_delay is None else wh.read_touched(COUNTED, fresh)
+        fresh = fresh.join(known.select("sign_in_id"), "sign_in_id", "left_anti")
+    wh.upsert(COUNTED, fresh.withColumn("run", F.lit(run)), gate_keys=())
+    missing = wh.read(COUNTED.name).filter(F.col("run") > folded)
+    totals = fold_signin_batch(state, missing, process_date).withColumn("folded_run", F.lit(run))
+    wh.write_version(PROFILE_TABLE, totals, keys=("person_id",))
+    return wh.read(PROFILE_TABLE).drop("folded_run")
+
+
+def _sign_in_days(sign_in: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """One row per sign-in: its id, person and day."""
+    return unique_sign_ins(sign_in.select("sign_in_id", "person_id", F.to_date("at").alias("day"), *more))
 
 
 # ---- jobs ----------------------------------------------------------------------

@@ -224,9 +224,18 @@ _TABLES: dict[str, tuple[tuple[str, ...], list[tuple[str, str, str]]]] = {
 PUBLISHED = tuple(_TABLES)
 
 
+# The facts grow with the business and are kept in parts, so that an upsert costs what its batch touches.
+_PARTS = {
+    "fact_sales_line": "line_id div 10000000",
+    "fact_purchase_line": "substring(original_order_no, 1, 5)",
+    "fact_login_daily": "date_format(day, 'yyyy-MM')",
+    "fact_activity_daily": "date_format(day, 'yyyy-MM')",
+}
+
+
 def spec(name: str) -> TableSpec:
     keys, cols = _TABLES[name]
-    return TableSpec(name, keys, {c: text for c, _, text in cols})
+    return TableSpec(name, keys, {c: text for c, _, text in cols}, _PARTS.get(name))
 
 
 _SIMPLE_TYPES = {
@@ -279,7 +288,7 @@ def declare_tables(wh: Warehouse, replace: bool = False) -> DataFrame:
             rows.append((name, len(wh.read(name).columns), False))
             continue
         schema = declared_schema(name)
-        wh.write_version(name, spark.createDataFrame([], schema), keys=(), comments=spec(name).comments)
+        wh.full_refresh(spec(name), spark.createDataFrame([], schema), gate_keys=())
         rows.append((name, len(schema.fields), True))
     return spark.createDataFrame(rows, "table_name STRING, columns INT, created BOOLEAN")
 

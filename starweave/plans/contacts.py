@@ -14,15 +14,21 @@ Id rules:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions import blank_to_null, non_blank_key, norm_key, prefixed_id
 from starweave.operators.identity import connected_components, follow_pointers, left_lookup, walk_pointer_chains
+from starweave.operators.quality import KeyGateError
 from starweave.plans.catalog import conform, spec
-from starweave.sinks.warehouse import Warehouse, publish, run_load
+from starweave.session import ensure_checkpoint_dir
+from starweave.sinks.warehouse import Warehouse, merge_upsert, publish, run_load
 from starweave.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 WORK_EMAIL_KIND = "CE"  # e-mail kind of the work address; it is the one with a blank location
 REDIRECT_HOPS = 2
 
@@ -231,6 +237,32 @@ def publish_contacts(wh: Warehouse, src: Sources, raise_errors: bool = True) ->
     return results
 
 
+def upsert_golden_contacts(wh: Warehouse, golden: DataFrame) -> DataFrame:
+    """Reload the golden contacts in upsert mode and report what became of every stitched id.
+
+    ``outcome`` is ``inserted``, ``replaced`` (also with equal values) or
+    ``kept``, for ids that lost their golden row: they stay until a full
+    refresh. An id with several golden rows fails the key gate. Then nothing is
+    published, the failure is logged, and the rows returned show the merge
+    without those ids, which ``golden_contact_conflicts`` lists.
+    """
+    name = "dim_contact"
+    before = wh.spark.read.schema(wh.read(name).schema).parquet(wh.location(name))  # this version stays readable
+    with wh.staged(golden, name) as rows:
+        result = run_load(wh, spec(name), rows, mode="upsert", raise_errors=False)
+        if result.error is not None and not isinstance(result.error, KeyGateError):
+            raise result.error
+        if result.error is not None:
+            log.warning("%d stitched ids have several golden rows; dim_contact stays as it was", result.error.report.duplicate_keys)
+            rows = rows.join(golden_contact_conflicts(rows), "stitched_id", "left_anti")
+        outcome = F.when(~F.col("_in_source"), "kept").when(F.col("_in_target"), "replaced").otherwise("inserted")
+        merged = merge_upsert(before, rows, spec(name).keys).select("stitched_id", "first_name", "last_name", "email", outcome.alias("outcome"))
+        ensure_checkpoint_dir(wh.spark)
+        merged = merged.checkpoint()
+    log.info("golden contacts by outcome: %s", dict(merged.groupBy("outcome").count().collect()))
+    return merged
+
+
 def dim_contact_a_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Publish dim_contact_a by full refresh into a fresh warehouse and read it back by name."""
     wh = Warehouse.fresh(spark, "dim_contact_a")

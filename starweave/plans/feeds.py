@@ -25,7 +25,8 @@ from starweave.operators.quality import (
     table_diff,
 )
 from starweave.operators.versions import latest_rows_with_ties, latest_version, snapshot_as_of, version_changes
-from starweave.sinks.warehouse import AuditContext, TableSpec, Warehouse, ensure_checkpoint_dir, run_load
+from starweave.session import ensure_checkpoint_dir
+from starweave.sinks.warehouse import AuditContext, TableSpec, Warehouse, run_load
 from starweave.sources.tables import Sources
 
 SALES_KEY = ("line_id",)
@@ -39,11 +40,10 @@ PREVIEW_ROWS = 100
 PREVIEW_COLUMNS = ["line_id", "loaded_at", "ordered_at", "status", "location", "amount"]
 MEMBER_REFERENCE_COLUMNS = ["xref", "email", "master_id"]
 
-# Line-keyed copies of the feeds are upserted again and again, so they are stored bucketed on their key:
-# each upsert then shuffles only the incoming rows. This is the least number of buckets; see TableSpec.
-FEED_BUCKETS = 32
-SALES_FEED = TableSpec("sales_line_current", SALES_KEY, buckets=FEED_BUCKETS)
-PURCHASE_FEED = TableSpec("purchase_line_current", PURCHASE_KEY, buckets=FEED_BUCKETS)
+# Line-keyed copies of the feeds are upserted again and again, so they are kept in parts by key: a part holds ten
+# million sales lines, or the lines of a million purchase orders. New and re-sent lines mostly fall into a few of them.
+SALES_FEED = TableSpec("sales_line_current", SALES_KEY, part_by="line_id div 10000000")
+PURCHASE_FEED = TableSpec("purchase_line_current", PURCHASE_KEY, part_by="substring(original_order_no, 1, 5)")
 
 
 # ---- versions and snapshots --------------------------------------------------------
@@ -96,23 +96,19 @@ def purchase_current_from(purchase_line: DataFrame, at: str = PURCHASE_SPLIT_AT)
 
 # ---- batched upserts --------------------------------------------------------------
 
-def batch_metrics(pending: DataFrame, keys: list[str], existing_keys: DataFrame | None, base_total: int) -> DataFrame:
+def batch_metrics(pending: DataFrame, keys: list[str], base_total: int) -> DataFrame:
     """Per batch: collapsed rows, keys inserted, keys updated and table size afterwards.
 
-    ``pending`` has the key columns and ``_batch``. A key is inserted by the
-    first pending batch that carries it unless it already exists; every other
-    occurrence is an update, even with unchanged values.
+    ``pending`` has the key columns, ``_batch`` and ``_stored``, which is NULL
+    for keys that the table lacks. Such a key is inserted by the first pending
+    batch that carries it; every other occurrence is an update, even with
+    unchanged values.
     """
-    pairs = pending.select(*keys, "_batch").distinct()
+    pairs = pending.select(*keys, "_batch", F.col("_stored").isNull().alias("_new")).distinct()
     first = pairs.groupBy(*keys).agg(F.min("_batch").alias("_first"))
-    if existing_keys is not None:
-        old = existing_keys.select(*keys).distinct().withColumn("_old", F.lit(True))
-        first = first.join(old, keys, "left")
-    else:
-        first = first.withColumn("_old", F.lit(None).cast("boolean"))
+    inserted = (F.col("_batch") == F.col("_first")) & F.col("_new")
     per = pairs.join(first, keys).groupBy(F.col("_batch").alias("load_date")).agg(
-        F.count(F.lit(1)).alias("batch_rows"),
-        F.count_if((F.col("_batch") == F.col("_first")) & F.col("_old").isNull()).alias("inserted"),
+        F.count(F.lit(1)).alias("batch_rows"), F.count_if(inserted).alias("inserted")
     )
     per = per.withColumn("updated", F.col("batch_rows") - F.col("inserted"))
     # One row per batch day: the running total is a window over a table bounded by the number of days.
@@ -128,6 +124,7 @@ def upsert_batches(
     feed: DataFrame,
     order_col: str,
     context: AuditContext = AuditContext(sub_module="feeds"),
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Apply the feed's daily batches (calendar date of ``order_col``) in order, never deleting.
 
@@ -139,61 +136,61 @@ def upsert_batches(
     checked on its own: within a batch repeats collapse to one row per key,
     and a batch with a NULL key stops the run there, after the batches
     before it. One audit row is appended per batch, with the time of the
-    merge that applied it.
+    merge that applied it, also when a run is stopped and started again.
 
     The table itself tells what is still to be applied: the rows whose key it
     lacks or holds with an earlier ``order_col``. So a rerun resumes where a
     stopped one ended, and a row that arrives late for a day already applied
-    is applied too.
+    is applied too. ``max_delay`` (such as ``"30 days"``) promises that no row
+    joins the feed later than that after newer ones; then only the end of the
+    feed, and the parts of the table that it touches, are read.
 
     Returns the per-batch metrics of the batches applied in this call.
     """
-    keys = list(spec.keys)
-    spark = wh.spark
-    trigger = datetime.now(timezone.utc)
-    existed = wh.exists(spec.name)
+    wh.recover(spec.name)
     batched = feed.withColumn("_batch", F.to_date(order_col))
-    if existed:
-        stored = wh.read(spec.name).select(*keys, F.col(order_col).alias("_stored"))
-        newer = F.col("_stored").isNull() | (F.col(order_col) > F.col("_stored"))
-        batched = batched.join(stored, keys, "left").filter(newer).select(*batched.columns)
+    if not wh.exists(spec.name):
+        return _apply_batches(wh, spec, batched.withColumn("_stored", F.lit(None).cast(feed.schema[order_col].dataType)), order_col, context)
+    table = wh.read(spec.name)
+    if max_delay is not None:
+        newest = table.agg(F.max(order_col)).first()[0]
+        if newest is not None:
+            batched = batched.filter(F.col(order_col) >= F.lit(newest).cast(feed.schema[order_col].dataType) - F.expr(f"INTERVAL {max_delay}"))
+        table = wh.read_touched(spec, batched)
+    stored = table.select(*spec.keys, F.col(order_col).alias("_stored"))
+    newer = F.col("_stored").isNull() | (F.col(order_col) > F.col("_stored"))
+    with wh.staged(batched.join(stored, list(spec.keys), "left").filter(newer).select(*batched.columns, "_stored"), spec.name) as pending:
+        return _apply_batches(wh, spec, pending, order_col, context)
+
+
+def _apply_batches(wh: Warehouse, spec: TableSpec, pending: DataFrame, order_col: str, context: AuditContext) -> DataFrame:
+    """Merge the ``pending`` rows into the table, up to the first batch with a NULL key."""
+    keys, spark = list(spec.keys), wh.spark
+    trigger, t0 = datetime.now(timezone.utc), time.monotonic()
     # Gate every pending batch in one pass; duplicates cannot survive collapsing, NULL keys can.
-    null_cond = F.col(keys[0]).isNull()
-    for k in keys[1:]:
-        null_cond = null_cond | F.col(k).isNull()
-    failing = batched.filter(null_cond).agg(F.min("_batch"), F.count(F.lit(1))).first()
-    stop_at, stop_rows = failing[0], failing[1]
-    applicable = batched.filter(F.col("_batch") < F.lit(stop_at)) if stop_at is not None else batched
-
-    base_total = wh.read(spec.name).count() if existed else 0
+    stop_at, stop_rows = null_keys(pending, keys).agg(F.min("_batch"), F.count(F.lit(1))).first()
+    applicable = pending.filter(F.col("_batch") < F.lit(stop_at)) if stop_at is not None else pending
+
     ensure_checkpoint_dir(spark)
-    metrics = batch_metrics(applicable, keys, wh.read(spec.name) if existed else None, base_total).checkpoint()
-    rows = metrics.orderBy("load_date").collect()
-    app_id = context.app_id or spark.sparkContext.applicationId
-    t0 = time.monotonic()
-
-    def logged(row, status: str, error: Exception | None = None) -> tuple:
-        written, name = (int(row["batch_rows"]), None) if error is None else (0, type(error).__name__)
-        return (app_id, context.module, f"{context.sub_module}:{row['load_date']}", spec.name, status, written,
-                float(time.monotonic() - t0), trigger, name, error and str(error), None)
-
-    audit = []
-    if rows:
-        collapsed = latest_version(applicable.drop("_batch"), keys, order_col)
+    metrics = batch_metrics(applicable, keys, wh.read(spec.name).count() if wh.exists(spec.name) else 0).checkpoint()
+    batches = metrics.orderBy("load_date").collect()
+
+    def logged(day: object, rows: int, error: Exception | None = None) -> tuple:
+        failure = (None, None) if error is None else (type(error).__name__, str(error))
+        return (context.app_id or spark.sparkContext.applicationId, context.module, f"{context.sub_module}:{day}", spec.name,
+                "Failure" if error else "Success", rows, time.monotonic() - t0, trigger, *failure, None)
+
+    if batches:
+        latest = latest_version(applicable.drop("_batch", "_stored"), keys, order_col)
         try:
-            wh.upsert(spec, collapsed, newer_than=order_col)
+            wh.upsert(spec, latest, newer_than=order_col, log_rows=lambda _: [logged(b["load_date"], b["batch_rows"]) for b in batches])
         except Exception as exc:
-            wh.append_audit([logged(r, "Failure", exc) for r in rows])
+            wh.append_audit(spec.name, [logged(b["load_date"], 0, exc) for b in batches])
             raise
-        audit = [logged(r, "Success") for r in rows]
-    if stop_at is not None:
-        err = KeyGateError(f"{spec.name} batch {stop_at}", GateReport(tuple(keys), 0, int(stop_rows)))
-        audit.append((app_id, context.module, f"{context.sub_module}:{stop_at}", spec.name, "Failure", 0, 0.0, trigger,
-                      type(err).__name__, str(err), None))
-    if audit:
-        wh.append_audit(audit)
     if stop_at is not None:
-        raise KeyGateError(f"{spec.name} batch {stop_at}", GateReport(tuple(keys), 0, int(stop_rows)))
+        error = KeyGateError(f"{spec.name} batch {stop_at}", GateReport(tuple(keys), 0, int(stop_rows)))
+        wh.append_audit(spec.name, [logged(stop_at, 0, error)])
+        raise error
     return metrics
 
 

@@ -4,22 +4,24 @@ Only two chains depend on each other: contacts (A, then B, then golden) and
 locations (A, then B, then golden). Dependent loads read their inputs back
 from the catalog, as published, rather than recomputing them. A failing
 load is audited and reported but does not stop unrelated loads; a load
-whose input failed is reported as failed too. Every run rebuilds each table
-from scratch by full refresh, so a rerun after a stop gives the same tables.
+whose input failed is reported as failed too. The nightly build makes each
+table from scratch by full refresh, so a rerun after a stop gives the same
+tables; ``upsert_star`` updates the published ones in place.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions import is_blank
-from starweave.plans.activity import build_fact_activity_daily, build_fact_login_daily, publish_activity_daily
+from starweave.plans.activity import AS_OF_YEAR, build_fact_activity_daily, build_fact_login_daily, publish_activity_daily
 from starweave.plans.calendar import dim_calendar_from
 from starweave.plans.catalog import PUBLISHED, column_comments, declare_tables, spec
 from starweave.plans.contacts import build_dim_contact_a, build_dim_contact_b, golden_contact_rows
@@ -31,7 +33,7 @@ from starweave.plans.orders import (
     fact_purchase_line_from,
     fact_sales_line_from,
 )
-from starweave.sinks.warehouse import AUDIT_TABLE, AuditContext, LoadResult, Warehouse, run_load
+from starweave.sinks.warehouse import AuditContext, LoadResult, Warehouse, run_load
 from starweave.sources.tables import Sources
 
 # Load order: independent tables first, each dependent table after its inputs.
@@ -59,68 +61,119 @@ DEPENDS_ON = {
 }
 
 
-def _builders(spark: SparkSession, src: Sources, wh: Warehouse) -> dict:
+def _builders(src: Sources, read: Callable[[str], DataFrame], as_of_year: int = AS_OF_YEAR) -> dict[str, Callable[[], DataFrame]]:
+    """How each table is made from the extracts and, through ``read``, from the tables it depends on."""
+    as_of = f"{as_of_year}-12-31 23:59:59"
     return {
         "dim_channel": lambda: build_dim_channel(src.sales_line),
         "dim_business_line": lambda: build_dim_business_line(src.sales_line),
         "dim_product": lambda: build_dim_product(src.product_catalog),
-        "fact_sales_line": lambda: fact_sales_line_from(src),
-        "fact_login_daily": lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master),
-        "dim_location_a": lambda: build_dim_location_a(src.site_master),
+        "fact_sales_line": lambda: fact_sales_line_from(src, as_of_year),
+        "fact_login_daily": lambda: build_fact_login_daily(src.sign_in, src.person_contact, src.site_master, as_of_year),
+        "fact_activity_daily": lambda: build_fact_activity_daily(src.usage_event),
+        "dim_location_a": lambda: build_dim_location_a(src.site_master, as_of),
         "dim_contact_a": lambda: build_dim_contact_a(src.person_contact),
-        "dim_calendar": lambda: dim_calendar_from(spark, src),
-        "dim_contact_b": lambda: build_dim_contact_b(src.member_contact, src.master_person, wh.read("dim_contact_a")),
-        "dim_location_b": lambda: build_dim_location_b(src.facility, wh.read("dim_location_a")),
-        "fact_purchase_line": lambda: fact_purchase_line_from(src),
-        "dim_location": lambda: build_dim_location(wh.read("dim_location_a"), wh.read("dim_location_b")),
-        "dim_contact": lambda: golden_contact_rows(wh.read("dim_contact_a"), wh.read("dim_contact_b")),
+        "dim_calendar": lambda: dim_calendar_from(src.spark, src),
+        "dim_contact_b": lambda: build_dim_contact_b(src.member_contact, src.master_person, read("dim_contact_a")),
+        "dim_location_b": lambda: build_dim_location_b(src.facility, read("dim_location_a"), as_of),
+        "fact_purchase_line": lambda: fact_purchase_line_from(src, as_of_year),
+        "dim_location": lambda: build_dim_location(read("dim_location_a"), read("dim_location_b")),
+        "dim_contact": lambda: golden_contact_rows(read("dim_contact_a"), read("dim_contact_b")),
     }
 
 
-def build_waves(order: tuple[str, ...] = BUILD_ORDER) -> list[list[str]]:
-    """Group the loads into waves: each load comes after every load it reads."""
-    waves: list[list[str]] = []
-    placed: dict[str, int] = {}
-    for name in order:
-        level = 1 + max((placed[d] for d in DEPENDS_ON.get(name, ())), default=-1)
-        placed[name] = level
-        while len(waves) <= level:
-            waves.append([])
-        waves[level].append(name)
-    return waves
+def _context(spark: SparkSession, name: str) -> AuditContext:
+    return AuditContext(sub_module=name, app_id=f"{spark.sparkContext.applicationId}:{uuid.uuid4().hex[:8]}")
+
+
+def run_when_ready(
+    names: Sequence[str], load: Callable[[str, Mapping[str, LoadResult]], LoadResult], parallel_loads: int
+) -> dict[str, LoadResult]:
+    """Run each load as soon as the loads it depends on are done, up to ``parallel_loads`` as concurrent Spark jobs."""
+    waiting, running, results = list(names), {}, {}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        while waiting or running:
+            for name in [n for n in waiting if all(d in results for d in DEPENDS_ON.get(n, ()))]:
+                waiting.remove(name)
+                running[pool.submit(load, name, results)] = name
+            for done in wait(running, return_when=FIRST_COMPLETED).done:
+                results[running.pop(done)] = done.result()
+    return results
 
 
 def build_star(
-    spark: SparkSession, src: Sources, wh: Warehouse, context: AuditContext | None = None, parallel_loads: int = 4
+    spark: SparkSession,
+    src: Sources,
+    wh: Warehouse,
+    context: AuditContext | None = None,
+    parallel_loads: int = 4,
+    as_of_year: int = AS_OF_YEAR,
 ) -> list[LoadResult]:
     """Run the fourteen full-refresh loads into ``wh`` and return their outcomes in load order.
 
-    Loads of one wave do not read each other, so up to ``parallel_loads`` of
-    them run as concurrent Spark jobs; on a cluster the small dimensions
-    then load while a large fact is still running. A load whose input
-    failed is reported as failed without running.
+    A load starts when its inputs are published; on a cluster the small
+    dimensions then load while a large fact is still running. A load whose
+    input failed is reported as failed without running.
     """
-    ctx = context or AuditContext(sub_module="nightly", app_id=f"{spark.sparkContext.applicationId}:{uuid.uuid4().hex[:8]}")
-    builders = _builders(spark, src, wh)
-    results: dict[str, LoadResult] = {}
+    ctx = context or _context(spark, "nightly")
+    builders = _builders(src, wh.read, as_of_year)
 
-    def load(name: str) -> LoadResult:
+    def load(name: str, results: Mapping[str, LoadResult]) -> LoadResult:
         missing = [d for d in DEPENDS_ON.get(name, ()) if results[d].status != "Success"]
         if missing:
             err = RuntimeError(f"{name} not loaded: input(s) {', '.join(missing)} failed")
-            wh.append_audit([(ctx.app_id, ctx.module, ctx.sub_module, name, "Failure", 0, 0.0, None, type(err).__name__, str(err), None)])
+            wh.append_audit(name, [(ctx.app_id, ctx.module, ctx.sub_module, name, "Failure", 0, 0.0, None, type(err).__name__, str(err), None)])
             return LoadResult(name, "Failure", 0, 0.0, None, err)
         if name == "fact_activity_daily":
             return publish_activity_daily(wh, src.usage_event, context=ctx, raise_errors=False)
         return run_load(wh, spec(name), builders[name], context=ctx, raise_errors=False)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
-        for wave in build_waves():
-            with wh.batched_audit():  # one log write after each wave
-                results.update(zip(wave, pool.map(load, wave)))
+    results = run_when_ready(BUILD_ORDER, load, parallel_loads)
     return [results[n] for n in BUILD_ORDER]
 
 
+def upsert_star(
+    spark: SparkSession, src: Sources, wh: Warehouse, context: AuditContext | None = None, parallel_loads: int = 4
+) -> DataFrame:
+    """Bring a published star up to date in upsert mode and report, per table, what that changed.
+
+    Covers all tables but the calendar, which is only ever made anew. A table
+    that others are built from is written once as it comes from the extracts:
+    they read that, not the published table, which also holds retained rows.
+    A load that fails its key gate leaves its table as it was.
+
+    ``updated`` counts matched rows that got another value, ``retained`` the
+    rows whose key the extracts no longer give.
+    """
+    ctx = context or _context(spark, "upsert")
+    inputs: dict[str, DataFrame] = {}
+    builders = _builders(src, inputs.__getitem__)
+    shared = {d for needed in DEPENDS_ON.values() for d in needed}
+    names = [n for n in BUILD_ORDER if n != "dim_calendar"]
+
+    with ExitStack() as written:
+
+        def source(name: str) -> DataFrame:
+            if name in shared:
+                inputs[name] = written.enter_context(wh.staged(builders[name](), name))
+                return inputs[name]
+            return builders[name]()
+
+        def load(name: str, _: Mapping[str, LoadResult]) -> LoadResult:
+            return run_load(wh, spec(name), lambda: source(name), mode="upsert", context=ctx, raise_errors=False)
+
+        results = run_when_ready(names, load, parallel_loads)
+
+    def report(name: str) -> tuple:
+        rows, stats = wh.read(name).count() if wh.exists(name) else 0, results[name].stats
+        counts = (stats.inserted, stats.changed, rows - stats.inserted - stats.updated) if stats else (0, 0, 0)
+        return (name, results[name].status, *counts, rows)
+
+    return spark.createDataFrame(
+        [report(n) for n in names], "table_name STRING, status STRING, inserted BIGINT, updated BIGINT, retained BIGINT, rows_after BIGINT"
+    )
+
+
 def outcome_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     """One row per load: table name, status and rows written (a small report of the run)."""
     return spark.createDataFrame(
@@ -137,9 +190,9 @@ def nightly_star_build_job(spark: SparkSession, source_root: str) -> DataFrame:
 def load_audit_job(spark: SparkSession, source_root: str) -> DataFrame:
     """The run-log rows one nightly build appended (earlier rows of the log stay)."""
     wh = Warehouse.fresh(spark, "audit")
-    ctx = AuditContext(sub_module="nightly", app_id=f"{spark.sparkContext.applicationId}:{uuid.uuid4().hex[:8]}")
+    ctx = _context(spark, "nightly")
     build_star(spark, Sources(spark, source_root), wh, ctx)
-    return wh.read(AUDIT_TABLE).filter(F.col("app_id") == F.lit(ctx.app_id))
+    return wh.audit().filter(F.col("app_id") == F.lit(ctx.app_id))
 
 
 #: Declared references: (table, column, table referred to, its column).
@@ -198,10 +251,10 @@ def star_reference_check_job(spark: SparkSession, source_root: str) -> DataFrame
     """
     src = Sources(spark, source_root)
     wh = Warehouse.fresh(spark, "references")
-    builders = _builders(spark, src, wh) | {"fact_activity_daily": lambda: build_fact_activity_daily(src.usage_event)}
+    builders = _builders(src, wh.read)
     needed = {t for table, _, target, _ in REFERENCES for t in (table, target)}
-    for wave in build_waves():
-        for name in needed.intersection(wave):
+    for name in BUILD_ORDER:
+        if name in needed:
             wh.write_version(name, builders[name](), keys=())
     return check_references({name: wh.read(name) for name in needed})
 

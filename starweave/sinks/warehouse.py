@@ -1,108 +1,80 @@
 """Published tables: full refresh, upsert with schema evolution, and the load audit.
 
-Tables are plain parquet registered in the session catalog. Every write goes
-to a new version folder under the table's folder; the key gate then checks
-the staged files (reading only the key columns) and, if it passes, the
-catalog entry is pointed at the new folder. So:
+Tables are parquet, known to the session catalog. No load changes a file that
+readers use: it writes new files, checks their key, and only then points the
+catalog at them in one step. So:
 
 * the source plan runs once per load, not once for the gate and again for
   the write;
-* a failed gate or a failed job leaves the published table as it was, and
-  the rejected version folder, which this run made, is removed;
-* an upsert reads the current version while writing the next one, which
-  plain parquet could not do in place.
-
-The catalog switch is one ``SET LOCATION`` when the schema is unchanged;
-a changed schema (or a bucketed table) recreates the external entry, which
-is not atomic for concurrent readers. Either way one writer per table is
-assumed.
+* a failed gate or a stopped load leaves the published table as it was;
+* an upsert reads the current rows while it writes the next ones.
+
+There are two layouts. A *plain* table is written whole by each load. A table
+whose ``TableSpec`` has ``part_by`` is kept *in parts*, by ranges of its key:
+an upsert reads and writes only the parts that its batch touches. Its files
+belong to a stored table with one partition per part and version; under the
+table's name readers find a view of the current version of each part.
+
+One writer per table is assumed. Superseded versions stay on disk, because
+readers may still use them.
 """
 
 from __future__ import annotations
 
 import logging
-import threading
+import re
 import time
 import traceback
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.operators.quality import GateReport, KeyGateError, gate_report, key_gate
-from starweave.session import ensure_checkpoint_dir, shared_dir
+from starweave.operators.quality import GateReport, KeyGateError, key_gate
+from starweave.session import shared_dir
+from starweave.sinks.files import matching, path_exists, remove_own_folder
+from starweave.sinks.load_log import LoadLog
 
 log = logging.getLogger(__name__)
 
-AUDIT_TABLE = "load_audit"
-
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("app_id", T.StringType()),
-        T.StructField("module", T.StringType()),
-        T.StructField("sub_module", T.StringType()),
-        T.StructField("job", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("records_written", T.LongType()),
-        T.StructField("elapsed_time_s", T.FloatType()),
-        T.StructField("trigger_time", T.TimestampType()),
-        T.StructField("exc_type", T.StringType()),
-        T.StructField("exc_msg", T.StringType()),
-        T.StructField("stack_trace", T.StringType()),
-    ]
-)
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the current run created (a rejected staging version)."""
-    p, fs = _hadoop_path(spark, path)
-    fs.delete(p, True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+#: Partition column of the stored tables: "<part>@<version>".
+PART = "_part"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A published table: its name, its key, the descriptions of its columns, and optional buckets.
-
-    With ``buckets`` the table is stored bucketed (hash-partitioned and
-    sorted) on its key. An upsert then reads the target without a shuffle,
-    shuffles only the incoming rows into the same buckets, and writes each
-    merged bucket back from the task that holds it; the key gate also runs
-    without a shuffle. ``buckets`` is the least number: a table gets as many
-    as the session has shuffle partitions, and more when that number grows.
+    """A published table: its name, its key, the descriptions of its columns, and how it is cut into parts.
+
+    ``part_by`` is a SQL expression over key columns, such as
+    ``line_id div 10000000``. Choose it so that a part is a few gigabytes at
+    most and a usual batch falls into few parts. It takes effect when the
+    table is created; a table that exists as a plain one stays plain.
     """
 
     name: str
     keys: tuple[str, ...]
     comments: Mapping[str, str] = field(default_factory=dict)
-    buckets: int | None = None
+    part_by: str | None = None
+
+    def part(self) -> Column:
+        """The part that a row belongs to, as text without quotes or ``@``."""
+        return F.url_encode(F.coalesce(F.expr(self.part_by).cast("string"), F.lit("")))
 
 
 @dataclass
 class WriteStats:
+    """What a load wrote. ``changed`` counts the updated rows with a new value in any column."""
+
     rows_written: int
     inserted: int | None = None
     updated: int | None = None
+    changed: int | None = None
     held_back: int | None = None
     gate: GateReport | None = None
 
@@ -117,6 +89,20 @@ class LoadResult:
     error: BaseException | None = None
 
 
+@dataclass(frozen=True)
+class Parts:
+    """What the view of a table in parts shows: the stored table and the version of each part."""
+
+    table: str
+    versions: Mapping[str, str]
+
+    def names(self) -> list[str]:
+        return [f"{part}@{version}" for part, version in sorted(self.versions.items())]
+
+
+LogRows = Callable[[WriteStats], Sequence[tuple]]
+
+
 class Warehouse:
     """A catalog namespace of published parquet tables rooted at one shared folder."""
 
@@ -124,8 +110,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        self._held_audit: list[tuple] | None = None
-        self._audit_lock = threading.Lock()
+        self.log = LoadLog(spark, self.root, namespace)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}'")
 
     @classmethod
@@ -144,72 +129,104 @@ class Warehouse:
         """Resolve a published table by name through the catalog."""
         return self.spark.table(self.qualified(name))
 
-    def location(self, name: str) -> str | None:
+    def _described(self, name: str, field: str) -> str | None:
         if not self.exists(name):
             return None
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        return None
-
-    def _new_version(self, name: str) -> str:
-        return f"{self.root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-    def _discard(self, path: str, staging: str | None) -> None:
-        """Remove a rejected version this run staged: its catalog entry and its folder."""
-        if staging and self.exists(staging):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
-        if path_exists(self.spark, path):
-            remove_own_folder(self.spark, path)
-
-    def bucket_count(self, name: str) -> int | None:
-        """Number of buckets of a published table, or None when it is not bucketed."""
-        for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect():
-            if r["col_name"] == "Num Buckets":
-                return int(r["data_type"])
-        return None
-
-    def _buckets_for(self, spec: TableSpec) -> int | None:
-        """Buckets of the next version of a bucketed table: never fewer than shuffle partitions or than it has."""
-        if not spec.buckets:
+        return next((r["data_type"] for r in rows if r["col_name"] == field), None)
+
+    def location(self, name: str) -> str | None:
+        """Folder of the version that a plain table shows."""
+        return self._described(name, "Location")
+
+    def parts(self, name: str) -> Parts | None:
+        """What a table in parts shows; None for a plain table or a missing one."""
+        text = self._described(name, "View Text")
+        if text is None:
             return None
-        have = (self.bucket_count(spec.name) or 0) if self.exists(spec.name) else 0
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return min(most, max(spec.buckets, have, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+        table = re.search(r"FROM `[^`]*`\.`([^`]*)`", text).group(1)
+        return Parts(table, dict(re.findall(r"'([^'@]*)@([^']*)'", text)))
 
-    def _repoint(self, name: str, path: str, schema: T.StructType, buckets: int | None) -> bool:
+    @contextmanager
+    def staged(self, df: DataFrame, name: str) -> Iterator[DataFrame]:
+        """``df`` written once, for steps that read it several times; its folder goes when the block ends."""
+        path = f"{self.root}/_staged/{name}-{_new_version()}"
+        try:
+            df.write.parquet(path)
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            if path_exists(self.spark, path):
+                remove_own_folder(self.spark, path)
+
+    # ---- publishing -------------------------------------------------
+
+    def recover(self, name: str) -> None:
+        """Finish what a stopped load of ``name`` left undone: a switch between two tables, or its log rows."""
+        if not self.exists(name) and self.exists(_replaced(name)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(_replaced(name))} RENAME TO {self.qualified(name)}")
+        if (parts := self.parts(name)) is not None:
+            self.log.complete(name, parts.versions.values())
+        elif location := self.location(name):
+            self.log.complete(name, [location.rstrip("/").rsplit("/", 1)[1]])
+
+    def _publish(self, name: str, version: str, rows: Sequence[tuple], switch: Callable[[], None]) -> None:
+        """Switch readers to ``version`` so that its log rows are entered exactly once, whenever the load stops."""
+        record = self.log.prepare(name, version, rows) if rows else None
+        switch()
+        self.log.enter(record)
+
+    def _repoint(self, name: str, path: str, schema: T.StructType) -> bool:
         """Move an existing catalog entry to a new version folder without ever dropping it.
 
         New columns and changed descriptions are entered first; old files read
         as NULL there. False if the entry can't describe the new version.
         """
-        if not self.exists(name) or self.bucket_count(name) != buckets:
+        if not self.exists(name) or not self._accepts(name, schema):
             return False
-        old, new = {f.name: f for f in self.read(name).schema}, {f.name: f for f in schema}
-        if any(n not in new or new[n].dataType != f.dataType for n, f in old.items()):
-            return False
-
-        def described(f: T.StructField) -> str:
-            text = f.metadata.get("comment")
-            return "" if text is None else " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
         table = self.qualified(name)
-        if added := [f"`{f.name}` {f.dataType.simpleString()}{described(f)}" for n, f in new.items() if n not in old]:
-            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+        self._add_columns(name, schema)
+        old, new = {f.name: f for f in self.read(name).schema}, {f.name: f for f in schema}
         for n, f in old.items():
-            if described(new[n]) and described(new[n]) != described(f):
-                self.spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{n}`{described(new[n])}")
+            if _described(new[n]) and _described(new[n]) != _described(f):
+                self.spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{n}`{_described(new[n])}")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
         return True
 
+    def _accepts(self, name: str, schema: T.StructType) -> bool:
+        """Whether a table can take files of ``schema``: no column gone or of another type."""
+        new = {f.name: f.dataType for f in schema}
+        return all(new.get(f.name) == f.dataType for f in self.read(name).schema if f.name != PART)
+
+    def _add_columns(self, name: str, schema: T.StructType) -> None:
+        have = set(self.read(name).columns)
+        if added := [f"`{f.name}` {f.dataType.simpleString()}{_described(f)}" for f in schema if f.name not in have]:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({', '.join(added)})")
+
     def _register(self, name: str, path: str, schema: T.StructType) -> None:
-        """Publish a version folder; the entry is recreated only where a column changed its type or is gone."""
-        if self._repoint(name, path, schema, None):
+        """Publish a version folder of a plain table.
+
+        Where a column changed its type or is gone, a new entry is needed. The
+        old one is put aside until it stands; ``recover`` brings it back if the
+        load stops in between.
+        """
+        if self._repoint(name, path, schema):
             return
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(_replaced(name))}")
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(_replaced(name))}")
         self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source="parquet", schema=schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(_replaced(name))}")
+
+    def _show(self, name: str, shown: Parts, columns: Sequence[str]) -> None:
+        """Make the view ``name`` show ``shown``."""
+        parts = ", ".join(f"'{p}'" for p in shown.names())
+        where = f"{PART} IN ({parts})" if parts else "false"
+        verb = "ALTER" if self.exists(name) else "CREATE"
+        selected = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS SELECT {selected} FROM {self.qualified(shown.table)} WHERE {where}")
+
+    # ---- writing ----------------------------------------------------
 
     def write_version(
         self,
@@ -217,154 +234,188 @@ class Warehouse:
         df: DataFrame,
         keys: Sequence[str],
         comments: Mapping[str, str] | None = None,
-        extra_metrics: Mapping[str, F.Column] | None = None,
+        extra_metrics: Mapping[str, Column] | None = None,
         helper_columns: Sequence[str] = (),
-        buckets: int | None = None,
-        aligned: bool = False,
-        bucket_keys: Sequence[str] = (),
+        log_rows: LogRows | None = None,
     ) -> WriteStats:
-        """Write ``df`` as the next version of ``name``, gate it on ``keys`` and publish it.
+        """Write ``df`` as the next version of the plain table ``name``, gate it on ``keys`` and publish it.
 
         ``extra_metrics`` are observed on the same pass as the write;
-        ``helper_columns`` feed them and are dropped before writing. With
-        ``buckets`` the version is stored bucketed on ``bucket_keys`` (default
-        ``keys``); ``aligned``
-        says the rows are already hash-partitioned into those buckets (as
-        the output of a merge with a bucketed target is), so no shuffle is
-        added before the write. Raises
+        ``helper_columns`` feed them and are dropped before writing. Raises
         ``KeyGateError`` (after removing the staged folder) when the key has
         duplicates or NULLs; the published table is then unchanged.
         """
-        df = _with_comments(df, comments or {})
-        obs = Observation(f"write_{name}_{uuid.uuid4().hex[:6]}")
-        metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (extra_metrics or {}).items()]
-        path = self._new_version(name)
-        staging = f"{name}__staged_{uuid.uuid4().hex[:8]}" if buckets else None
+        version = _new_version()
+        path = f"{self.root}/{name}/{version}"
+        observed, stats = _observed(_with_comments(df, comments or {}), extra_metrics or {}, helper_columns)
         try:
-            observed = df.observe(obs, *metrics).drop(*helper_columns)
-            if buckets:
-                by = list(bucket_keys or keys)
-                rows = observed if aligned else observed.repartition(buckets, *by)
-                (
-                    rows.write.bucketBy(buckets, *by)
-                    .sortBy(*by)
-                    .mode("errorifexists")
-                    .format("parquet")
-                    .option("path", path)
-                    .saveAsTable(f"{self.namespace}.{staging}")
-                )
-                staged = self.read(staging)
-            else:
-                observed.write.mode("errorifexists").parquet(path)
-                staged = self.spark.read.schema(observed.schema).parquet(path)
-            report = gate_report(staged, keys) if keys else None
+            observed.write.mode("errorifexists").parquet(path)
+            report = key_gate(self.spark.read.schema(observed.schema).parquet(path), keys, name) if keys else None
         except BaseException:
-            self._discard(path, staging)
+            if path_exists(self.spark, path):
+                remove_own_folder(self.spark, path)
             raise
-        if report is not None and not report.passed:
-            self._discard(path, staging)
-            raise KeyGateError(name, report)
-        if staging:
-            if self._repoint(name, path, staged.schema, buckets):
-                self.spark.sql(f"DROP TABLE {self.qualified(staging)}")  # only the second entry; the files stay
-            else:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-                self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
+        written = stats(report)
+        self._publish(name, version, log_rows(written) if log_rows else (), lambda: self._register(name, path, observed.schema))
+        return written
+
+    def _write_parts(
+        self,
+        spec: TableSpec,
+        df: DataFrame,
+        keys: Sequence[str],
+        shown: Parts | None,
+        kept: Mapping[str, str],
+        extra_metrics: Mapping[str, Column] | None = None,
+        helper_columns: Sequence[str] = (),
+        log_rows: LogRows | None = None,
+    ) -> WriteStats:
+        """Write ``df`` as new versions of its parts, gate them on ``keys`` and show them beside those in ``kept``."""
+        version = _new_version()
+        observed, stats = _observed(_with_comments(df, spec.comments), extra_metrics or {}, helper_columns)
+        rows = observed.withColumn(PART, F.concat(spec.part(), F.lit(f"@{version}"))).hint("rebalance", PART)
+        writer = rows.write.mode("append").format("parquet").partitionBy(PART)
+        reuse = shown is not None and self._accepts(shown.table, observed.schema)
+        table = shown.table if reuse else f"{spec.name}__{version}"
+        if reuse:
+            self._add_columns(table, observed.schema)
         else:
-            self._register(name, path, observed.schema)
-        got = obs.get
-        stats = WriteStats(rows_written=int(got.get("rows", 0)), gate=report)
-        for k in extra_metrics or {}:
-            if hasattr(stats, k):
-                setattr(stats, k, int(got.get(k) or 0))
-        return stats
+            writer = writer.option("path", f"{self.root}/{spec.name}/{version}")
+        try:
+            writer.saveAsTable(f"{self.namespace}.{table}")
+            written = [p for p in self._stored_parts(table) if p.endswith(f"@{version}")]
+            report = key_gate(self.read(table).filter(F.col(PART).isin(written)), keys, spec.name) if keys else None
+        except BaseException:
+            self._discard_parts(table, version, reuse)
+            raise
+        # Spark leaves out the counting when it finds that there is nothing to write.
+        done = stats(report) if written else WriteStats(0, **dict.fromkeys(extra_metrics or (), 0), gate=report)
+        now = Parts(table, {**kept, **dict(p.split("@") for p in written)})
+        self._publish(spec.name, version, log_rows(done) if log_rows else (), lambda: self._show(spec.name, now, observed.columns))
+        return done
+
+    def _stored_parts(self, table: str) -> list[str]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return [unquote(r["partition"].removeprefix(f"{PART}=")) for r in rows]
+
+    def _discard_parts(self, table: str, version: str, reuse: bool) -> None:
+        """Remove the parts that this run wrote but never showed."""
+        location = self.location(table)
+        if location is None:
+            return
+        if not reuse:
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            remove_own_folder(self.spark, location)
+            return
+        for part in self._stored_parts(table):
+            if part.endswith(f"@{version}"):
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({PART} = '{part}')")
+        for folder in matching(self.spark, f"{location}/{PART}=*@{version}"):
+            remove_own_folder(self.spark, folder)
 
     # ---- load modes -------------------------------------------------
 
-    def full_refresh(self, spec: TableSpec, df: DataFrame, gate_keys: Sequence[str] | None = None) -> WriteStats:
+    def full_refresh(
+        self, spec: TableSpec, df: DataFrame, gate_keys: Sequence[str] | None = None, log_rows: LogRows | None = None
+    ) -> WriteStats:
         """Replace every row. Columns only the old table has are kept, filled with NULL."""
-        if self.exists(spec.name):
-            old = self.read(spec.name)
-            for f in old.schema.fields:
+        self.recover(spec.name)
+        keys = spec.keys if gate_keys is None else gate_keys
+        if known := self.exists(spec.name):
+            for f in self.read(spec.name).schema.fields:
                 if f.name not in df.columns:
                     df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-        return self.write_version(
-            spec.name, df, spec.keys if gate_keys is None else gate_keys, spec.comments, buckets=self._buckets_for(spec),
-            bucket_keys=spec.keys,
-        )
+        shown = self.parts(spec.name)
+        if shown or (spec.part_by and not known):
+            return self._write_parts(spec, df, keys, shown, {}, log_rows=log_rows)
+        return self.write_version(spec.name, df, keys, spec.comments, log_rows=log_rows)
 
     def upsert(
-        self, spec: TableSpec, df: DataFrame, newer_than: str | None = None, gate_keys: Sequence[str] | None = None
+        self,
+        spec: TableSpec,
+        df: DataFrame,
+        newer_than: str | None = None,
+        gate_keys: Sequence[str] | None = None,
+        log_rows: LogRows | None = None,
     ) -> WriteStats:
         """Update rows whose key matches, insert the rest, never delete.
 
         A missing target is created from the source schema, so the first
-        upsert inserts everything. See ``merge_upsert`` for column rules.
+        upsert inserts everything. See ``merge_upsert`` for column rules. Of a
+        table in parts only those that ``df`` touches are read and replaced,
+        and only the keys of ``df`` are checked: those stored are unique.
         """
-        keys = spec.keys if gate_keys is None else gate_keys
-        buckets = self._buckets_for(spec)
+        self.recover(spec.name)
         if not self.exists(spec.name):
-            stats = self.write_version(spec.name, df, keys, spec.comments, buckets=buckets, bucket_keys=spec.keys)
-            stats.inserted, stats.updated = stats.rows_written, 0
+            stats = self.full_refresh(spec, df, gate_keys, log_rows)
+            stats.inserted, stats.updated, stats.changed = stats.rows_written, 0, 0
             return stats
-        # The merge keeps the target's buckets only when Spark does not re-shuffle it to a larger count.
-        aligned = bool(buckets) and self.bucket_count(spec.name) == buckets >= int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
-        stats = self.write_version(
-            spec.name,
-            merged,
-            keys,
-            spec.comments,
-            extra_metrics={
-                "inserted": F.count_if(F.col("_in_source") & ~F.col("_in_target")),
-                "updated": F.count_if(F.col("_in_source") & F.col("_in_target")),
-            },
-            helper_columns=("_in_target", "_in_source"),
-            buckets=buckets,
-            aligned=aligned,
-            bucket_keys=spec.keys,
-        )
-        return stats
+        keys = spec.keys if gate_keys is None else gate_keys
+        metrics = {name: F.count_if(F.expr(test)) for name, test in _MERGE_COUNTS.items()}
+        options = dict(extra_metrics=metrics, helper_columns=_MERGE_MARKS, log_rows=log_rows)
+        if (shown := self.parts(spec.name)) is None:
+            merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
+            return self.write_version(spec.name, merged, keys, spec.comments, **options)
+        with self.staged(df, spec.name) as batch:
+            if keys:
+                key_gate(batch, keys, spec.name)
+            old = self.touched(spec, batch, shown)
+            merged = merge_upsert(self._rows_of(old), batch, spec.keys, newer_than)
+            if not self._accepts(shown.table, merged.drop(*_MERGE_MARKS).schema):  # a column got a wider type: all parts get it
+                old = shown
+                merged = merge_upsert(self._rows_of(old), batch, spec.keys, newer_than)
+            kept = {p: v for p, v in shown.versions.items() if p not in old.versions}
+            return self._write_parts(spec, merged, (), shown, kept, **options)
+
+    def touched(self, spec: TableSpec, batch: DataFrame, shown: Parts) -> Parts:
+        """The parts of a table that hold or will hold keys of ``batch``; the list is as long as the table has parts at most."""
+        parts = {r[0] for r in batch.select(spec.part()).distinct().collect()}
+        return Parts(shown.table, {p: v for p, v in shown.versions.items() if p in parts})
+
+    def _rows_of(self, parts: Parts) -> DataFrame:
+        return self.read(parts.table).filter(F.col(PART).isin(parts.names())).drop(PART)
+
+    def read_touched(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
+        """The published rows among which the keys of ``batch`` can be: all of a plain table, or the parts it touches."""
+        shown = self.parts(spec.name)
+        return self.read(spec.name) if shown is None else self._rows_of(self.touched(spec, batch, shown))
 
     # ---- audit ------------------------------------------------------
 
-    @contextmanager
-    def batched_audit(self):
-        """Hold the run-log rows of several loads and append them in one write on exit.
-
-        The rows are written when the block ends, also when it ends with an
-        error, so a multi-table run pays for one log write instead of one
-        per table.
-        """
-        outer = self._held_audit is not None
-        if not outer:
-            self._held_audit = []
-        try:
-            yield self
-        finally:
-            if not outer:
-                rows, self._held_audit = self._held_audit, None
-                if rows:
-                    self.append_audit(rows)
-
-    def append_audit(self, rows: Sequence[tuple]) -> None:
-        """Append run-log rows; never overwrites earlier rows and never raises."""
-        if self._held_audit is not None:
-            with self._audit_lock:
-                self._held_audit.extend(rows)
-            return
-        try:
-            path = f"{self.root}/{AUDIT_TABLE}"
-            self.spark.createDataFrame(list(rows), AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-            if not self.exists(AUDIT_TABLE):
-                self.spark.catalog.createTable(f"{self.namespace}.{AUDIT_TABLE}", path=path, source="parquet", schema=AUDIT_SCHEMA)
-            else:
-                self.spark.catalog.refreshTable(f"{self.namespace}.{AUDIT_TABLE}")
-        except Exception:  # the log must never fail the load
-            log.exception("could not append to the load audit")
+    def append_audit(self, job: str, rows: Sequence[tuple]) -> None:
+        """Append run-log rows that belong to no new table version; never overwrites earlier rows and never raises."""
+        self.log.enter(self.log.prepare(job, f"note-{_new_version()}", rows))
 
     def audit(self) -> DataFrame:
-        return self.read(AUDIT_TABLE)
+        return self.log.read()
+
+
+def _new_version() -> str:
+    return f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+
+
+def _replaced(name: str) -> str:
+    """Where the old entry of a table waits while a new one is made."""
+    return f"{name}__replaced"
+
+
+def _described(f: T.StructField) -> str:
+    text = f.metadata.get("comment")
+    return "" if text is None else " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _observed(
+    df: DataFrame, extra_metrics: Mapping[str, Column], helper_columns: Sequence[str]
+) -> tuple[DataFrame, Callable[[GateReport | None], WriteStats]]:
+    """``df`` counted while it is written, without its helper columns, and the function that gives the counts afterwards."""
+    counts = Observation(f"write_{uuid.uuid4().hex[:8]}")
+    rows = df.observe(counts, F.count(F.lit(1)).alias("rows_written"), *(c.alias(k) for k, c in extra_metrics.items()))
+
+    def stats(gate: GateReport | None) -> WriteStats:
+        got = counts.get
+        return WriteStats(gate=gate, **{k: int(got.get(k) or 0) for k in ("rows_written", *extra_metrics)})
+
+    return rows.drop(*helper_columns), stats
 
 
 def _with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
@@ -374,6 +425,10 @@ def _with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
     return df
 
 
+_MERGE_MARKS = ("_in_target", "_in_source", "_changed")
+_MERGE_COUNTS = {"inserted": "_in_source AND NOT _in_target", "updated": "_in_source AND _in_target", "changed": "_changed"}
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], newer_than: str | None = None) -> DataFrame:
     """Rows of ``target`` after upserting ``source`` on ``keys``.
 
@@ -386,7 +441,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], newe
       batch changes nothing.
 
     One full outer join on the key; columns ``_in_target``/``_in_source``
-    mark where each row came from, for insert/update counts.
+    mark where each row came from, and ``_changed`` the matched rows that got
+    another value, NULL being equal to NULL.
     """
     keys = list(keys)
     t = target.withColumn("_in_target", F.lit(True))
@@ -397,18 +453,20 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], newe
     take_source = in_s
     if newer_than is not None:
         take_source = in_s & (~in_t | (F.col(f"s.{newer_than}") >= F.col(f"t.{newer_than}")))
-    cols = []
+    cols, differs = [], F.lit(False)
     for c in source.columns:
         if c in keys:
             cols.append(F.col(c))
         elif c in target.columns:
             cols.append(F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            differs = differs | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
         else:
             cols.append(F.when(take_source, F.col(f"s.{c}")).alias(c))
+            differs = differs | F.col(f"s.{c}").isNotNull()
     for c in target.columns:
         if c not in source.columns:
             cols.append(F.col(f"t.{c}").alias(c))
-    return j.select(*cols, in_t.alias("_in_target"), in_s.alias("_in_source"))
+    return j.select(*cols, in_t.alias("_in_target"), in_s.alias("_in_source"), (in_t & take_source & differs).alias("_changed"))
 
 
 # ---- running a load with its audit row -----------------------------
@@ -431,7 +489,7 @@ def run_load(
     raise_errors: bool = True,
     gate: str = "staged",
 ) -> LoadResult:
-    """Build, gate and write one table, then append one audit row.
+    """Build, gate and write one table, and log one row about it.
 
     ``mode`` is ``"full_refresh"`` or ``"upsert"``. ``gate="staged"`` checks
     the key on the written version before publishing it, so a computed
@@ -447,31 +505,27 @@ def run_load(
     trigger = datetime.now(timezone.utc)
     t0 = time.monotonic()
     app_id = context.app_id or wh.spark.sparkContext.applicationId
+
+    def logged(status: str, rows: int, *error: str | None) -> list[tuple]:
+        return [(app_id, context.module, context.sub_module, spec.name, status, rows, time.monotonic() - t0, trigger, *(error or (None,) * 3))]
+
     try:
         df = build() if callable(build) else build
         gate_keys = None
         if gate == "source":
             key_gate(df, spec.keys, spec.name)
             gate_keys = ()
+        log_rows = lambda stats: logged("Success", stats.rows_written)
         if mode == "full_refresh":
-            stats = wh.full_refresh(spec, df, gate_keys)
+            stats = wh.full_refresh(spec, df, gate_keys, log_rows)
         else:
-            stats = wh.upsert(spec, df, newer_than, gate_keys)
+            stats = wh.upsert(spec, df, newer_than, gate_keys, log_rows)
     except Exception as exc:
-        elapsed = time.monotonic() - t0
-        wh.append_audit(
-            [(app_id, context.module, context.sub_module, spec.name, "Failure", 0, float(elapsed), trigger,
-              type(exc).__name__, str(exc), traceback.format_exc())]
-        )
+        wh.append_audit(spec.name, logged("Failure", 0, type(exc).__name__, str(exc), traceback.format_exc()))
         if raise_errors:
             raise
-        return LoadResult(spec.name, "Failure", 0, elapsed, None, exc)
-    elapsed = time.monotonic() - t0
-    wh.append_audit(
-        [(app_id, context.module, context.sub_module, spec.name, "Success", stats.rows_written, float(elapsed), trigger,
-          None, None, None)]
-    )
-    return LoadResult(spec.name, "Success", stats.rows_written, elapsed, stats)
+        return LoadResult(spec.name, "Failure", 0, time.monotonic() - t0, None, exc)
+    return LoadResult(spec.name, "Success", stats.rows_written, time.monotonic() - t0, stats)
 
 
 def publish(wh: Warehouse, spec: TableSpec, build: Callable[[], DataFrame], **options) -> DataFrame:

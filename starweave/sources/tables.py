@@ -22,6 +22,12 @@ class Sources:
             self._cache[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
         return self._cache[name]
 
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """The same extracts with some of them replaced, for example by an earlier state of a feed."""
+        out = Sources(self.spark, self.root)
+        out._cache = self._cache | tables
+        return out
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -11,8 +11,8 @@ losing one:
   no-op and arrival order does not matter;
 * running counts are streaming aggregations in update mode whose changed
   groups replace the stored rows (absolute values, not increments);
-* result tables are bucketed on their key, so each micro-batch merge
-  shuffles only the batch's changed rows, not the table;
+* result tables are kept in parts by key, so each micro-batch reads and
+  replaces only the parts that its changed rows fall into;
 * de-duplicated events go to a file sink, which commits each batch once.
 
 Repeat suppression that must hold "however late a copy arrives" keeps every
@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from starweave.functions import norm_key
 from starweave.operators.versions import latest_version
-from starweave.plans.activity import AS_OF_YEAR, LOGIN_ACTIVITY, VITALS_ACTIVITY, signin_cutoff
+from starweave.plans.activity import AS_OF_YEAR, BY_MONTH, LOGIN_ACTIVITY, VITALS_ACTIVITY, signin_cutoff
 from starweave.plans.catalog import conform
-from starweave.plans.feeds import FEED_BUCKETS, PURCHASE_FEED, SALES_FEED
-from starweave.sinks.warehouse import TableSpec, Warehouse, is_directory
-
+from starweave.plans.feeds import PURCHASE_FEED, SALES_FEED
+from starweave.sinks.files import is_directory
+from starweave.sinks.warehouse import TableSpec, Warehouse
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -138,7 +138,7 @@ def signin_stream_daily_counts(
     sites = site_master.filter("is_current").select(F.col("unit_id").alias("_uid"), norm_key("location").alias("location"))
     j = s.join(contacts, s["person_id"] == contacts["_pid"]).join(sites, F.col("unit_id") == sites["_uid"])
     agg = j.groupBy("location", "contact_key", F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("logins"))
-    out = merge_aggregate_stream(wh, agg, TableSpec("fact_login_daily", ("location", "contact_key", "day"), buckets=FEED_BUCKETS), "signin_stream_daily_counts")
+    out = merge_aggregate_stream(wh, agg, TableSpec("fact_login_daily", ("location", "contact_key", "day"), part_by=BY_MONTH), "signin_stream_daily_counts")
     return conform(out, "fact_login_daily")
 
 
@@ -156,7 +156,7 @@ def usage_stream_activity_daily(wh: Warehouse, usage_stream: DataFrame) -> DataF
         return batch.filter(F.col("location").isNotNull()).drop("events"), "usage_held_back", held, ("day",)
 
     out = merge_aggregate_stream(
-        wh, agg, TableSpec("fact_activity_daily", ("location", "day"), buckets=FEED_BUCKETS), "usage_stream_activity_daily", route=route
+        wh, agg, TableSpec("fact_activity_daily", ("location", "day"), part_by=BY_MONTH), "usage_stream_activity_daily", route=route
     )
     return conform(out, "fact_activity_daily")
 
@@ -175,7 +175,7 @@ def signin_stream_running_totals(wh: Warehouse, sign_in_stream: DataFrame) -> Da
     agg = s.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("total"), F.min(d).alias("created_date"), F.max(d).alias("last_active")
     )
-    return merge_aggregate_stream(wh, agg, TableSpec("signin_profile", ("person_id",), buckets=FEED_BUCKETS), "signin_stream_running_totals")
+    return merge_aggregate_stream(wh, agg, TableSpec("signin_profile", ("person_id",), part_by="person_id div 10000000"), "signin_stream_running_totals")
 
 
 def signin_stream_windowed_watermark(

@@ -85,7 +85,8 @@ def test_identity_components(spark, scale):
 
 
 def test_nightly_build_counts_and_audit(spark):
-    from starweave.sinks.warehouse import AUDIT_TABLE, Warehouse
+    from starweave.sinks.load_log import AUDIT_TABLE
+    from starweave.sinks.warehouse import Warehouse
     from starweave.sources.tables import Sources
 
     wh = Warehouse.fresh(spark, "star_test")

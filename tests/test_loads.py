@@ -12,7 +12,9 @@ from starweave.operators.quality import KeyGateError
 from starweave.plans.activity import apply_signin_day, fold_signin_batch
 from starweave.plans.calendar import build_dim_calendar
 from starweave.plans.feeds import upsert_batches
-from starweave.sinks.warehouse import AUDIT_TABLE, TableSpec, Warehouse, merge_upsert, run_load, shared_dir
+from starweave.session import shared_dir
+from starweave.sinks.load_log import AUDIT_TABLE, LoadLog
+from starweave.sinks.warehouse import TableSpec, Warehouse, merge_upsert, run_load
 from starweave_testing import source_dir
 
 SPEC = TableSpec("t", ("id",))
@@ -123,7 +125,7 @@ def test_running_totals_fold_skipped_days(spark):
 
 
 def test_upsert_batches_apply_rows_that_arrive_later_on_an_applied_day(spark):
-    wh, table = _wh(spark), TableSpec("feed", ("id",), buckets=4)
+    wh, table = _wh(spark), TableSpec("feed", ("id",), part_by="id div 2")
     rows = [(1, dt.datetime(2024, 1, 1, 8), "a"), (2, dt.datetime(2024, 1, 2, 8), "b")]
     schema = "id int, loaded_at timestamp_ntz, v string"
     upsert_batches(wh, table, spark.createDataFrame(rows, schema), "loaded_at")
@@ -134,28 +136,137 @@ def test_upsert_batches_apply_rows_that_arrive_later_on_an_applied_day(spark):
     assert upsert_batches(wh, table, spark.createDataFrame(rows, schema), "loaded_at").count() == 0
 
 
-def test_a_bucketed_table_is_never_dropped_while_it_is_switched(spark, monkeypatch):
-    wh, table = _wh(spark), TableSpec("t", ("id",), buckets=4)
-    wh.upsert(table, spark.createDataFrame([(1, "a")], "id int, v string"))
-    said, sql = [], type(spark).sql
-    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: (said.append(text), sql(self, text, *a, **k))[1])
-    wh.upsert(table, spark.createDataFrame([(2, "b", 5)], "id int, v string, extra int"))
-    assert not [x for x in said if x.startswith("DROP") and x.endswith(f"{wh.qualified('t')}")]
-    assert sorted(tuple(r) for r in wh.read("t").select("id", "v", "extra").collect()) == [(1, "a", None), (2, "b", 5)]
-    assert wh.bucket_count("t") >= 4
-
-
-def test_buckets_follow_the_shuffle_partitions(spark):
-    wh, table = _wh(spark), TableSpec("t", ("id",), buckets=4)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        for partitions in ("5", "40"):
-            spark.conf.set("spark.sql.shuffle.partitions", partitions)
-            wh.upsert(table, spark.range(100).selectExpr("int(id) id", "'v' v"))
-            assert wh.bucket_count("t") == int(partitions)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert wh.read("t").count() == 100
+PARTED = TableSpec("t", ("id",), part_by="id div 100")
+
+
+def _files(wh, name="t"):
+    return set(wh.read(name).inputFiles())
+
+
+def test_an_upsert_replaces_only_the_parts_it_touches(spark):
+    wh = _wh(spark)
+    wh.upsert(PARTED, spark.range(1000).selectExpr("int(id) id", "'old' v"))
+    before = _files(wh)
+    stats = wh.upsert(PARTED, spark.createDataFrame([(205, "new"), (1234, "new")], "id int, v string"))
+    assert (stats.inserted, stats.updated, stats.changed) == (1, 1, 1)
+    gone = before - _files(wh)
+    assert len(before) == 10 and gone and all("_part=2@" in f for f in gone)
+    assert wh.read("t").count() == 1001 and {r.id for r in wh.read("t").filter("v = 'new'").collect()} == {205, 1234}
+
+
+def test_parts_take_new_columns_wider_types_and_a_full_refresh(spark):
+    wh = _wh(spark)
+    wh.upsert(PARTED, spark.range(300).selectExpr("int(id) id", "int(id) v"))
+    wh.upsert(PARTED, spark.createDataFrame([(7, 1, "x")], "id int, v int, extra string"))
+    assert {(r.id, r.extra) for r in wh.read("t").filter("id in (7, 250)").collect()} == {(7, "x"), (250, None)}
+    wh.upsert(PARTED, spark.createDataFrame([(7, 5_000_000_000, "y")], "id int, v bigint, extra string"))
+    assert wh.read("t").count() == 300 and wh.read("t").agg(F.max("v")).first()[0] == 5_000_000_000
+    wh.full_refresh(PARTED, spark.createDataFrame([(1, 2), (900, 3)], "id int, v bigint"))
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, 2, None), (900, 3, None)]
+    wh.full_refresh(PARTED, spark.createDataFrame([], "id int, v bigint"))
+    assert wh.read("t").count() == 0
+
+
+def test_a_rejected_batch_leaves_the_parts_as_they_were(spark):
+    wh = _wh(spark)
+    run_load(wh, PARTED, spark.range(300).selectExpr("int(id) id", "'a' v"), mode="upsert")
+    before = _files(wh)
+    for bad in ([(1, "x"), (1, "y")], [(None, "x")]):
+        assert run_load(wh, PARTED, spark.createDataFrame(bad, "id int, v string"), mode="upsert", raise_errors=False).status == "Failure"
+        assert run_load(wh, PARTED, spark.createDataFrame(bad, "id int, v string"), raise_errors=False).status == "Failure"
+    assert _files(wh) == before and wh.read("t").filter("v != 'a'").count() == 0
+    stored = os.listdir(f"{wh.root}/t/{os.listdir(f'{wh.root}/t')[0]}".replace("file:", ""))
+    assert len([f for f in stored if f.startswith("_part=")]) == 3
+
+
+class Stopped(BaseException):
+    """Stands for the end of the process at one of a load's steps."""
+
+
+@pytest.mark.parametrize(
+    "part_by, owner, step, after",
+    [
+        (None, LoadLog, "prepare", True), (None, Warehouse, "_register", True), (None, LoadLog, "enter", True),
+        ("id div 2", LoadLog, "prepare", False), ("id div 2", LoadLog, "prepare", True), ("id div 2", Warehouse, "_show", True),
+    ],
+)
+def test_a_stopped_load_is_made_up_for(spark, monkeypatch, part_by, owner, step, after):
+    """Stop the second load before or after one of its steps: no row is lost and each batch has one log row."""
+    t, schema = dt.datetime, "id int, loaded_at timestamp_ntz, v string"
+    first = [(i, t(2024, 1, 1), "a") for i in range(6)]
+    second = [*first, (1, t(2024, 1, 2), "b"), (9, t(2024, 1, 3), "b")]
+    wh, table = _wh(spark), TableSpec("feed", ("id",), part_by=part_by)
+    upsert_batches(wh, table, spark.createDataFrame(first, schema), "loaded_at")
+    real = getattr(owner, step)
+
+    def stopping(*args, **options):
+        if after:
+            real(*args, **options)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, step, stopping)
+        upsert_batches(wh, table, spark.createDataFrame(second, schema), "loaded_at")
+    again = Warehouse(spark, wh.root, wh.namespace)
+    upsert_batches(again, table, spark.createDataFrame(second, schema), "loaded_at")
+    assert {r.id: r.v for r in again.read("feed").collect()} == {**dict.fromkeys(range(6), "a"), 1: "b", 9: "b"}
+    assert sorted(r.sub_module for r in again.audit().collect()) == [f"feeds:2024-01-0{d}" for d in (1, 2, 3)]
+
+
+def test_a_column_may_change_its_type_and_a_stop_then_loses_nothing(spark, monkeypatch):
+    wh = _wh(spark)
+    run_load(wh, SPEC, spark.createDataFrame([(1, "a")], "id int, v string"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.catalog), "createTable", lambda *a, **k: (_ for _ in ()).throw(Stopped()))
+        with pytest.raises(Stopped):
+            run_load(wh, SPEC, spark.createDataFrame([(2, 5)], "id int, v int"))
+    run_load(wh, SPEC, spark.createDataFrame([(3, "c")], "id int, v string"), mode="upsert")
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "a"), (3, "c")]
+    run_load(wh, SPEC, spark.createDataFrame([(2, 5)], "id int, v int"))
+    assert [tuple(r) for r in wh.read("t").collect()] == [(2, 5)] and wh.audit().count() == 3
+
+
+def test_a_bounded_delay_reads_only_the_end_of_the_feed(spark):
+    wh = _wh(spark)
+    t, schema = dt.datetime, "id int, loaded_at timestamp_ntz, v string"
+    rows = [(i, t(2024, 1, 1 + i // 50), "a") for i in range(300)]
+    upsert_batches(wh, PARTED, spark.createDataFrame(rows, schema), "loaded_at")
+    before = _files(wh)
+    # Made up: one row within two days of the newest, and one older than the promise allows.
+    rows += [(290, t(2024, 1, 5), "old"), (299, t(2024, 1, 7), "b"), (150, t(2024, 1, 3), "ignored"), (400, t(2024, 1, 5), "late")]
+    done = upsert_batches(wh, PARTED, spark.createDataFrame(rows, schema), "loaded_at", max_delay="2 days").collect()
+    assert [(r.load_date.day, r.inserted, r.updated) for r in done] == [(5, 1, 0), (7, 0, 1)]
+    assert all("_part=2@" in f for f in before - _files(wh)) and wh.read("t").filter("v in ('b', 'late')").count() == 2
+
+
+def test_sign_ins_count_once_in_any_order_of_delivery(spark):
+    t, schema = dt.datetime, "sign_in_id bigint, person_id bigint, at timestamp_ntz, loaded_at timestamp_ntz"
+    # Made up: person 5 signs in on 1, 2, 4 and 5 May, person 6 on 3 May; deliveries come late, early and twice.
+    known = [(1, 5, t(2024, 5, 1, 9), t(2024, 5, 1, 10)), (2, 5, t(2024, 5, 2, 9), t(2024, 5, 6, 10)), (3, 6, t(2024, 5, 3, 9), t(2024, 5, 3, 10)),
+             (4, 5, t(2024, 5, 4, 9), t(2024, 5, 4, 10)), (5, 5, t(2024, 5, 5, 9), t(2024, 5, 5, 10))]
+    d = dt.date
+    for order in ([0, 2, 3, 1, 4], [4, 3, 2, 1, 0], [1, 1, 0, 4, 3, 2]):
+        for max_delay in (None, "10 days"):
+            wh = _wh(spark)
+            for i in range(1, len(order) + 1):
+                feed = spark.createDataFrame([known[k] for k in order[:i]], schema)
+                got = {r.person_id: tuple(r)[1:] for r in apply_signin_day(wh, feed, "2024-05-04", max_delay).collect()}
+            assert got == {5: (3, d(2024, 5, 1), d(2024, 5, 4)), 6: (1, d(2024, 5, 3), d(2024, 5, 3))}
+    apply_signin_day(wh, feed, "2024-05-05")
+    assert {r.person_id: r.total for r in apply_signin_day(wh, feed, "2024-05-02").collect()} == {5: 2}
+    assert {r.person_id: r.total for r in apply_signin_day(wh, feed, "2024-05-05").collect()} == {5: 4, 6: 1}
+
+
+def test_running_totals_survive_a_stop_between_their_tables(spark, monkeypatch):
+    wh = _wh(spark)
+    rows = [(i, i % 3, dt.datetime(2024, 5, 1 + i // 4, 9)) for i in range(12)]
+    feed = spark.createDataFrame(rows, "sign_in_id bigint, person_id bigint, at timestamp_ntz")
+    apply_signin_day(wh, feed, "2024-05-01")
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "write_version", lambda *a, **k: (_ for _ in ()).throw(Stopped()))
+        with pytest.raises(Stopped):
+            apply_signin_day(wh, feed, "2024-05-02")
+    assert {r.person_id: r.total for r in apply_signin_day(wh, feed, "2024-05-03").collect()} == {0: 4, 1: 4, 2: 4}
 
 
 def test_column_documentation_covers_every_table(spark):

@@ -41,25 +41,18 @@ def test_channel_dimension_reads_only_its_columns(spark):
     assert "ReadSchema: struct<channel:string,channel_name:string,channel_group:string,channel_subgroup:string>" in plan
 
 
-def test_upsert_into_bucketed_target_shuffles_only_the_batch(spark):
-    from pyspark.sql import functions as F
-
-    from starweave.sinks.warehouse import TableSpec, Warehouse, merge_upsert
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        wh = Warehouse.fresh(spark, "bucket_plan")
-        spec = TableSpec("t", ("k",), buckets=16)
-        wh.upsert(spec, spark.range(0, 5000).select(F.col("id").alias("k"), F.lit(1).alias("v")))
-        batch = spark.range(4000, 6000).select(F.col("id").alias("k"), F.lit(2).alias("v"))
-        plan = _plan(merge_upsert(wh.read("t"), batch, ["k"]))
-        assert "Bucketed: true" in plan
-        assert plan.count("Exchange hashpartitioning") == 1
-        stats = wh.upsert(spec, batch)
-        assert (stats.inserted, stats.updated, wh.read("t").count()) == (1000, 1000, 6000)
-        assert wh.bucket_count("t") == 16
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_an_upsert_reads_only_the_parts_it_touches(spark):
+    from starweave.sinks.warehouse import TableSpec, Warehouse
+
+    wh = Warehouse.fresh(spark, "part_plan")
+    spec = TableSpec("t", ("k",), part_by="k div 1000")
+    wh.upsert(spec, spark.range(0, 5000).selectExpr("id AS k", "1 AS v"))
+    batch = spark.range(4500, 6000).selectExpr("id AS k", "2 AS v")
+    old = wh.read_touched(spec, batch)
+    assert len(wh.read("t").inputFiles()) == 5 and "PartitionFilters: [isnotnull(_part#" in _plan(old) and "= 4@v" in _plan(old)
+    assert old.count() == 1000
+    stats = wh.upsert(spec, batch)
+    assert (stats.inserted, stats.updated, stats.rows_written, wh.read("t").count()) == (1000, 500, 2000, 6000)
 
 
 def test_signin_cutoff_reaches_the_scan(spark):
