@@ -70,80 +70,56 @@ def walk_pointer_chains(nodes: DataFrame, key: str = "key", pointer: str = "poin
     smallest key of that cycle and the depth is the tail length plus the
     cycle length minus one.
 
-    Method: pointer doubling. Round k stores, per record, the record reached
-    after 2^k steps (records without a pointer absorb), the number of real
-    steps taken and the smallest key passed. After ceil(log2(p + 1)) rounds,
-    p being the number of records with a pointer, every
-    walk sits on its end record or on its cycle; the cycle records are the
-    non-absorbing landing points. A second doubling pass, with cycle records
-    absorbing too, measures each tail. Each round is one self-join on the
-    record key.
+    Method: pointer doubling. Each round doubles the number of steps taken by
+    every walk that has not ended yet; only those walks are carried on, so the
+    rounds follow the longest chain and get smaller. When a round ends no walk,
+    all that are left run into cycles. Those are walked round once, then each
+    tail is measured by a second pass in which cycle records end a walk.
     """
-    base = nodes.select(F.col(key).alias("v"), F.col(pointer).alias("p"))
-    base = _checkpoint(base)
-    # Every hop leaves a record that has a pointer, so no walk needs more hops than there are pointers.
-    n = base.filter(F.col("p").isNotNull()).count()
-    state = base.select(
-        "v",
-        F.coalesce("p", "v").alias("j"),
-        F.when(F.col("p").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
-        F.least("v", F.coalesce("p", "v")).alias("m"),
-        F.col("p").isNull().alias("sink"),
-    )
-    state = _checkpoint(state)
-    span = 1
-    while span < n + 1:
-        state = _double(state)
-        span *= 2
-    sinks = base.filter(F.col("p").isNull()).select(F.col("v").alias("s"))
-    landed = state.join(sinks, state["j"] == sinks["s"], "left").withColumn("cycle_bound", F.col("s").isNull()).drop("s")
-    landed = _checkpoint(landed)
-
-    # Records on a cycle are exactly the landing points of cycle-bound walks.
-    cycles = landed.filter("cycle_bound").select(F.col("j").alias("c")).distinct()
-    cycle_min = landed.join(cycles, landed["v"] == cycles["c"], "left_semi").select(F.col("v").alias("c"), F.col("m").alias("cycle_min"))
-    cycle_len = cycle_min.groupBy("cycle_min").agg(F.count(F.lit(1)).alias("cycle_len"))
-
-    # Second pass: cycle records absorb, so d becomes the tail length.
-    tail = base.join(cycles, base["v"] == cycles["c"], "left").select(
-        "v", F.when(F.col("c").isNull(), F.col("p")).alias("p")
-    )
-    tstate = tail.select(
-        "v",
-        F.coalesce("p", "v").alias("j"),
-        F.when(F.col("p").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
-        F.least("v", F.coalesce("p", "v")).alias("m"),
-        F.col("p").isNull().alias("sink"),
-    )
-    tstate = _checkpoint(tstate)
-    movable = tail.filter(F.col("p").isNotNull()).select(F.col("v").alias("x"))
-    while tstate.join(movable, F.col("j") == F.col("x"), "left_semi").limit(1).count():
-        tstate = _double(tstate)
-    tails = tstate.select(F.col("v").alias("tv"), F.col("j").alias("entry"), F.col("d").alias("tail_len"))
-
-    out = landed.join(tails, landed["v"] == tails["tv"]).join(cycle_min, F.col("entry") == F.col("c"), "left").join(
-        cycle_len, "cycle_min", "left"
-    )
-    result = out.select(
+    base = _checkpoint(nodes.select(F.col(key).alias("v"), F.col(pointer).alias("p")))
+    ended, looping = _walk(base)
+    done = ended.select(F.col("v").alias("key"), F.col("j").alias("terminal_key"), F.col("d").cast("int").alias("depth"), F.lit(False).alias("in_cycle"))
+    if looping is None:
+        return done
+    # Records on a cycle are exactly those where walks round a cycle stand.
+    cycles = looping.select(F.col("j").alias("c")).distinct()
+    on_cycle = _checkpoint(looping.join(cycles, F.col("v") == F.col("c")).select("c", F.col("m").alias("cycle_min")))
+    cycle_len = on_cycle.groupBy("cycle_min").agg(F.count(F.lit(1)).alias("cycle_len"))
+    ways = looping.select(F.col("v").alias("w")).join(base, F.col("w") == F.col("v")).join(on_cycle, F.col("v") == F.col("c"), "left")
+    tails, _ = _walk(_checkpoint(ways.select("v", F.when(F.col("c").isNull(), F.col("p")).alias("p"))))
+    rounded = tails.join(on_cycle, F.col("j") == F.col("c")).join(cycle_len, "cycle_min").select(
         F.col("v").alias("key"),
-        F.when(F.col("cycle_bound"), F.col("cycle_min")).otherwise(F.col("j")).alias("terminal_key"),
-        F.when(F.col("cycle_bound"), F.col("tail_len") + F.col("cycle_len") - 1).otherwise(F.col("d")).cast("int").alias("depth"),
-        F.col("cycle_bound").alias("in_cycle"),
+        F.col("cycle_min").alias("terminal_key"),
+        (F.col("d") + F.col("cycle_len") - 1).cast("int").alias("depth"),
+        F.lit(True).alias("in_cycle"),
     )
-    return result
-
-
-def _double(state: DataFrame) -> DataFrame:
-    """One pointer-doubling round: jump from each record to where its target's jump lands."""
-    nxt = state.select(F.col("v").alias("_v"), F.col("j").alias("_j"), F.col("d").alias("_d"), F.col("m").alias("_m"))
-    out = state.join(nxt, state["j"] == nxt["_v"]).select(
-        "v",
-        F.col("_j").alias("j"),
-        (F.col("d") + F.col("_d")).alias("d"),
-        F.least("m", "_m").alias("m"),
-        "sink",
+    return done.unionByName(rounded)
+
+
+def _walk(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Walk from every record ``v`` along ``p``: the walks that end, and those that never do (None if there are none).
+
+    A walk stands at ``j`` after ``d`` steps and has passed ``m``, the smallest
+    key. Endless walks have taken more steps than there are such walks, so they
+    have been all the way round their cycle.
+    """
+    following = nodes.select(F.col("v").alias("_v"), F.col("p").alias("_p"))
+    first = nodes.filter(F.col("p").isNotNull()).join(following, F.col("p") == F.col("_v")).select(
+        "v", F.col("p").alias("j"), F.lit(1).cast("long").alias("d"), F.least("v", "p").alias("m"), F.col("_p").isNull().alias("ended")
     )
-    return _checkpoint(out)
+    walks = _checkpoint(first)
+    ended, going = walks.filter("ended"), walks.filter("NOT ended")
+    left, span, stalled = going.count(), 1, False
+    while left and not (stalled and span > left):
+        known = ended.unionByName(going).select(*(F.col(c).alias(f"_{c}") for c in ("v", "j", "d", "m", "ended")))
+        walks = _checkpoint(going.join(known, F.col("j") == F.col("_v")).select(
+            "v", F.col("_j").alias("j"), (F.col("d") + F.col("_d")).alias("d"), F.least("m", "_m").alias("m"), F.col("_ended").alias("ended")
+        ))
+        ended, going = ended.unionByName(walks.filter("ended")), walks.filter("NOT ended")
+        before, left = left, going.count()
+        stalled, span = left == before, span * 2
+    still = nodes.filter(F.col("p").isNull()).select("v", F.col("v").alias("j"), F.lit(0).cast("long").alias("d"))
+    return still.unionByName(ended.select("v", "j", "d")), going if left else None
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -161,7 +137,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = _checkpoint(e)
     size = e.count()
     while True:
-        small = _checkpoint(_small_star(_large_star(e)))
+        small = _checkpoint(_small_star(_checkpoint(_large_star(e, size))))
         new_size = small.count()
         # Both edge sets are distinct, so equal sizes plus inclusion means no change.
         same = new_size == size and not small.join(e, ["u", "v"], "left_anti").limit(1).count()
@@ -175,19 +151,41 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("label", "node")).drop("label")
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+#: At most so many nodes count as heavy: those that hold more than this share of all edges.
+HEAVY_NODES = 1000
+
+
+def _join_smallest(edges: DataFrame, smallest: DataFrame, size: int) -> DataFrame:
+    """Join ``m``, the smallest neighbour of each node ``u``, to all edges of that node.
+
+    A join on ``u`` alone would bring all edges of a node to one task. The few
+    heavy nodes are therefore sent to the edges instead, which stay spread as
+    they are; ``size`` is at least the number of edges that ``smallest`` counted
+    in ``n``, so there are fewer than ``HEAVY_NODES`` of them.
+    """
+    heavy = F.col("n") > size // HEAVY_NODES
+    few = F.broadcast(smallest.filter(heavy).select(F.col("u").alias("_u"), F.col("m").alias("_m")))
+    marked = edges.join(few, F.col("u") == F.col("_u"), "left")
+    spread = marked.filter(F.col("_u").isNotNull()).select("v", F.col("_m").alias("m"))
+    others = marked.filter(F.col("_u").isNull()).select("u", "v").join(smallest.filter(~heavy).select("u", "m"), "u")
+    return spread.unionByName(others.select("v", "m"))
+
+
+def _edges(pairs: DataFrame) -> DataFrame:
+    """Undirected edges between ``v`` and ``m``, smaller node first, each once."""
+    return pairs.select(F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v")).filter(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(e: DataFrame, size: int) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.filter(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).filter(F.col("u") != F.col("v")).distinct()
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    return _edges(_join_smallest(both.filter(F.col("v") > F.col("u")), smallest, 2 * size))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     down = e.select(F.col("v").alias("u"), F.col("u").alias("v"))  # v < u
-    mins = down.groupBy("u").agg(F.min("v").alias("m"))
-    out = down.join(mins, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        mins.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    )
-    return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).filter(F.col("u") != F.col("v")).distinct()
+    smallest = down.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    joined = _join_smallest(down, smallest, e.count())
+    return _edges(joined.unionByName(smallest.select(F.col("u").alias("v"), "m")))

@@ -354,16 +354,16 @@ class Warehouse:
         metrics = {name: F.count_if(F.expr(test)) for name, test in _MERGE_COUNTS.items()}
         options = dict(extra_metrics=metrics, helper_columns=_MERGE_MARKS, log_rows=log_rows)
         if (shown := self.parts(spec.name)) is None:
-            merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than)
+            merged = merge_upsert(self.read(spec.name), df, spec.keys, newer_than, mark_changes=True)
             return self.write_version(spec.name, merged, keys, spec.comments, **options)
         with self.staged(df, spec.name) as batch:
             if keys:
                 key_gate(batch, keys, spec.name)
             old = self.touched(spec, batch, shown)
-            merged = merge_upsert(self._rows_of(old), batch, spec.keys, newer_than)
+            merged = merge_upsert(self._rows_of(old), batch, spec.keys, newer_than, mark_changes=True)
             if not self._accepts(shown.table, merged.drop(*_MERGE_MARKS).schema):  # a column got a wider type: all parts get it
                 old = shown
-                merged = merge_upsert(self._rows_of(old), batch, spec.keys, newer_than)
+                merged = merge_upsert(self._rows_of(old), batch, spec.keys, newer_than, mark_changes=True)
             kept = {p: v for p, v in shown.versions.items() if p not in old.versions}
             return self._write_parts(spec, merged, (), shown, kept, **options)
 
@@ -429,7 +429,9 @@ _MERGE_MARKS = ("_in_target", "_in_source", "_changed")
 _MERGE_COUNTS = {"inserted": "_in_source AND NOT _in_target", "updated": "_in_source AND _in_target", "changed": "_changed"}
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], newer_than: str | None = None) -> DataFrame:
+def merge_upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], newer_than: str | None = None, mark_changes: bool = False
+) -> DataFrame:
     """Rows of ``target`` after upserting ``source`` on ``keys``.
 
     * A matched row takes every source value, NULLs included.
@@ -441,8 +443,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], newe
       batch changes nothing.
 
     One full outer join on the key; columns ``_in_target``/``_in_source``
-    mark where each row came from, and ``_changed`` the matched rows that got
-    another value, NULL being equal to NULL.
+    mark where each row came from, for insert/update counts. With
+    ``mark_changes``, ``_changed`` marks the matched rows that got another
+    value, NULL being equal to NULL.
     """
     keys = list(keys)
     t = target.withColumn("_in_target", F.lit(True))
@@ -466,7 +469,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], newe
     for c in target.columns:
         if c not in source.columns:
             cols.append(F.col(f"t.{c}").alias(c))
-    return j.select(*cols, in_t.alias("_in_target"), in_s.alias("_in_source"), (in_t & take_source & differs).alias("_changed"))
+    marks = [(in_t & take_source & differs).alias("_changed")] if mark_changes else []
+    return j.select(*cols, in_t.alias("_in_target"), in_s.alias("_in_source"), *marks)
 
 
 # ---- running a load with its audit row -----------------------------

@@ -173,3 +173,34 @@ def test_with_previous_splits_a_hot_key_across_partitions(spark):
         for i, (t, v) in enumerate(vs):
             want[(k, t)] = (vs[i - 1][0], vs[i - 1][1]) if i else (None, None)
     assert got == want
+
+
+def test_the_centre_of_a_large_group_is_spread_over_tasks(spark):
+    """One node with half of all edges: no task of the join gets many more rows than the others."""
+    from starweave.operators.identity import _join_smallest
+
+    star = spark.range(1, 40_001).selectExpr("0L AS u", "id AS v")
+    pairs = spark.range(100_000, 140_000).selectExpr("id AS u", "id + 100000 AS v")
+    edges = star.union(pairs).repartition(8)
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    joined = _join_smallest(edges, smallest, 80_000)
+    sizes = sorted(r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes) == 80_000 and sizes[-1] <= 12_000
+    assert joined.filter("m = 1").count() == 40_000
+
+
+def test_long_chains_and_cycles_with_tails(spark):
+    """Chains of several lengths, and cycles of 1, 2 and 70 records with tails, against a direct walk."""
+    to = {f"a{i:03}": f"a{i + 1:03}" if i < 150 else None for i in range(151)}
+    to |= {f"c{i:03}": f"c{(i + 1) % 70:03}" for i in range(70)} | {f"t{i:03}": f"t{i + 1:03}" if i < 9 else "c033" for i in range(10)}
+    to |= {"s": "s", "x": "y", "y": "x", "z": "x", "alone": None}
+    want = {}
+    for start in to:
+        seen, at = [start], start
+        while to[at] is not None and to[at] not in seen:
+            at = to[at]
+            seen.append(at)
+        loop = seen[seen.index(to[at]):] if to[at] is not None else []
+        want[start] = (min(loop) if loop else at, len(seen) - 1, bool(loop))
+    got = walk_pointer_chains(spark.createDataFrame(list(to.items()), "key string, pointer string")).collect()
+    assert {r.key: tuple(r)[1:] for r in got} == want and len(got) == len(to)
