@@ -31,7 +31,6 @@ FILTER_BITS = 24
 
 _WORD = bytes(b if 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _DIGIT = bytes(48 <= b <= 57 for b in range(256))
-_STOP = bytes(b in b'.!?:;"\n\r' for b in range(256))
 _NUMBER, _NAME, _UNIT = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3))
 _WINDOWS = "n long, at long, window long, slots array<long>"
 
@@ -52,7 +51,6 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Words are runs of letters and digits. A word with a digit, or a number
     word, is a number; a capitalised word a name, unless its second letter is a
     capital too; a unit word after a number a unit. Numbers that one mark joins (``1,000``, ``3.5``) are one placeholder.
-    The lowest bit of a value is set for names inside a sentence, whose capital isn't that of any sentence's first word.
     """
     data, offsets = text_bytes(column)
     lowered = data.copy()
@@ -76,13 +74,10 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     joined = np.r_[False, words.starts[1:] - words.ends[:-1] == 1]
     joined &= data[np.maximum(words.starts - 1, 0)] != 32
     repeats = number & after_number & joined
-    stops = np.zeros(len(data) + 1, np.int64)
-    np.cumsum(np.frombuffer(data.tobytes().translate(_STOP), np.uint8), out=stops[1:])
-    inside = name & same_row & np.r_[False, stops[words.starts[1:]] == stops[words.ends[:-1]]]
     slot = number | name | unit
     out = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], h)
     keep = np.flatnonzero(~repeats)
-    return out[keep], np.where(slot, h & ~np.uint64(1) | inside, np.uint64(0))[keep], np.searchsorted(keep, words.rows)
+    return out[keep], np.where(slot, h | np.uint64(1), np.uint64(0))[keep], np.searchsorted(keep, words.rows)
 
 
 def template_windows(docs: DataFrame, keys: list[str], text: str = "text", only: np.ndarray | None = None) -> DataFrame:
@@ -137,15 +132,13 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places, same = [], []
         for windows in batch.column("windows").to_pylist():
-            pairs = [{(o >> 1, v >> 1) for o, v in zip(w["own"], w["slots"])} for w in windows]
-            names = {o >> 1 for w in windows for o in w["own"] if o & 1}
+            pairs = [set(zip(w["own"], w["slots"])) for w in windows]
             counts = Counter(p for some in pairs for p in some)
             usual: dict[int, tuple[int, bool, int]] = {}
             for (o, v), n in counts.items():
                 usual[o] = max(usual.get(o, (0, False, 0)), (n, o == v, v))
             rare = {(o, v) for o, v in counts if usual[o][2] != v}
-            torn = any(o in names for o, _ in rare)
-            places.append([] if torn else [w["place"] for w, some in zip(windows, pairs) if not some & rare])
+            places.append([w["place"] for w, some in zip(windows, pairs) if not some & rare])
             same.append(all(o == v for o, v in counts))
         kept = [c for c in batch.schema.names if c != "windows"]
         made = [pa.array(places, pa.list_(pa.int64())), pa.array(same, pa.bool_())]
@@ -158,12 +151,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     Documents and questions meet in their template windows. On each placement
     of a question in a document, every value of the question should stand for
     one value of the document: the one it stands for in most windows. Windows
-    where it stands for another one don't count, the others do. But if a name
-    inside a sentence stands for two, someone else acts and it is another
-    question. A question leaks if ``least_share`` of its windows are left.
+    where it stands for another one don't count, the others do: one misspelt
+    name doesn't hide a question. A question leaks if ``least_share`` of its
+    windows are left.
     ``verbatim`` tells whether all its values are its own. Questions without
     any full window are too short to be recognised. NULL texts hold nothing,
-    and rows that repeat give one result.
+    rows that repeat give one result, and without documents or questions there
+    are no rows.
     """
     questions = saved(template_windows(benchmark.select("item_id", "text"), ["item_id"]), "questions")
     found = template_windows(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), ["doc_id", "text_hash"], only=_window_filter(questions))
