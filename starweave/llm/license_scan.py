@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import pyarrow as pa
@@ -18,20 +18,46 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "cc by sa": "cc-by-sa",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons zero": "cc0",
+    "cc0": "cc0",
     "mit license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "apache license": "apache",
     "bsd license": "bsd",
+    "redistribution and use in source and binary forms": "bsd",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "boost software license": "boost",
+    "zlib license": "zlib",
+    "artistic license": "artistic",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
     "affero general public license": "agpl",
     "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
+    "gnu free documentation license": "gfdl",
+    "open database license": "odbl",
+    "sil open font license": "ofl",
+    "free and unencumbered software released into the public domain": "unlicense",
     "public domain": "public-domain",
+    "no part of this publication may be reproduced": "reserved",
+    "all rights are reserved": "reserved",
 }
 IDENTIFIER_TAG = "spdx license identifier"
 
 #: How freely a text under each licence may be used for training: 1 freely, 0 not at all.
 FREEDOM = {
     "cc-by": 0.9, "cc-by-sa": 0.6, "cc-by-nc": 0.2, "cc-by-nd": 0.2, "cc0": 1.0, "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0,
-    "mpl": 0.7, "lgpl": 0.5, "gpl": 0.3, "agpl": 0.2, "reserved": 0.0, "public-domain": 1.0,
+    "boost": 1.0, "bsl": 1.0, "0bsd": 1.0, "zlib": 1.0, "unlicense": 1.0, "public-domain": 1.0, "artistic": 0.8, "mpl": 0.7, "epl": 0.7,
+    "ofl": 0.6, "lgpl": 0.5, "odbl": 0.5, "eupl": 0.4, "gfdl": 0.4, "gpl": 0.3, "agpl": 0.2, "reserved": 0.0,
 }
 UNKNOWN_LICENCE = 0.5
 
@@ -43,10 +69,11 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 @dataclass
 class Verdict:
-    """What an expression allows: its licence labels and the freedom that the best choice leaves."""
+    """What an expression allows: its licence labels, the freedom that the best choice leaves, and where the expression ends."""
 
     labels: frozenset[str]
     freedom: float
+    end: int = 0
 
 
 def licence_label(identifier: str) -> str:
@@ -102,7 +129,7 @@ def evaluate(expression: str) -> Verdict | None:
             operators.pop()
         else:
             apply()
-    return values[-1] if values else None
+    return replace(values[-1], end=end) if values else None
 
 
 FIELDS = (
@@ -128,16 +155,24 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     ``last_word`` (NULL without any); ``base_labels`` and ``labels``, distinct,
     sorted and joined by commas; ``expressions``, the texts after identifier
     tags; and ``score``, how freely the text may be used: the strictest of its
-    notices and expressions, or ``UNKNOWN_LICENCE`` where it has none. Columns
-    of these names are replaced.
+    notices and expressions, or ``UNKNOWN_LICENCE`` where it has none. A phrase
+    inside an expression is no notice of its own there: the expression decides.
+    Columns of these names are replaced. Rows that repeat give equal results,
+    and no rows give none.
     """
 
     def begin():
         automaton = _automaton()
 
+        def words_in(value: str) -> list[bytes]:
+            return value.encode().translate(_SEPARATORS).split()
+
+        def flattened(words: list[bytes]) -> str:
+            return " " + b" ".join(words).decode("latin-1") + " "
+
         def scan(value: str) -> tuple:
-            words = value.encode().translate(_SEPARATORS).split()
-            flat = " " + b" ".join(words).decode("latin-1") + " "
+            words = words_in(value)
+            flat = flattened(words)
             first = last = None
             n_base, base, labels, tagged = 0, set(), set(), False
             freedom: list[float] = []
@@ -156,15 +191,21 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
                     at = start
                     first = counted - 1 if first is None else min(first, counted - 1)
                     last = counted - 1 if last is None else max(last, counted - 1)
-            freedom += [FREEDOM[x] for x in labels]
-            expressions = []
+            expressions, notices, after = [], labels, 0
+            between: list[str] = []  # the text outside of expressions
             for m in _TAG.finditer(value) if tagged else ():
                 stop = value.find("\n", m.end())
                 line = value[m.end() : stop if stop >= 0 else None]
-                if verdict := evaluate(line):
+                if m.start() >= after and (verdict := evaluate(line)):
                     expressions.append(line.strip())
-                    labels |= verdict.labels
                     freedom.append(verdict.freedom)
+                    between.append(value[after : m.start()])
+                    after = m.end() + verdict.end
+                    labels = labels | verdict.labels
+            if expressions:
+                between.append(value[after:])
+                notices = {label for part in between for _, (_, label) in automaton.iter(flattened(words_in(part))) if label}
+            freedom += [FREEDOM[x] for x in notices]
             return (
                 len(words), n_base, first, last, ",".join(sorted(base)), ",".join(sorted(labels)), expressions,
                 min(freedom, default=UNKNOWN_LICENCE),

@@ -101,6 +101,17 @@ def test_a_chain_of_near_duplicates_is_one_group(spark):
     assert got == {i: want for (i, _), want in groups(rows, 2).items()} == dict.fromkeys(range(10), 0)
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    """Pairs that are 82% alike, among hundreds of texts that are 78% alike: every pair is found and nothing else."""
+    template = " ".join(f"t{i}" for i in range(79))
+    rows = []
+    for k in range(300):
+        shared = [f"s{k}a s{k}b"] * 2
+        rows += [(2 * k + side, f"{template} {shared[side]} " + " ".join(f"u{k}x{side}x{i}" for i in range(9))) for side in (0, 1)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 def test_quality_measures_and_verdicts(spark, docs, empty):
     def measures(t):
         w = WORD.findall(t or "")
@@ -235,6 +246,19 @@ def test_a_value_that_changes_in_two_ways_costs_only_its_own_windows(spark):
     assert got == {(1, 1): False, (2, 1): False, (3, 1): True, (5, 2): True, (6, 3): False}
 
 
+def test_a_misspelt_name_does_not_hide_a_question(spark):
+    """Made up: a question of 54 words in which one of four places says Ann instead of Anna."""
+    question = (
+        "The farmer Anna has 5 baskets with fresh apples from her old garden. On Monday Anna carries 3 of these baskets to the market "
+        "in the next village and sells all apples there. In the evening Anna picks 40 more apples and fills one basket again. "
+        "How many baskets with apples does Anna have at home now?"
+    )
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = [(1, question.replace("evening Anna", "evening Ann")), (2, f"Intro. {question}"), (3, question.replace("apples", "tall people"))]
+    got = decontamination.benchmark_leaks(documents(spark, rows), benchmark)
+    assert {r.doc_id: r.verbatim for r in got.filter("doc_id < 3").collect()} == {1: False, 2: True}
+
+
 def test_licence_expressions():
     free = lambda x: (v := license_scan.evaluate(x)) and (sorted(v.labels), v.freedom)
     assert free("MIT OR GPL-3.0 AND AGPL-3.0") == (["agpl", "gpl", "mit"], 1.0)
@@ -250,9 +274,29 @@ def test_licence_notices(spark, docs, empty):
     assert tuple(got[1])[-8:] == (11, 3, 1, 8, "cc-by,reserved", "cc-by,reserved", [], 0.0)
     assert got[2].labels == "apache,mit" and got[2].base_labels == "" and got[2].n_base == 0 and got[2].first_word is None
     assert got[3].n_words == 0 and got[4].labels == ""
+    tags = ["CC-BY-NC-4.0 OR MIT", "CC-BY-NC-4.0 OR MIT\nPublished as CC BY-ND", "GPL-2.0 text: All rights reserved"]
+    rows = [(i, f"// SPDX-License-Identifier: {t}") for i, t in enumerate(tags)]
+    assert [r.score for r in license_scan.scan_licences(documents(spark, rows)).orderBy("doc_id").collect()] == [1.0, 0.2, 0.0]
     assert license_scan.scan_licences(docs).count() == len(ROWS) and license_scan.scan_licences(empty).count() == 0
 
 
+def test_licence_phrases_equal_a_direct_search(spark):
+    """Texts put together from pieces of phrases, so that they overlap and break off, against a search word by word."""
+    rng = random.Random(4)
+    phrases = license_scan.BASE_PHRASES | license_scan.PHRASES
+    pieces = [" ".join(p.split()[a:b]) for p in phrases for a, b in ((0, 99), (0, 2), (1, 99))] + ["All", "cc", "by", "é", "1"]
+    rows = [(i, rng.choice([" ", "-", "\n", "/ "]).join(rng.choice(pieces).title() for _ in range(rng.randrange(12)))) for i in range(400)]
+    want = {}
+    for i, t in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
+        at = {p: [k for k in range(len(words)) if words[k : k + len(p.split())] == p.split()] for p in phrases}
+        base = [k for p in license_scan.BASE_PHRASES for k in at[p]]
+        labels = sorted({label for p, label in phrases.items() if at[p]})
+        want[i] = (len(words), len(base), min(base, default=None), max(base, default=None), ",".join(labels))
+    got = license_scan.scan_licences(documents(spark, rows)).collect()
+    assert {r.doc_id: (r[r.__fields__.index("n_words")], r.n_base, r.first_word, r.last_word, r.labels) for r in got} == want
+
+
 def test_language_model_scores(docs, empty):
     got = language_model.score_documents(docs, states=3, passes=2).collect()
     held = {i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in ROWS}
