@@ -20,21 +20,23 @@ def code_lookup(
     label_col: str,
     out: str,
     default: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Decode ``code`` through one slice of a shared lookup table, with a default.
 
     The slice test is applied to the lookup before the left join, so no row
-    of ``df`` is lost when its code is missing. Codes compare normalized;
-    the lookup is de-duplicated on the code so a repeated entry cannot
-    multiply rows.
+    of ``df`` is lost when its code is missing. Codes compare normalized, or
+    as they are with ``exact``; of several labels of a code the first one
+    counts, so a repeated entry cannot multiply rows.
     """
+    as_key = (lambda c: c if isinstance(c, Column) else F.col(c)) if exact else norm_key
     codes = (
         lookup.filter(F.col(slice_col) == F.lit(slice_value))
-        .select(norm_key(code_col).alias("_code"), F.col(label_col).alias("_label"))
+        .select(as_key(code_col).alias("_code"), F.col(label_col).alias("_label"))
         .groupBy("_code")
         .agg(F.min("_label").alias("_label"))
     )
-    key = norm_key(code if isinstance(code, Column) else F.col(code))
+    key = as_key(code if isinstance(code, Column) else F.col(code))
     joined = df.withColumn("_key", key).join(codes, F.col("_key") == F.col("_code"), "left")
     label = F.col("_label") if default is None else F.coalesce(F.col("_label"), F.lit(default))
     return joined.withColumn(out, label).drop("_key", "_code", "_label")

@@ -86,10 +86,13 @@ def build_dim_calendar(
         cal.withColumn("business_day_of_month", F.sum(biz).over(wm).cast("int"))
         .withColumn("business_day_of_quarter", F.sum(biz).over(wq).cast("int"))
         .withColumn("business_day_of_year", F.sum(biz).over(wy).cast("int"))
-        .withColumn("_first_biz", F.min(F.when(F.col("is_business_day") == "Y", F.col("day"))).over(whole_month))
-        .withColumn("_last_biz", F.max(F.when(F.col("is_business_day") == "Y", F.col("day"))).over(whole_month))
-        .withColumn("is_first_business_day_of_month", F.when(F.col("day") == F.col("_first_biz"), F.lit("Y")).otherwise(F.lit("N")))
-        .withColumn("is_last_business_day_of_month", F.when(F.col("day") == F.col("_last_biz"), F.lit("Y")).otherwise(F.lit("N")))
+        .withColumn("month_end", F.last_day("day"))
+        .withColumn("is_month_start", F.when(F.col("day") == F.col("month_start"), "Y").otherwise("N"))
+        .withColumn("is_month_end", F.when(F.col("day") == F.col("month_end"), "Y").otherwise("N"))
+        .withColumn("first_business_day", F.min(F.when(F.col("is_business_day") == "Y", F.col("day"))).over(whole_month))
+        .withColumn("last_business_day", F.max(F.when(F.col("is_business_day") == "Y", F.col("day"))).over(whole_month))
+        .withColumn("is_first_business_day_of_month", F.when(F.col("day") == F.col("first_business_day"), F.lit("Y")).otherwise(F.lit("N")))
+        .withColumn("is_last_business_day_of_month", F.when(F.col("day") == F.col("last_business_day"), F.lit("Y")).otherwise(F.lit("N")))
     )
     return conform(cal, "dim_calendar")
 

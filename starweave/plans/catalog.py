@@ -40,6 +40,11 @@ _TABLES: dict[str, tuple[tuple[str, ...], list[tuple[str, str, str]]]] = {
             ("business_day_of_year", "INT", "Business days in the year on or before this date"),
             ("is_first_business_day_of_month", "STRING", "Y on the first business day of the month"),
             ("is_last_business_day_of_month", "STRING", "Y on the last business day of the month"),
+            ("month_end", "DATE", "Last day of the month"),
+            ("is_month_start", "STRING", "Y on the first day of the month, else N"),
+            ("is_month_end", "STRING", "Y on the last day of the month, else N"),
+            ("first_business_day", "DATE", "First business day of the month"),
+            ("last_business_day", "DATE", "Last business day of the month"),
         ],
     ),
     "dim_contact_a": (

@@ -433,9 +433,29 @@ calendar AS (
     CASE WHEN day = min(CASE WHEN is_business_day = 'Y' THEN day END) OVER (PARTITION BY year, month) THEN 'Y' ELSE 'N' END
       AS is_first_business_day_of_month,
     CASE WHEN day = max(CASE WHEN is_business_day = 'Y' THEN day END) OVER (PARTITION BY year, month) THEN 'Y' ELSE 'N' END
-      AS is_last_business_day_of_month
+      AS is_last_business_day_of_month,
+    last_day(day) AS month_end,
+    CASE WHEN day(day) = 1 THEN 'Y' ELSE 'N' END AS is_month_start,
+    CASE WHEN day(day + 1) = 1 THEN 'Y' ELSE 'N' END AS is_month_end,
+    min(CASE WHEN is_business_day = 'Y' THEN day END) OVER (PARTITION BY year, month) AS first_business_day,
+    max(CASE WHEN is_business_day = 'Y' THEN day END) OVER (PARTITION BY year, month) AS last_business_day
   FROM cal1)"""
 
+REFERENCE_SQL["site_status_sales_yearly"] = _with(FACT_SALES_CTE) + f""", code_label(kind, code, label) AS (
+  SELECT kind, code, min(label) FROM (
+    SELECT * FROM (VALUES ('SITE', 'A', 'Active'), ('SITE', 'B', 'Hold'), ('SITE', 'C', 'Closed')) t(kind, code, label)
+    UNION ALL SELECT 'CHANNEL', channel, channel_name FROM ({REFERENCE_SQL["dim_channel"]})
+    UNION ALL SELECT 'BUSINESS_LINE', CAST(business_line_key AS VARCHAR), business_line_name FROM ({REFERENCE_SQL["dim_business_line"]}))
+  GROUP BY kind, code),
+site AS (SELECT {_n('location')} AS location, arg_min(coalesce(profit_code, ''), location) AS code FROM site_master WHERE is_current GROUP BY 1)
+SELECT CAST(year(f.order_date) AS INTEGER) AS year, coalesce(s.label, 'Unknown') AS site_status, coalesce(c.label, 'Unknown') AS channel_name,
+       coalesce(b.label, 'Unknown') AS business_line_name, count(*) AS lines, CAST(coalesce(sum(f.amount), 0) AS DECIMAL(38,4)) AS amount_sum
+FROM fact f LEFT JOIN site ON site.location = f.location
+LEFT JOIN code_label s ON s.kind = 'SITE' AND s.code = site.code
+LEFT JOIN code_label c ON c.kind = 'CHANNEL' AND c.code = f.channel
+LEFT JOIN code_label b ON b.kind = 'BUSINESS_LINE' AND b.code = CAST(f.business_line_key AS VARCHAR)
+GROUP BY ALL"""
+
 REFERENCE_SQL["dim_calendar"] = _with(CALENDAR_CTE) + "SELECT * FROM calendar"
 
 REFERENCE_SQL["business_day_sales_monthly"] = (

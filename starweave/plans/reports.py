@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions import month_start, norm_key
-from starweave.operators.lookups import chained_lookup
+from starweave.operators.lookups import chained_lookup, code_lookup
 from starweave.plans.activity import build_fact_activity_daily, build_fact_login_daily
 from starweave.plans.calendar import build_dim_calendar
 from starweave.plans.contacts import build_dim_contact_a, build_dim_contact_b
 from starweave.plans.locations import build_dim_location_a, build_dim_location_b
-from starweave.plans.orders import build_dim_channel, contract_prices, fact_purchase_line_from, fact_sales_line_from
+from starweave.plans.orders import build_dim_business_line, build_dim_channel, contract_prices, fact_purchase_line_from, fact_sales_line_from
+from starweave.sinks.warehouse import Warehouse
 from starweave.sources.tables import Sources
 
 MONEY = "decimal(38,4)"
@@ -61,6 +62,37 @@ def contracted_share_monthly(facts: DataFrame) -> DataFrame:
     return g.withColumn("share", share)
 
 
+SITE_STATUSES = {"A": "Active", "B": "Hold", "C": "Closed"}
+
+
+def code_labels(dim_channel: DataFrame, dim_business_line: DataFrame) -> DataFrame:
+    """One table of labels for the codes of several kinds: ``code_type``, ``code`` and ``label``."""
+    sites = dim_channel.sparkSession.createDataFrame([("SITE", *pair) for pair in SITE_STATUSES.items()], "code_type string, code string, label string")
+    channels = dim_channel.select(F.lit("CHANNEL").alias("code_type"), F.col("channel").alias("code"), F.col("channel_name").alias("label"))
+    lines = dim_business_line.select(
+        F.lit("BUSINESS_LINE").alias("code_type"), F.col("business_line_key").cast("string").alias("code"), F.col("business_line_name").alias("label")
+    )
+    return sites.unionByName(channels).unionByName(lines).distinct()
+
+
+def site_status_sales_yearly(facts: DataFrame, site_master: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sales per year, site status, channel and business line, all three decoded through ``labels``; codes without one are 'Unknown'.
+
+    The lines are summed by their codes first, so the lookups see one row per
+    combination of codes, not one per line.
+    """
+    sums = facts.groupBy(F.year("order_date").alias("year"), "location", "channel", F.col("business_line_key").cast("string").alias("line")).agg(
+        F.count(F.lit(1)).alias("n"), _money_sum_or_zero(F.col("amount")).alias("amount")
+    )
+    sites = site_master.filter("is_current").groupBy(norm_key("location").alias("location")).agg(F.min(F.struct("location", "profit_code")).alias("site"))
+    rows = sums.join(sites, "location", "left").withColumn("status", F.col("site.profit_code"))
+    for code, kind, out in (("status", "SITE", "site_status"), ("channel", "CHANNEL", "channel_label"), ("line", "BUSINESS_LINE", "business_line_name")):
+        rows = code_lookup(rows, labels, code, "code_type", kind, "code", "label", out, default="Unknown", exact=True)
+    return rows.groupBy("year", "site_status", F.col("channel_label").alias("channel_name"), "business_line_name").agg(
+        F.sum("n").alias("lines"), _money_sum(F.col("amount")).alias("amount_sum")
+    )
+
+
 def contract_coverage_by_contract(facts: DataFrame) -> DataFrame:
     return (
         facts.filter(F.col("contract").isNotNull())
@@ -319,6 +351,13 @@ def contracted_share_monthly_job(spark: SparkSession, source_root: str) -> DataF
     return contracted_share_monthly(_facts(spark, source_root))
 
 
+def site_status_sales_yearly_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the shared code table and show, through it, what is shipped to sites on hold or closed."""
+    src, wh = Sources(spark, source_root), Warehouse.fresh(spark, "site_status")
+    wh.write_version("code_label", code_labels(build_dim_channel(src.sales_line), build_dim_business_line(src.sales_line)), keys=())
+    return site_status_sales_yearly(fact_sales_line_from(src), src.site_master, wh.read("code_label"))
+
+
 def contract_coverage_by_contract_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Lines, contracted lines and contracted amounts per customer contract."""
     return contract_coverage_by_contract(_facts(spark, source_root))

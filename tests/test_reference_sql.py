@@ -40,6 +40,7 @@ JOBS = {
     "business_day_sales_monthly": reports.business_day_sales_monthly_job,
     "dim_calendar": calendar.dim_calendar_job,
     "contracted_share_monthly": reports.contracted_share_monthly_job,
+    "site_status_sales_yearly": reports.site_status_sales_yearly_job,
     "contract_coverage_by_contract": reports.contract_coverage_by_contract_job,
     "contract_overcharge_yearly": reports.contract_overcharge_yearly_job,
     "home_site_sales_yearly": reports.home_site_sales_yearly_job,
