@@ -54,13 +54,17 @@ def login_daily_from(sign_ins: DataFrame, person_contact: DataFrame, site_master
         .groupBy("person_id", "unit_id", F.to_date("at").alias("day"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    return conform(login_counts_by_site(s, "_n", person_contact, site_master), "fact_login_daily")
+
+
+def login_counts_by_site(counts: DataFrame, n: str, person_contact: DataFrame, site_master: DataFrame) -> DataFrame:
+    """``logins`` per current site, current contact and day from ``counts`` (column ``n``) per person, unit and day."""
     contacts = person_contact.filter(F.col("status").isNotNull()).select(
         F.col("person_id").alias("_pid"), norm_key("contact_key").alias("contact_key")
     )
     sites = site_master.filter("is_current").select(F.col("unit_id").alias("_uid"), norm_key("location").alias("location"))
-    j = s.join(contacts, s["person_id"] == contacts["_pid"]).join(sites, F.col("unit_id") == sites["_uid"])
-    out = j.groupBy("location", "contact_key", "day").agg(F.sum("_n").cast("bigint").alias("logins"))
-    return conform(out, "fact_login_daily")
+    j = counts.join(contacts, counts["person_id"] == contacts["_pid"]).join(sites, F.col("unit_id") == sites["_uid"])
+    return j.groupBy("location", "contact_key", "day").agg(F.sum(n).cast("bigint").alias("logins"))
 
 
 def build_fact_login_daily(sign_in: DataFrame, person_contact: DataFrame, site_master: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:

@@ -214,20 +214,22 @@ def upsert_fact_sales_line(wh: Warehouse, src: Sources, since: str) -> LoadResul
 PRICE_LIST_AT = "2025-01-01 00:00:00"
 
 
-def contract_prices_as_of(contract_category: DataFrame, category_product: DataFrame, at: str = PRICE_LIST_AT) -> DataFrame:
-    """The contract price list in force at ``at``: every valid path whose two intervals both contain it.
+def contract_prices_as_of(
+    sales_line: DataFrame, product_catalog: DataFrame, contract_category: DataFrame, category_product: DataFrame, at: str = PRICE_LIST_AT
+) -> DataFrame:
+    """Contract prices in force at ``at`` for the products that are bought on each contract.
 
     One row per (contract, category, short number) path with its net price
     and the window in which both histories agree, the same paths the sales
-    fact's contract flag tests.
+    fact's contract flag tests. What is bought drives the look-up, so the
+    list grows with that and not with every product of a category.
     """
-    t = ts_literal(at)
-    contracts = _valid_contracts(contract_category).filter((t >= F.col("contract_valid_from")) & (t < F.col("contract_valid_to")))
-    products = _priced_products(category_product).filter((t >= F.col("product_valid_from")) & (t < F.col("product_valid_to")))
-    return contracts.join(products, "category_id").select(
+    lines = current_sales_lines(sales_line, ["line_id", "loaded_at", "contract", "product_key"])
+    bought = _with_short_no(lines, product_catalog).select(norm_key("contract").alias("_contract"), "_short").distinct()
+    return line_contract_paths(bought.withColumn("ordered_at", ts_literal(at)), contract_category, category_product).select(
         F.col("path_contract").alias("contract"),
         "category_id",
-        "short_no",
+        F.col("_short").alias("short_no"),
         "net_price",
         F.greatest("contract_valid_from", "product_valid_from").alias("valid_from"),
         F.least("contract_valid_to", "product_valid_to").alias("valid_to"),
@@ -365,9 +367,9 @@ def sales_line_contract_matches_job(spark: SparkSession, source_root: str) -> Da
 
 
 def contract_prices_as_of_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """The contract price paths in force at the configured point in time."""
+    """The contract prices in force at the configured point in time for what is bought on each contract."""
     src = Sources(spark, source_root)
-    return contract_prices_as_of(src.contract_category, src.category_product)
+    return contract_prices_as_of(src.sales_line, src.product_catalog, src.contract_category, src.category_product)
 
 
 def orphan_sales_lines_job(spark: SparkSession, source_root: str) -> DataFrame:

@@ -504,9 +504,14 @@ SELECT pc.k AS contact_key,
 FROM pc JOIN res r ON r.start = pc.k"""
 
 REFERENCE_SQL["contract_prices_as_of"] = f"""
-SELECT {_n('c.contract')} AS contract, c.category_id, p.short_no, p.net_price,
+WITH cur AS (SELECT * FROM sales_line QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1),
+bought AS (
+  SELECT DISTINCT {_n('l.contract')} AS contract, right(g.catalog_no, 5) AS short_no
+  FROM cur l JOIN product_catalog g ON g.product_key = l.product_key)
+SELECT b.contract, c.category_id, b.short_no, p.net_price,
        greatest(c.valid_from, p.valid_from) AS valid_from, least(c.valid_to, p.valid_to) AS valid_to
-FROM contract_category c JOIN category_product p ON p.category_id = c.category_id
+FROM bought b JOIN contract_category c ON {_n('c.contract')} = b.contract
+JOIN category_product p ON p.category_id = c.category_id AND p.short_no = b.short_no
 WHERE {_n('c.rep')} IS NOT NULL AND {_n('c.rep')} NOT IN ('', 'TRA') AND c.purpose IS NOT NULL AND p.net_price IS NOT NULL
   AND TIMESTAMP '2025-01-01 00:00:00' >= c.valid_from AND TIMESTAMP '2025-01-01 00:00:00' >= p.valid_from
   AND TIMESTAMP '2025-01-01 00:00:00' < c.valid_to AND TIMESTAMP '2025-01-01 00:00:00' < p.valid_to"""

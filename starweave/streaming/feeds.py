@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 
 from starweave.functions import norm_key
 from starweave.operators.versions import latest_version
-from starweave.plans.activity import AS_OF_YEAR, BY_MONTH, LOGIN_ACTIVITY, VITALS_ACTIVITY, signin_cutoff
+from starweave.plans.activity import AS_OF_YEAR, BY_MONTH, LOGIN_ACTIVITY, VITALS_ACTIVITY, login_counts_by_site, signin_cutoff
 from starweave.plans.catalog import conform
 from starweave.plans.feeds import PURCHASE_FEED, SALES_FEED
 from starweave.sinks.files import is_directory
 from starweave.sinks.warehouse import TableSpec, Warehouse
 
+#: Sign-ins so far of each person at each unit and day, from which the daily counts per site follow.
+UNIT_COUNTS = TableSpec("signin_unit_counts", ("person_id", "unit_id", "day"), part_by=BY_MONTH)
+
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of extract ``name`` under ``root`` (a ``<name>.parquet`` file or folder).
@@ -129,17 +132,28 @@ def signin_stream_dedupe(wh: Warehouse, sign_in_stream: DataFrame, max_lateness:
 def signin_stream_daily_counts(
     wh: Warehouse, sign_in_stream: DataFrame, person_contact: DataFrame, site_master: DataFrame, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
-    """Daily sign-ins per current site and contact, updated as sign-ins arrive; late ones still count."""
+    """Daily sign-ins per current site and contact, updated as sign-ins arrive; late ones still count.
+
+    The stream only counts sign-ins per person, unit and day. A batch stores
+    the counts that changed and joins those of the days it touched with the
+    contacts and sites, so a busy site is a number of counts, never its sign-ins.
+    """
     # Copies of an id are identical, so the cutoff runs first and the dedupe state holds only recent ids.
-    s = sign_in_stream.filter(signin_cutoff(as_of_year)).dropDuplicates(["sign_in_id"])
-    contacts = person_contact.filter(F.col("status").isNotNull()).select(
-        F.col("person_id").alias("_pid"), norm_key("contact_key").alias("contact_key")
-    )
-    sites = site_master.filter("is_current").select(F.col("unit_id").alias("_uid"), norm_key("location").alias("location"))
-    j = s.join(contacts, s["person_id"] == contacts["_pid"]).join(sites, F.col("unit_id") == sites["_uid"])
-    agg = j.groupBy("location", "contact_key", F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("logins"))
-    out = merge_aggregate_stream(wh, agg, TableSpec("fact_login_daily", ("location", "contact_key", "day"), part_by=BY_MONTH), "signin_stream_daily_counts")
-    return conform(out, "fact_login_daily")
+    recent = sign_in_stream.filter(signin_cutoff(as_of_year) & F.col("person_id").isNotNull() & F.col("unit_id").isNotNull())
+    counts = recent.dropDuplicates(["sign_in_id"]).groupBy("person_id", "unit_id", F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("sign_ins"))
+    fact = TableSpec("fact_login_daily", ("location", "contact_key", "day"), part_by=BY_MONTH)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            wh.upsert(UNIT_COUNTS, batch)
+            touched = wh.read_touched(UNIT_COUNTS, batch).join(batch.select("day").distinct(), "day", "left_semi")
+            wh.upsert(fact, login_counts_by_site(touched, "sign_ins", person_contact, site_master))
+        finally:
+            batch.unpersist()
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(apply), wh, "signin_stream_daily_counts")
+    return conform(wh.read(fact.name), "fact_login_daily")
 
 
 def usage_stream_activity_daily(wh: Warehouse, usage_stream: DataFrame) -> DataFrame:
@@ -190,9 +204,11 @@ def signin_stream_windowed_watermark(
     # Event-time watermarks need a zoned timestamp; the extract's local times are read in the session zone.
     s = sign_in_stream.withColumn("_event", F.col("at").cast("timestamp"))
     s = s.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["sign_in_id"])
+    # Counted per unit before the sites are looked up, so a busy site is joined as a few counts per hour.
+    counts = s.groupBy(F.window("_event", window).alias("w"), "unit_id").agg(F.count(F.lit(1)).alias("_n"))
     sites = site_master.select(F.col("unit_id").alias("_uid"), norm_key("location").alias("location"))
-    j = s.join(sites, s["unit_id"] == sites["_uid"])
-    agg = j.groupBy(F.window("_event", window).alias("w"), "location").agg(F.count(F.lit(1)).alias("sign_ins"))
+    j = counts.join(sites, counts["unit_id"] == sites["_uid"])
+    agg = j.groupBy(F.window("w", window).alias("w"), "location").agg(F.sum("_n").alias("sign_ins"))
     out = agg.select(
         "location",
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),

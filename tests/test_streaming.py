@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starweave.sinks.warehouse import Warehouse
 from starweave.streaming.feeds import (
     sales_line_stream_upsert,
+    signin_stream_daily_counts,
     signin_stream_dedupe,
     signin_stream_running_totals,
     table_stream,
@@ -44,6 +45,28 @@ def test_dedupe_and_running_totals_survive_restart(spark):
     assert totals == {7: (3, dt.date(2023, 12, 30), dt.date(2024, 1, 3)), 8: (1, dt.date(2024, 1, 4), dt.date(2024, 1, 4))}
 
 
+def test_daily_counts_add_up_over_batches_and_units(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime
+    # Made-up people: 7 and 9 are one contact, 8 has none; units 1 and 2 belong to one site, 3 to a closed one.
+    contacts = spark.createDataFrame([(7, "c1 ", "A"), (9, "C1", "A"), (8, "c2", None)], "person_id bigint, contact_key string, status string")
+    sites = spark.createDataFrame([(1, "l1", True), (2, "L1 ", True), (3, "l3", False)], "unit_id bigint, location string, is_current boolean")
+    day = t(2024, 1, 1, 9)
+    first = [(1, 7, 1, day, day), (2, 7, 2, day, day), (3, 8, 1, day, day), (4, 7, 3, day, day), (5, None, 1, day, day), (6, 7, None, day, day)]
+    # A repeated sign-in, a late one of the same contact on the first day, and one of another day.
+    second = [(1, 7, 1, day, t(2024, 1, 9)), (7, 9, 1, day, t(2024, 1, 9)), (8, 7, 1, t(2024, 1, 9, 8), t(2024, 1, 9))]
+    wh = Warehouse.fresh(spark, "daily_counts_test")
+
+    def run():
+        stream = table_stream(spark, folder, "sign_in", max_files_per_trigger=1).drop("part")
+        return {(r.location, r.contact_key, r.day): r.logins for r in signin_stream_daily_counts(wh, stream, contacts, sites).collect()}
+
+    _drop(spark, folder, first, SIGN_IN, 1)
+    assert run() == {("L1", "C1", dt.date(2024, 1, 1)): 2}
+    _drop(spark, folder, second, SIGN_IN, 2)
+    assert run() == {("L1", "C1", dt.date(2024, 1, 1)): 3, ("L1", "C1", dt.date(2024, 1, 9)): 1}
+
+
 def test_stream_upsert_is_order_independent(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = "line_id bigint, loaded_at timestamp_ntz, amount int"
@@ -74,11 +97,11 @@ def test_windowed_counts_wait_for_the_watermark_and_drop_late_rows(spark):
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = dt.datetime
-    sites = spark.createDataFrame([(1, "l1 ")], "unit_id bigint, location string")
+    sites = spark.createDataFrame([(1, "l1 "), (2, "L1")], "unit_id bigint, location string")
     # Made-up sign-ins: two in the 09:00 hour (one repeated), two days later on, then a row for 09:00
     # that arrives after the watermark has passed it. With chained stateful steps Spark drops rows by the
     # previous batch's watermark, so the late row comes two batches after the one that moved it.
-    _drop(spark, folder, [(1, 7, 1, t(2024, 1, 1, 9, 5), t(2024, 1, 1, 9, 6)), (1, 7, 1, t(2024, 1, 1, 9, 5), t(2024, 1, 1, 9, 7)), (2, 8, 1, t(2024, 1, 1, 9, 30), t(2024, 1, 1, 9, 31))], SIGN_IN, 1)
+    _drop(spark, folder, [(1, 7, 1, t(2024, 1, 1, 9, 5), t(2024, 1, 1, 9, 6)), (1, 7, 1, t(2024, 1, 1, 9, 5), t(2024, 1, 1, 9, 7)), (2, 8, 2, t(2024, 1, 1, 9, 30), t(2024, 1, 1, 9, 31))], SIGN_IN, 1)
     _drop(spark, folder, [(3, 7, 1, t(2024, 1, 4, 12, 0), t(2024, 1, 4, 12, 1))], SIGN_IN, 2)
     _drop(spark, folder, [(5, 7, 1, t(2024, 1, 5, 12, 0), t(2024, 1, 5, 12, 1))], SIGN_IN, 3)
     _drop(spark, folder, [(4, 9, 1, t(2024, 1, 1, 9, 45), t(2024, 1, 5, 13, 0))], SIGN_IN, 4)
