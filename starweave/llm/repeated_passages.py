@@ -16,8 +16,11 @@ from starweave.llm.words import minimisers, runs, slices, words_of
 GRAM = 8
 #: How many of the next suffixes in sorted order each one is compared with.
 NEIGHBOURS = 4
+#: Among so many suffixes that start alike, each one is sure to be compared with all others.
+FEW = 3
 
-_SUFFIX = "doc long, at long, after binary, before binary"
+_SUFFIX = "doc long, at long, crowded boolean, after binary, before binary"
+_FOUND = "doc long, at long, first long, last long, other long, reach long, after binary, before binary"
 
 
 def _sampled(docs: DataFrame, min_words: int) -> DataFrame:
@@ -42,23 +45,29 @@ def _sampled(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _with_context(texts: DataFrame, min_words: int) -> DataFrame:
-    """The sampled suffixes ``places`` of each text with ``min_words`` words after and, read backwards, before them."""
+    """The sampled suffixes ``places`` of each text with ``min_words`` words after and, read backwards, before them.
+
+    Those in ``busy`` are marked as ``crowded``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = words_of(part.column("text"))
                 codes = (words.hashes >> np.uint64(48)).astype(">u2")
-                doc, at, after, before = [], [], [], []
-                for d, places, a, b in zip(part.column("doc").to_pylist(), part.column("places").to_pylist(), words.rows[:-1], words.rows[1:]):
+                doc, at, crowded, after, before = [], [], [], [], []
+                for d, places, busy, a, b in zip(*(part.column(c).to_pylist() for c in ("doc", "places", "busy")), words.rows[:-1], words.rows[1:]):
+                    busy = set(busy)
                     for p in places:
                         doc.append(d)
                         at.append(p)
+                        crowded.append(p in busy)
                         after.append(codes[a + p : min(b, a + p + min_words)].tobytes())
                         before.append(codes[max(a, a + p - min_words) : a + p][::-1].tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(at, pa.int64()), pa.array(after, pa.binary()), pa.array(before, pa.binary())], ["doc", "at", "after", "before"])
+                columns = [pa.array(doc, pa.int64()), pa.array(at, pa.int64()), pa.array(crowded, pa.bool_()), pa.array(after, pa.binary()), pa.array(before, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "at", "crowded", "after", "before"])
 
-    return texts.select("doc", "text", "places").mapInArrow(run, _SUFFIX)
+    return texts.select("doc", "text", "places", "busy").mapInArrow(run, _SUFFIX)
 
 
 def _same(a: bytes, b: bytes) -> int:
@@ -70,47 +79,122 @@ def _same(a: bytes, b: bytes) -> int:
     return int(np.argmax(x != y))
 
 
-def _matches(min_words: int):
+class _Suffix:
+    """A sampled suffix, the most words it shares with a neighbour on the sorted side, and the widest match found for it."""
+
+    __slots__ = ("doc", "at", "crowded", "after", "before", "reach", "left", "right")
+
+    def __init__(self, doc: int, at: int, crowded: bool, after: bytes, before: bytes):
+        self.doc, self.at, self.crowded, self.after, self.before = doc, at, crowded, after, before
+        self.reach = self.left = self.right = 0
+
+    def settled(self) -> bool:
+        return self.left == len(self.before) // 2 and self.right == len(self.after) // 2
+
+
+def _matches(min_words: int, backwards: bool = False):
     """Compare sorted suffixes with the next ones and extend each match to both sides.
 
-    Also returns the first and last suffixes of the task's range, which have
-    neighbours in other tasks; they carry their context, matches don't.
+    They are sorted by the words after them or, ``backwards``, by their first
+    ``GRAM`` words and then by those before them. Three kinds of rows come out:
+
+    * matches, with ``other``;
+    * crowded suffixes not known to match as far as their context goes, with
+      ``reach``, their widest match and their first words;
+    * the first and last suffixes of the task's range, which have neighbours
+      in other tasks, with their whole context.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        others: list[tuple] = []  # the last suffixes of other documents, one of each
-        own: list[tuple] = []  # the latest suffixes, as long as they are of one document
-        border: list[tuple] = []
+        others: list[_Suffix] = []  # the last suffixes of other documents, one of each
+        own: list[_Suffix] = []  # the latest suffixes, as long as they are of one document
+        border: list[_Suffix] = []
+
+        def left_open(suffixes: list[_Suffix]) -> list[tuple]:
+            return [(s.doc, s.at, s.at - s.left, s.at + s.right, None, s.reach, s.after[: 2 * GRAM], None) for s in suffixes if s.crowded and not s.settled()]
+
         for batch in batches:
             out = []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                doc, at, after, before = row
-                if own and own[-1][0] != doc:
-                    others = [*(o for o in others if o[0] != own[-1][0]), own[-1]][-NEIGHBOURS:]
-                    near, own = own[:-1], []
-                else:
-                    near = []
-                own.append(row)
-                for other in reversed([*near, *others]):
-                    if other[0] == doc:
+                new, done = _Suffix(*row), []
+                if own and own[-1].doc != new.doc:
+                    others = [*(o for o in others if o.doc != own[-1].doc), own[-1]][-NEIGHBOURS:]
+                    done, own = own, []
+                own.append(new)
+                if not others:  # the neighbour before it is in another task
+                    new.reach = min_words
+                for other in reversed([*done[:-1], *others]):
+                    if other.doc == new.doc or backwards and other.after[: 2 * GRAM] != new.after[: 2 * GRAM]:
                         continue
-                    right = _same(after, other[2])
-                    if right < GRAM:
+                    right, left = (0, _same(new.before, other.before)) if backwards else (_same(new.after, other.after), 0)
+                    new.reach, other.reach = max(new.reach, left + right), max(other.reach, left + right)
+                    if backwards:
+                        right = _same(new.after, other.after)
+                    elif right < GRAM:
                         continue
-                    left = _same(before, other[3])
+                    else:
+                        left = _same(new.before, other.before)
                     if left + right >= min_words:
-                        out += [(doc, at - left, at + right, other[0], None, None), (other[0], other[1] - left, other[1] + right, doc, None, None)]
+                        for one, two in ((new, other), (other, new)):
+                            out.append((one.doc, one.at, one.at - left, one.at + right, two.doc, None, None, None))
+                            if left + right > one.left + one.right:
+                                one.left, one.right = left, right
+                out += left_open(done)
                 if len(border) < NEIGHBOURS:
-                    border.append(row)
+                    border.append(new)
             yield _rows(out)
-        yield _rows([(doc, at, at, doc, after, before) for doc, at, after, before in dict.fromkeys([*border, *others, *own[-1:]])])
+        for last in own:
+            last.reach = min_words
+        ends = {(s.doc, s.at): s for s in (*border, *others, *own[-NEIGHBOURS:])}
+        yield _rows(left_open(own) + [(s.doc, s.at, None, None, None, None, s.after, s.before) for s in ends.values()])
 
     return run
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64()] * 4 + [pa.binary()] * 2
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["doc", "first", "last", "other", "after", "before"])
+    types = [pa.int64()] * 6 + [pa.binary()] * 2
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["doc", "at", "first", "last", "other", "reach", "after", "before"])
+
+
+def _compared(suffixes: DataFrame, min_words: int, backwards: bool) -> tuple[DataFrame, DataFrame]:
+    """Matches of neighbours in one sorted order, and the crowded suffixes that may have more of them."""
+    order = [F.substring("after", 1, 2 * GRAM), "before", "doc", "at"] if backwards else ["after", "doc", "at"]
+    run = _matches(min_words, backwards)
+    found = saved(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, _FOUND), "matches")
+    # A few suffixes of each task's range, to be compared across the borders.
+    borders = found.filter("before is not null").select("doc", "at", F.lit(False).alias("crowded"), "after", "before").coalesce(1).sortWithinPartitions(*order)
+    matches = found.union(borders.mapInArrow(run, _FOUND)).filter("other is not null").select("doc", "first", "last", "other")
+    return matches, found.filter("other is null and before is null").drop("other", "before")
+
+
+def _hidden(suffixes: DataFrame, after: DataFrame, before: DataFrame, n: int) -> DataFrame:
+    """Runs of ``n`` words that documents share although their suffixes are neighbours in neither order.
+
+    That takes a place where some documents share more of the words after it
+    and others more of those before it. ``after`` and ``before`` say how far
+    any document goes along on either side, so only runs within these bounds
+    and outside the matches found are left; they are compared by hash.
+    """
+    a, b = after.alias("a"), before.drop("after").alias("b")
+    # A run starts k words before the place.
+    low = F.greatest(F.lit(0), n - F.col("a.reach")).cast("int")
+    high = F.least(F.col("b.reach"), F.lit(n - GRAM)).cast("int")
+
+    def new(k):
+        return ~(
+            ((k <= F.col("at") - F.col("a.first")) & (n - k <= F.col("a.last") - F.col("at")))
+            | ((k <= F.col("at") - F.col("b.first")) & (n - k <= F.col("b.last") - F.col("at")))
+        )
+
+    runs_left = a.join(b, ["doc", "at"]).filter(low <= high).select(F.col("after").alias("start"), F.explode(F.filter(F.sequence(low, high), new)).alias("k"))
+    wanted = saved(runs_left.groupBy("start").agg(F.collect_set("k").alias("ks")), "open-runs")
+    held = suffixes.filter("crowded").withColumn("start", F.substring("after", 1, 2 * GRAM)).join(wanted, "start").withColumn("k", F.explode("ks"))
+    held = held.filter((F.octet_length("before") >= 2 * F.col("k")) & (F.octet_length("after") >= 2 * (n - F.col("k"))))
+    key = F.xxhash64("k", F.expr("substring(before, 1, 2 * k)"), F.expr(f"substring(after, 1, 2 * ({n} - k))"))
+    held = saved(held.select("doc", (F.col("at") - F.col("k")).alias("first"), key.alias("run")), "runs")
+    shared = saved(held.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high"), "shared-runs")
+    other = F.when(F.col("doc") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return held.join(shared, "run").select("doc", "first", (F.col("first") + n).alias("last"), other.alias("other"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -125,24 +209,22 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Only suffixes at content-selected places are kept, and of these only
     where the words that follow occur elsewhere; so most text is never
     sorted. A range of the sorted order goes to each task, however many
-    documents share one passage. Words are told apart by 16 bits when a match
-    is extended, so one end in 65,000 is a word too long.
+    documents share one passage. Where many suffixes start alike, they are
+    sorted a second time by the words before them, and what both orders leave
+    open is compared by hash; so a stock phrase hides no passage around it.
+    Words are told apart by 16 bits when a match is extended, so one end in
+    65,000 is a word too long.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
     sampled = saved(_sampled(texts.select("doc", "text"), min_words), "sampled-suffixes")
     # Written first, so that the join below can split a run of words that many documents share.
-    shared = saved(sampled.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high").select("gram"), "shared-grams")
-    places = sampled.join(shared, "gram").groupBy("doc").agg(F.collect_set("at").alias("places"))
+    held = sampled.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n"))
+    shared = saved(held.filter("low < high").select("gram", (F.col("n") > FEW).alias("crowded")), "shared-grams")
+    places = sampled.join(shared, "gram").groupBy("doc").agg(F.collect_set("at").alias("places"), F.collect_set(F.when(F.col("crowded"), F.col("at"))).alias("busy"))
     suffixes = saved(_with_context(texts.select("doc", "text").join(places, "doc"), min_words), "suffixes")
-    order = ["after", "doc", "at"]
-    found = saved(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches(min_words), "doc long, first long, last long, other long, after binary, before binary"),
-        "matches",
-    )
-    # A few suffixes of each task's range, to be compared across the borders.
-    borders = found.filter("after is not null").select("doc", F.col("first").alias("at"), "after", "before").coalesce(1).sortWithinPartitions(*order)
-    across = borders.mapInArrow(_matches(min_words), found.schema)
-    spans = found.union(across).filter("after is null").select("doc", "first", "last", "other").distinct()
+    forwards, after = _compared(suffixes, min_words, False)
+    backwards, before = _compared(suffixes.filter("crowded"), min_words, True)
+    spans = forwards.union(backwards).union(_hidden(suffixes, after, before, min_words)).distinct()
 
     by_place = Window.partitionBy("doc").orderBy("first", "last")
     reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))

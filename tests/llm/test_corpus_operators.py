@@ -143,6 +143,25 @@ def test_repeated_passages_cover_what_documents_share(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_stock_phrases_hide_no_repeated_passage(spark):
+    # Made-up texts: 60 share a passage that ends in a stock phrase, which 400 others hold too.
+    rng = random.Random(11)
+    stock = sentence(rng, 25)
+    passage = f"{sentence(rng, 25)} {stock}"
+    rows = [(i, f"{sentence(rng, 30)} {passage} {sentence(rng, 30)}") for i in range(60)]
+    rows += [(i, f"{sentence(rng, 30)} {stock} {sentence(rng, 30)}") for i in range(100, 500)]
+    # Texts 1000 and 1001 share b + c, but many share a + b with the one and many others c + d with the other.
+    for k in range(12):
+        a, b, c, d = (sentence(rng, n) for n in (24, 26, 26, 24))
+        rows += [(1000 + 100 * k, f"{a} {b} {c} {sentence(rng, 9)}"), (1001 + 100 * k, f"{sentence(rng, 9)} {b} {c} {d}")]
+        rows += [(1010 + 100 * k + i, f"{sentence(rng, 9)} {a[i:]} {b} {sentence(rng, 9)}") for i in range(20)]
+        rows += [(1040 + 100 * k + i, f"{sentence(rng, 9)} {c} {d} {sentence(rng, 9)}") for i in range(20)]
+    got = Counter()
+    for r in repeated_passages.repeated_passages(documents(spark, rows)).collect():
+        got[r.doc_id] += r.n_words
+    assert got == repeated_spans(rows, 50)
+
+
 def test_fuzzy_passages_survive_changed_words(spark, docs, empty):
     rows = [(i, t) for i, t in ROWS if i is not None and i < 12]
     passage = lowered(rows[0][1])[10:90]
