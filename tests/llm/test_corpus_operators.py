@@ -202,6 +202,28 @@ def test_fuzzy_passages_are_found_with_a_tenth_or_a_fifth_of_their_words_changed
     assert tenth >= 198 and len(found) - tenth >= 190
 
 
+def test_every_altered_copy_of_a_common_passage_is_found(spark):
+    # Made-up texts: 600 copies of one passage, each with other words changed; many pairs differ too much, but each has a partner.
+    rng = random.Random(12)
+    passage, rows = sentence(rng, 60).split(), []
+    for i in range(600):
+        copy = list(passage)
+        for k in rng.sample(range(60), 7):
+            copy[k] = f"changed{rng.randrange(10**6)}"
+        rows.append((i, f"{sentence(rng, 40, 10**6)} {' '.join(copy)} {sentence(rng, 40, 10**6)}"))
+    found = fuzzy_passages.fuzzy_passages(documents(spark, rows)).collect()
+    assert len({i for r in found for i in (r.doc_id, r.other_doc_id)}) >= 597
+    assert len(found) == len({(frozenset((r.doc_id, r.other_doc_id)), r.first_word) for r in found})
+
+
+def test_long_copies_are_aligned_in_pieces(spark):
+    rng = random.Random(13)
+    book = sentence(rng, 100_000, 10**5).split()
+    copy = [w if i % 50 else "changed" for i, w in enumerate(book)]
+    (r,) = fuzzy_passages.fuzzy_passages(documents(spark, [(1, " ".join(book)), (2, " ".join(copy))])).collect()
+    assert r.n_words > 99_900 and abs(r.n_same - 0.98 * r.n_words) < 100
+
+
 def test_seeds_are_paired_alike_however_they_are_cut_into_batches():
     rng = np.random.default_rng(6)
     rows = sorted({tuple(int(x) for x in r) for r in rng.integers(0, (6, 5, 40), (120, 3))})
