@@ -32,14 +32,19 @@ def _with_own_names(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) ->
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_root: str) -> DataFrame:
     """Drop documents that fail the quality rules, which are stricter for hosts with a poor record."""
-    return _with_own_names(docs, lambda d: judge(measure(d)).filter("kept"))
+    # Written first, as the hosts' record and the verdicts both need the measures.
+    return _with_own_names(docs, lambda d: judge(saved(measure(d), "measured-documents")).filter("kept"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_root: str) -> DataFrame:
-    """Drop lines that many documents repeat; ``n_chars`` follows the text that is left."""
+    """Drop lines that many documents repeat; ``n_chars`` follows the text that is left.
+
+    Documents that lose all their words, such as all copies of a text but the last, go as a whole.
+    """
 
     def shorten(d: DataFrame) -> DataFrame:
-        return drop_common_lines(d).withColumn("text", F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text")))
+        left = drop_common_lines(d).filter((F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
+        return left.withColumn("text", F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text")))
 
     out = _with_own_names(docs, shorten)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
