@@ -392,4 +392,4 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     assert {"doc_id", "text", "token_ids", "n_tokens"} <= set(out.columns)
     tokens = {r.doc_id: r.n_tokens for r in out.collect()}
     assert tokens.keys() >= {1, 2, 3, 30, 31, 60} and not tokens.keys() & {22, 23, 50, 53, 55}
-    assert tokens[0] == tokens[20] == 0 < tokens[21]  # three copies: the line stays in the last one only
+    assert not tokens.keys() & {0, 20} and all(tokens.values()) and tokens[21]  # three copies: the last one stays, and none is left empty
