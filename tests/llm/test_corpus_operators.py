@@ -243,6 +243,23 @@ def test_seeds_are_paired_alike_however_they_are_cut_into_batches():
     assert not list(fuzzy_passages._shared(iter([])))
 
 
+def test_all_texts_with_a_rare_seed_are_paired():
+    # Made-up seeds: ten texts have each of them, so a text has nine partners.
+    rows = [(gram, doc, at) for gram in range(4) for doc in range(10) for at in (3, 9)[: 1 + (doc == gram)]]
+    want = {(one, two) for two in range(10) for one in range(two)}
+    for size in (1, 7, 200):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + size])], ["gram", "doc", "at"]) for i in range(0, len(rows), size)]
+        got = Counter(tuple(r) for b in fuzzy_passages._all_pairs(iter(batches)) for r in zip(*(c.to_pylist() for c in b.columns)))
+        assert {(one, two) for one, _, two, _ in got} == want and sum(got.values()) == 4 * (45 + 9)
+
+
+def test_copies_share_their_whole_text_with_the_first(spark):
+    text = sentence(random.Random(14), 70)
+    rows = [(i, text) for i in (5, 3, 9, 9, None)] + [(1, "short"), (2, "short")]
+    found = fuzzy_passages.fuzzy_passages(documents(spark, rows)).collect()
+    assert Counter(tuple(r) for r in found) == Counter((i, 0, 70, 3, 0, 70, 70) for i in (5, 9, None))
+
+
 def test_best_chain_and_common_words_by_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(60):
