@@ -112,6 +112,13 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert got == {i: i - i % 2 for i in range(600)}
 
 
+def test_shared_shingles_are_counted_as_one_by_one():
+    rng = np.random.default_rng(2)
+    for n, m, values in ((1, 1, 3), (5, 7, 40), (300, 200, 3000)):
+        a, b = ([np.unique(np.r_[rng.integers(0, values, k), low]).astype(np.uint64) for k in rng.integers(1, 30, size)] for size, low in ((n, 0), (m, [0, 1])))
+        assert near_duplicates._overlaps(a, b).tolist() == [[len(np.intersect1d(x, y)) for y in b] for x in a]
+
+
 def test_quality_measures_and_verdicts(spark, docs, empty):
     def measures(t):
         w = WORD.findall(t or "")
