@@ -112,6 +112,17 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert got == {i: i - i % 2 for i in range(600)}
 
 
+def test_a_text_is_linked_with_all_its_altered_copies(spark):
+    """Made-up texts: 500 copies of one text that are 83% like it and 69% like each other, so only that text connects them."""
+    rng = random.Random(3)
+    rows = [(0, " ".join(f"b{i}" for i in range(200)))]
+    for k in range(1, 501):
+        changed = set(rng.sample(range(5, 195, 3), 9))
+        rows.append((k, " ".join(f"c{k}x{i}" if i in changed else f"b{i}" for i in range(200))))
+    got = near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict.fromkeys(range(501), 0)
+
+
 def test_shared_shingles_are_counted_as_one_by_one():
     rng = np.random.default_rng(2)
     for n, m, values in ((1, 1, 3), (5, 7, 40), (300, 200, 3000)):
