@@ -45,6 +45,8 @@ log = logging.getLogger(__name__)
 
 #: Partition column of the stored tables: "<part>@<version>".
 PART = "_part"
+#: Codec of all files written here; loads are bound by what they write and read again.
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ class Warehouse:
         """``df`` written once, for steps that read it several times; its folder goes when the block ends."""
         path = f"{self.root}/_staged/{name}-{_new_version()}"
         try:
-            df.write.parquet(path)
+            df.write.parquet(path, compression=COMPRESSION)
             yield self.spark.read.schema(df.schema).parquet(path)
         finally:
             if path_exists(self.spark, path):
@@ -249,7 +251,7 @@ class Warehouse:
         path = f"{self.root}/{name}/{version}"
         observed, stats = _observed(_with_comments(df, comments or {}), extra_metrics or {}, helper_columns)
         try:
-            observed.write.mode("errorifexists").parquet(path)
+            observed.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
             report = key_gate(self.spark.read.schema(observed.schema).parquet(path), keys, name) if keys else None
         except BaseException:
             if path_exists(self.spark, path):
@@ -274,7 +276,7 @@ class Warehouse:
         version = _new_version()
         observed, stats = _observed(_with_comments(df, spec.comments), extra_metrics or {}, helper_columns)
         rows = observed.withColumn(PART, F.concat(spec.part(), F.lit(f"@{version}"))).hint("rebalance", PART)
-        writer = rows.write.mode("append").format("parquet").partitionBy(PART)
+        writer = rows.write.mode("append").format("parquet").option("compression", COMPRESSION).partitionBy(PART)
         reuse = shown is not None and self._accepts(shown.table, observed.schema)
         table = shown.table if reuse else f"{spec.name}__{version}"
         if reuse:

@@ -367,3 +367,12 @@ def test_declare_tables_if_absent_or_by_replacement(spark):
     assert not any(again.values()) and wh.read("dim_channel").count() == 1
     declare_tables(wh, replace=True)
     assert wh.read("dim_channel").count() == 0
+
+
+def test_published_tables_are_compressed_with_zstd(spark):
+    wh = Warehouse.fresh(spark, "codec")
+    for spec in (TableSpec("plain", ("id",)), TableSpec("cut", ("id",), part_by="id div 3")):
+        for _ in range(2):
+            wh.upsert(spec, spark.range(9))
+        files = wh.read(spec.name).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
