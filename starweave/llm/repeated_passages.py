@@ -98,7 +98,7 @@ def _matches(min_words: int, backwards: bool = False):
     They are sorted by the words after them or, ``backwards``, by their first
     ``GRAM`` words and then by those before them. Three kinds of rows come out:
 
-    * matches, with ``other``;
+    * what a suffix's matches cover together, with ``other``, one of the documents they are in;
     * crowded suffixes not known to match as far as their context goes, with
       ``reach``, their widest match and their first words;
     * the first and last suffixes of the task's range, which have neighbours
@@ -114,7 +114,8 @@ def _matches(min_words: int, backwards: bool = False):
             return [(s.doc, s.at, s.at - s.left, s.at + s.right, None, s.reach, s.after[: 2 * GRAM], None) for s in suffixes if s.crowded and not s.settled()]
 
         for batch in batches:
-            out = []
+            out: list[tuple] = []
+            covered: dict[tuple[int, int], tuple[int, int, int]] = {}
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 new, done = _Suffix(*row), []
                 if own and own[-1].doc != new.doc:
@@ -136,13 +137,15 @@ def _matches(min_words: int, backwards: bool = False):
                         left = _same(new.before, other.before)
                     if left + right >= min_words:
                         for one, two in ((new, other), (other, new)):
-                            out.append((one.doc, one.at, one.at - left, one.at + right, two.doc, None, None, None))
+                            # All matches of a suffix hold its place, so together they are one run of words.
+                            l, r, d = covered.get((one.doc, one.at), (left, right, two.doc))
+                            covered[one.doc, one.at] = max(l, left), max(r, right), min(d, two.doc)
                             if left + right > one.left + one.right:
                                 one.left, one.right = left, right
                 out += left_open(done)
                 if len(border) < NEIGHBOURS:
                     border.append(new)
-            yield _rows(out)
+            yield _rows(out + [(doc, at, at - l, at + r, other, None, None, None) for (doc, at), (l, r, other) in covered.items()])
         for last in own:
             last.reach = min_words
         ends = {(s.doc, s.at): s for s in (*border, *others, *own[-NEIGHBOURS:])}
@@ -224,7 +227,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     suffixes = saved(_with_context(texts.select("doc", "text").join(places, "doc"), min_words), "suffixes")
     forwards, after = _compared(suffixes, min_words, False)
     backwards, before = _compared(suffixes.filter("crowded"), min_words, True)
-    spans = forwards.union(backwards).union(_hidden(suffixes, after, before, min_words)).distinct()
+    spans = forwards.union(backwards).union(_hidden(suffixes, after, before, min_words))
 
     by_place = Window.partitionBy("doc").orderBy("first", "last")
     reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))

@@ -161,6 +161,15 @@ def test_repeated_passages_cover_what_documents_share(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_a_suffix_gives_one_row_however_many_neighbours_share_its_passage():
+    # Made-up word codes: 40 documents hold the same 60 words.
+    words = np.arange(60, dtype=">u2").tobytes()
+    columns = [pa.array(range(40)), pa.array([9] * 40), pa.array([False] * 40), pa.array([words[18:]] * 40), pa.array([words[:18]] * 40)]
+    batch = pa.RecordBatch.from_arrays(columns, ["doc", "at", "crowded", "after", "before"])
+    found = [r for b in repeated_passages._matches(50)(iter([batch])) for r in b.to_pylist() if r["other"] is not None]
+    assert sorted((r["doc"], r["first"], r["last"]) for r in found) == [(i, 0, 60) for i in range(40)]
+
+
 def test_stock_phrases_hide_no_repeated_passage(spark):
     # Made-up texts: 60 share a passage that ends in a stock phrase, which 400 others hold too.
     rng = random.Random(11)
