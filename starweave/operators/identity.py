@@ -9,6 +9,10 @@ reliable ``checkpoint()`` into the session's checkpoint directory.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +126,46 @@ def _walk(nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return still.unionByName(ended.select("v", "j", "d")), going if left else None
 
 
+#: At most so many edges are contracted at once within a task, which bounds its memory.
+EDGES_PER_TASK = 1 << 17
+
+
+def _stars(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The components of the edges ``u``-``v`` as stars: the smallest node of each one, and each other node."""
+    names, at = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = at[: len(u)], at[len(u) :]
+    label = np.arange(len(names))
+    while (label[a] != label[b]).any():
+        x, y = label[a], label[b]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
+    others = np.flatnonzero(label != np.arange(len(names)))
+    return names[label[others]], names[others]
+
+
+def _contract(edges: DataFrame, size: int) -> DataFrame:
+    """Replace the ``size`` edges by stars that connect the same nodes, for up to ``EDGES_PER_TASK`` edges at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def stars() -> pa.RecordBatch:
+            part = pa.Table.from_batches(held)
+            found = _stars(*(part.column(c).to_numpy() for c in ("u", "v")))
+            return pa.RecordBatch.from_arrays([pa.array(nodes, f.type) for nodes, f in zip(found, part.schema)], ["u", "v"])
+
+        for batch in batches:
+            if held and sum(b.num_rows for b in held) + batch.num_rows > EDGES_PER_TASK:
+                yield stars()
+                held.clear()
+            held.append(batch)
+        if held:
+            yield stars()
+
+    return edges.coalesce(-(-size // EDGES_PER_TASK) or 1).mapInArrow(run, edges.schema)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id in its connected component.
 
@@ -131,12 +175,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (SoCC 2014), which converges in O(log^2 n) rounds;
     each round is a grouping and a join on the node id, and the lineage is
     checkpointed every round. Isolated nodes label themselves.
+
+    Before the first round, each task contracts the edges it holds; a graph of
+    up to ``EDGES_PER_TASK`` edges needs no round at all.
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = _checkpoint(e)
     size = e.count()
-    while True:
+    rounds = size > EDGES_PER_TASK
+    e = _checkpoint(_contract(e, size).distinct() if rounds else _contract(e, size))
+    size = e.count() if rounds else size
+    while rounds:
         small = _checkpoint(_small_star(_checkpoint(_large_star(e, size))))
         new_size = small.count()
         # Both edge sets are distinct, so equal sizes plus inclusion means no change.

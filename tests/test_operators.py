@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.operators import identity
 from starweave.operators.identity import connected_components, follow_pointers, walk_pointer_chains
 from starweave.operators.quality import (
     KeyGateError,
@@ -96,6 +97,18 @@ def test_connected_components_match_union_find(spark):
     assert {r.node: r.component for r in out.collect()} == want
 
 
+@pytest.mark.parametrize("edges_per_task", (10, 1000))
+def test_a_small_graph_needs_few_jobs_and_a_large_one_is_contracted_in_parts(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(identity, "EDGES_PER_TASK", edges_per_task)
+    edges = [(i, i + 5) for i in range(200) if i % 50 < 45]  # chains that start at 0 to 4, 50 to 54 and so on
+    spark.sparkContext.setJobGroup(f"components-{edges_per_task}", "")
+    out = connected_components(spark.range(201).toDF("node"), spark.createDataFrame(edges, "src long, dst long"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.node: r.component for r in out.collect()} == {i: i - i % 50 + i % 5 for i in range(201)}
+    if edges_per_task > len(edges):
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"components-{edges_per_task}")) < 10
+
+
 def test_gate_reports_duplicates_before_nulls(spark):
     one_null = spark.createDataFrame([(1,), (None,)], "k int")
     two_null = spark.createDataFrame([(1,), (None,), (None,)], "k int")
