@@ -189,15 +189,21 @@ def _hidden(suffixes: DataFrame, after: DataFrame, before: DataFrame, n: int) ->
             | ((k <= F.col("at") - F.col("b.first")) & (n - k <= F.col("b.last") - F.col("at")))
         )
 
-    runs_left = a.join(b, ["doc", "at"]).filter(low <= high).select(F.col("after").alias("start"), F.explode(F.filter(F.sequence(low, high), new)).alias("k"))
-    wanted = saved(runs_left.groupBy("start").agg(F.collect_set("k").alias("ks")), "open-runs")
-    held = suffixes.filter("crowded").withColumn("start", F.substring("after", 1, 2 * GRAM)).join(wanted, "start").withColumn("k", F.explode("ks"))
-    held = held.filter((F.octet_length("before") >= 2 * F.col("k")) & (F.octet_length("after") >= 2 * (n - F.col("k"))))
-    key = F.xxhash64("k", F.expr("substring(before, 1, 2 * k)"), F.expr(f"substring(after, 1, 2 * ({n} - k))"))
-    held = saved(held.select("doc", (F.col("at") - F.col("k")).alias("first"), key.alias("run")), "runs")
-    shared = saved(held.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high"), "shared-runs")
+    left = a.join(b, ["doc", "at"]).filter(low <= high).select("doc", "at", F.col("after").alias("start"), F.filter(F.sequence(low, high), new).alias("open"))
+    left = saved(left.filter(F.size("open") > 0), "open-suffixes")
+    wanted = saved(left.select("start", F.explode("open").alias("k")).groupBy("start").agg(F.collect_set("k").alias("ks")), "open-runs")
+    held = saved(suffixes.filter("crowded").withColumn("start", F.substring("after", 1, 2 * GRAM)).join(wanted, "start").drop("crowded", "start"), "open-contexts")
+
+    def hashed(rows: DataFrame, ks: str) -> DataFrame:
+        rows = rows.withColumn("k", F.explode(ks)).filter((F.octet_length("before") >= 2 * F.col("k")) & (F.octet_length("after") >= 2 * (n - F.col("k"))))
+        key = F.xxhash64("k", F.expr("substring(before, 1, 2 * k)"), F.expr(f"substring(after, 1, 2 * ({n} - k))"))
+        return rows.select("doc", (F.col("at") - F.col("k")).alias("first"), key.alias("run"))
+
+    # Any suffix can hold a run too, but only those left open gain words by it.
+    shared = saved(hashed(held, "ks").groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high"), "shared-runs")
     other = F.when(F.col("doc") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    return held.join(shared, "run").select("doc", "first", (F.col("first") + n).alias("last"), other.alias("other"))
+    own = hashed(held.join(left.select("doc", "at", "open"), ["doc", "at"]), "open")
+    return own.join(shared, "run").select("doc", "first", (F.col("first") + n).alias("last"), other.alias("other"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:

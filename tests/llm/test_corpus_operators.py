@@ -170,6 +170,15 @@ def test_a_suffix_gives_one_row_however_many_neighbours_share_its_passage():
     assert sorted((r["doc"], r["first"], r["last"]) for r in found) == [(i, 0, 60) for i in range(40)]
 
 
+def test_only_suffixes_left_open_are_given_further_runs(spark):
+    # Made-up word codes: 40 documents hold the same words, and all but the first are known to match as far as they can.
+    codes = np.arange(100, dtype=">u2").tobytes()
+    suffixes = spark.createDataFrame([(i, 60, True, codes[100:], codes[:100]) for i in range(40)], repeated_passages._SUFFIX)
+    left = spark.createDataFrame([(0, 60, 60, 60, 50, codes[100:116])], "doc long, at long, first long, last long, reach long, after binary")
+    found = repeated_passages._hidden(suffixes, left, left, 50).collect()
+    assert sorted((r.doc, r.first, r.last, r.other) for r in found) == [(0, i, i + 50, 39) for i in range(18, 61)]
+
+
 def test_stock_phrases_hide_no_repeated_passage(spark):
     # Made-up texts: 60 share a passage that ends in a stock phrase, which 400 others hold too.
     rng = random.Random(11)
