@@ -252,6 +252,22 @@ def test_every_altered_copy_of_a_common_passage_is_found(spark):
     assert len(found) == len({(frozenset((r.doc_id, r.other_doc_id)), r.first_word) for r in found})
 
 
+def test_partners_are_found_among_many_texts_with_the_same_line(spark):
+    # Made-up texts: 300 have the same line; only ten pairs also share the words around it, never five in a row.
+    rng = random.Random(15)
+    line, rows = sentence(rng, 12, 10**6), []
+    for i in range(300):
+        if i >= 20 or i % 2 == 0:
+            before, after = (sentence(rng, 19, 10**6).split() for _ in range(2))
+        else:
+            for k in (0, 5, 10, 15):
+                before[-1 - k], after[k] = f"changed{rng.randrange(10**6)}", f"changed{rng.randrange(10**6)}"
+        rows.append((i, " ".join([sentence(rng, 30, 10**6), *before, line, *after, sentence(rng, 30, 10**6)])))
+    found = fuzzy_passages.fuzzy_passages(documents(spark, rows)).collect()
+    assert {frozenset((r.doc_id, r.other_doc_id)) for r in found} == {frozenset((i, i + 1)) for i in range(0, 20, 2)}
+    assert all(r.n_words >= 50 and 100 * r.n_same >= 80 * r.n_words for r in found)
+
+
 def test_long_copies_are_aligned_in_pieces(spark):
     rng = random.Random(13)
     book = sentence(rng, 100_000, 10**5).split()
